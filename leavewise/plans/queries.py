@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import aggregates as agg
-from leavewise.operators import cleaning, quality
+from leavewise.operators import audit, calendar, cleaning, intervals, quality, registry
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
 from leavewise.sources import storage, tables
@@ -149,3 +149,111 @@ def employee_hours_percentile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_employees_per_department(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return agg.top_employees_per_department(gold_of(spark, tables_dir), k)
+
+
+# --- audits -------------------------------------------------------------------
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records received more than once, with copies, files and arrivals."""
+    return audit.exact_duplicate_groups(tables.leave_records(spark, tables_dir))
+
+
+def employee_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids that appear with several names or departments."""
+    return audit.employee_identity_conflicts(tables.leave_records(spark, tables_dir))
+
+
+def unknown_employee_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids in leave records that the registry never lists."""
+    return audit.unknown_employee_records(
+        tables.leave_records(spark, tables_dir), tables.employee_registry(spark, tables_dir)
+    )
+
+
+def leave_after_termination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver periods starting after the employee's registered termination."""
+    return audit.leave_after_termination(silver_of(spark, tables_dir), tables.employee_registry(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str, threshold_days: int = 30) -> DataFrame:
+    """Rows received long after their period ended, per department and month."""
+    return audit.late_arrival_report(tables.leave_records(spark, tables_dir), threshold_days)
+
+
+def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per received file: rows, empty rows, repeats, employees, period span."""
+    return audit.file_ingest_audit(tables.leave_records(spark, tables_dir))
+
+
+# --- registry -----------------------------------------------------------------
+
+def current_employee_registry(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current registry version of every employee, stored as a table
+    replaced on each run; returns the stored rows."""
+    path = f"{root or storage.new_work_dir(spark, 'registry')}/current_employee_registry"
+    registry.current_employee_registry(tables.employee_registry(spark, tables_dir)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_registry_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.current_employee_registry(tables.employee_registry(spark, tables_dir))
+
+
+def employee_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every distinct registry version."""
+    return registry.employee_registry_history(tables.employee_registry(spark, tables_dir))
+
+
+def registry_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields changed by each new registry version."""
+    return registry.registry_change_log(tables.employee_registry(spark, tables_dir))
+
+
+def department_hours_by_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver hours per registry department valid when each period started."""
+    return registry.department_hours_by_registry(
+        silver_of(spark, tables_dir), tables.employee_registry(spark, tables_dir),
+        tables.departments(spark, tables_dir),
+    )
+
+
+# --- calendar -----------------------------------------------------------------
+
+def employee_year_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.employee_year_leave_days(silver_of(spark, tables_dir))
+
+
+def weekday_leave_days_by_employee_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.weekday_leave_days_by_employee_year(silver_of(spark, tables_dir))
+
+
+def department_month_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.department_month_leave_days(silver_of(spark, tables_dir))
+
+
+def daily_on_leave_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.daily_on_leave_headcount(silver_of(spark, tables_dir))
+
+
+def peak_concurrent_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.peak_concurrent_leave(calendar.daily_on_leave_headcount(silver_of(spark, tables_dir)))
+
+
+# --- intervals ----------------------------------------------------------------
+
+def overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.overlapping_periods(silver_of(spark, tables_dir))
+
+
+def merged_leave_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.merged_leave_spans(silver_of(spark, tables_dir))
+
+
+def employee_distinct_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.employee_distinct_leave_days(silver_of(spark, tables_dir))
+
+
+def leave_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.leave_gaps(silver_of(spark, tables_dir))
