@@ -122,3 +122,89 @@ def employed_on(current: DataFrame, day: Column) -> Column:
     return (F.col("hire_date") <= day) & (
         F.col("termination_date").isNull() | (F.col("termination_date") > day)
     )
+
+
+def active_employees_without_leave(current: DataFrame, silver: DataFrame, year: int = 2024) -> DataFrame:
+    """Current active employees, employed the whole ``year``, with no silver
+    period covering any day of it."""
+    jan1 = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    dec31 = F.make_date(F.lit(year), F.lit(12), F.lit(31))
+    candidates = current.where(
+        (F.col("status") == "ativo")
+        & (F.col("hire_date") <= jan1)
+        & (F.col("termination_date").isNull() | (F.col("termination_date") > dec31))
+    )
+    on_leave = silver.where(
+        (F.col("vacation_end") >= F.col("vacation_start"))
+        & (F.col("vacation_start") <= dec31)
+        & (F.col("vacation_end") >= jan1)
+    ).select(F.col("employee_id").cast("long").alias("_lid")).distinct()
+    return candidates.join(on_leave, F.col("employee_id") == F.col("_lid"), "left_anti").select(
+        "employee_id", "employee_name", "dept_id", "hire_date"
+    )
+
+
+def _first_month_on_or_after(d: Column) -> Column:
+    return F.when(F.dayofmonth(d) == 1, d).otherwise(F.add_months(F.trunc(d, "month"), 1))
+
+
+def _last_month_before(d: Column) -> Column:
+    return F.add_months(F.trunc(F.date_sub(d, 1), "month"), 0)
+
+
+def department_leave_rate_by_month(current: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per current department and month: staff employed on the month's first
+    day, how many of them had a silver period covering a day of the month,
+    and the share.
+
+    Headcounts come from +1/-1 events at the months an employee enters and
+    leaves the staff, summed by a running window per department over months;
+    the month grid of each department is its own range of months exploded,
+    so nothing crosses departments with months.
+    """
+    valid = silver.where(F.col("vacation_end") >= F.col("vacation_start"))
+    bounds = valid.agg(
+        F.trunc(F.min("vacation_start"), "month").alias("lo"),
+        F.trunc(F.max("vacation_end"), "month").alias("hi"),
+    )
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    first = F.greatest(_first_month_on_or_after(F.col("hire_date")), lo)
+    last = F.least(
+        F.when(F.col("termination_date").isNull(), hi).otherwise(_last_month_before(F.col("termination_date"))),
+        hi,
+    )
+    staff = current.select(
+        F.col("employee_id").alias("_sid"), F.col("dept_id"), first.alias("_from"), last.alias("_to")
+    ).where(F.col("_from") <= F.col("_to"))
+    events = staff.select("dept_id", F.col("_from").alias("month"), F.lit(1).alias("_delta")).unionByName(
+        staff.select("dept_id", F.add_months("_to", 1).alias("month"), F.lit(-1).alias("_delta"))
+    ).groupBy("dept_id", "month").agg(F.sum("_delta").alias("_delta"))
+    grid = staff.groupBy("dept_id").agg(F.min("_from").alias("_a"), F.max("_to").alias("_b")).select(
+        F.col("dept_id").alias("_gd"),
+        F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MONTH"))).alias("_gm"),
+    )
+    w = Window.partitionBy("_gd").orderBy("_gm").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heads = grid.join(
+        events, F.col("_gd").eqNullSafe(F.col("dept_id")) & (F.col("_gm") == F.col("month")), "left"
+    ).select(
+        F.col("_gd").alias("dept_id"), F.col("_gm").alias("month"),
+        F.sum(F.coalesce(F.col("_delta"), F.lit(0))).over(w).cast("long").alias("headcount"),
+    )
+    months = F.sequence(F.trunc("vacation_start", "month"), F.trunc("vacation_end", "month"),
+                        F.expr("INTERVAL 1 MONTH"))
+    leave_months = valid.select(
+        F.col("employee_id").cast("long").alias("_lid"), F.explode(months).alias("_lm")
+    ).distinct()
+    on_leave = leave_months.join(
+        staff, (F.col("_lid") == F.col("_sid")) & (F.col("_lm") >= F.col("_from")) & (F.col("_lm") <= F.col("_to"))
+    ).groupBy(F.col("dept_id").alias("_od"), F.col("_lm").alias("_om")).agg(
+        F.count(F.lit(1)).alias("on_leave")
+    )
+    out = heads.where(F.col("headcount") > 0).join(
+        on_leave, F.col("dept_id").eqNullSafe(F.col("_od")) & (F.col("month") == F.col("_om")), "left"
+    )
+    return out.select(
+        "dept_id", "month", "headcount",
+        F.coalesce(F.col("on_leave"), F.lit(0)).cast("long").alias("on_leave"),
+        (F.coalesce(F.col("on_leave"), F.lit(0)) / F.col("headcount")).alias("leave_rate"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import aggregates as agg
-from leavewise.operators import audit, calendar, cleaning, intervals, quality, registry
+from leavewise.operators import audit, calendar, cleaning, hierarchy, intervals, quality, registry
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
 from leavewise.sources import storage, tables
@@ -257,3 +257,35 @@ def employee_distinct_leave_days(spark: SparkSession, tables_dir: str) -> DataFr
 
 def leave_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.leave_gaps(silver_of(spark, tables_dir))
+
+
+def active_employees_without_leave(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """Active employees, employed all year, who took no leave in ``year``."""
+    return registry.active_employees_without_leave(current_registry_of(spark, tables_dir),
+                                                   silver_of(spark, tables_dir), year)
+
+
+def department_leave_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each registry department's staff on leave in each month."""
+    return registry.department_leave_rate_by_month(current_registry_of(spark, tables_dir),
+                                                   silver_of(spark, tables_dir))
+
+
+# --- hierarchies ----------------------------------------------------------------
+
+def org_reporting_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.org_reporting_depth(current_registry_of(spark, tables_dir))
+
+
+def manager_team_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.manager_team_hours(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir))
+
+
+def department_tree_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.department_tree_hours(
+        silver_of(spark, tables_dir), current_registry_of(spark, tables_dir), tables.departments(spark, tables_dir)
+    )
+
+
+def team_absence_days(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    return hierarchy.team_absence_days(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir), share)

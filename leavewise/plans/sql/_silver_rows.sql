@@ -1,5 +1,5 @@
 -- Shared prelude: bronze, derived periods and silver rows of leave_records.
-WITH bronze AS (
+WITH RECURSIVE bronze AS (
   SELECT DISTINCT CAST(employee_id AS INTEGER) AS employee_id, employee_name, department,
          vacation_start, vacation_end, COALESCE(absences, 0) AS absences, status
   FROM leave_records
