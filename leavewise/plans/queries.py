@@ -16,7 +16,7 @@ from leavewise.operators import aggregates as agg
 from leavewise.operators import audit, calendar, cleaning, hierarchy, intervals, quality, registry
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
-from leavewise.sources import storage, tables
+from leavewise.sources import csv_upload, storage, tables
 from leavewise.sources.snapshots import read_snapshot
 
 # Run date used when a query is run without one.
@@ -289,3 +289,30 @@ def department_tree_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_absence_days(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
     return hierarchy.team_absence_days(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir), share)
+
+
+# --- uploaded CSV files ---------------------------------------------------------
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each uploaded file's header holds exactly the raw column names."""
+    return csv_upload.csv_header_check(tables.leave_csv_lines(spark, tables_dir))
+
+
+def csv_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw leave rows parsed from the uploaded CSV files."""
+    return csv_upload.csv_upload_ingest(tables.leave_csv_lines(spark, tables_dir))
+
+
+def csv_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded lines that cannot be ingested, with the first failing reason."""
+    return csv_upload.csv_line_quarantine(tables.leave_csv_lines(spark, tables_dir))
+
+
+def csv_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file, how its lines were accounted for."""
+    return csv_upload.csv_upload_audit(tables.leave_csv_lines(spark, tables_dir))
+
+
+def csv_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file and header column, the type schema inference gives."""
+    return csv_upload.csv_inferred_types(tables.leave_csv_lines(spark, tables_dir))
