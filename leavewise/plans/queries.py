@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leavewise.operators import aggregates as agg
 from leavewise.operators import audit, calendar, cleaning, hierarchy, intervals, quality, registry
+from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
 from leavewise.sources import csv_upload, storage, tables
@@ -316,3 +317,28 @@ def csv_upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file and header column, the type schema inference gives."""
     return csv_upload.csv_inferred_types(tables.leave_csv_lines(spark, tables_dir))
+
+
+# --- bronze over time -------------------------------------------------------------
+
+# Arrival cut-offs compared when none are given.
+DEFAULT_DIFF_CUTOFFS = ("2024-12-31 23:59:59", "2025-06-30 23:59:59")
+
+
+def bronze_snapshot_diff(spark: SparkSession, tables_dir: str, cutoff_a: str = DEFAULT_DIFF_CUTOFFS[0],
+                         cutoff_b: str = DEFAULT_DIFF_CUTOFFS[1]) -> DataFrame:
+    """Bronze records added or removed between two arrival cut-offs."""
+    return incremental.bronze_snapshot_diff(tables.leave_records(spark, tables_dir), cutoff_a, cutoff_b)
+
+
+def incremental_bronze_merge(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             days_per_job: int | None = None) -> DataFrame:
+    """Merge every pending day of arrivals into the stored bronze table and
+    return the table."""
+    merger = incremental.BronzeMerger(spark, root or storage.new_work_dir(spark, "bronze-merge"))
+    return merger.run(tables.leave_records(spark, tables_dir), days_per_job)
+
+
+def department_hours_asof_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department hour totals as they stood at the end of each arrival month."""
+    return incremental.department_hours_asof_month(tables.leave_records(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file states, in portable SQL over the input tables
 registered as views under their own names, what the query of that name
-returns. Files that read ``bronze``, ``periods`` or ``silver`` get the shared
+returns. Files that read from ``bronze``, ``periods`` or ``silver`` get the shared
 prelude ``_silver_rows.sql`` put in front of them.
 """
 
@@ -12,7 +12,7 @@ import re
 from importlib import resources
 
 _PRELUDE = "_silver_rows.sql"
-_USES_PRELUDE = re.compile(r"\b(bronze|periods|silver)\b")
+_USES_PRELUDE = re.compile(r"\b(FROM|JOIN)\s+(bronze|periods|silver)\b", re.IGNORECASE)
 
 
 def _read(name: str) -> str:
