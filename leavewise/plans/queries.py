@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import aggregates as agg
-from leavewise.operators import audit, calendar, cleaning, hierarchy, intervals, quality, registry
+from leavewise.operators import approx, audit, calendar, cleaning, hierarchy, intervals, quality, registry, spelling
 from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
@@ -342,3 +342,33 @@ def incremental_bronze_merge(spark: SparkSession, tables_dir: str, root: str | N
 def department_hours_asof_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department hour totals as they stood at the end of each arrival month."""
     return incremental.department_hours_asof_month(tables.leave_records(spark, tables_dir))
+
+
+# --- approximate summaries ----------------------------------------------------------
+
+def approx_distinct_employees_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_employees_by_month(silver_of(spark, tables_dir))
+
+
+def approx_hours_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_hours_quantiles_by_department(silver_of(spark, tables_dir))
+
+
+def approx_heavy_employee_ids(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    return approx.approx_heavy_employee_ids(tables.leave_records(spark, tables_dir), share)
+
+
+# --- spellings ------------------------------------------------------------------------
+
+def department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.department_name_variants(tables.leave_records(spark, tables_dir))
+
+
+def normalized_employee_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.normalized_employee_hours(silver_of(spark, tables_dir))
+
+
+def department_text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.department_text_matching(
+        tables.leave_records(spark, tables_dir), tables.departments(spark, tables_dir)
+    )
