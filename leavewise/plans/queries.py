@@ -18,6 +18,8 @@ from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
 from leavewise.sources import csv_upload, storage, tables
+from leavewise.streaming import jobs as stream_jobs
+from leavewise.streaming import sources as stream_sources
 from leavewise.sources.snapshots import read_snapshot
 
 # Run date used when a query is run without one.
@@ -372,3 +374,60 @@ def department_text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.department_text_matching(
         tables.leave_records(spark, tables_dir), tables.departments(spark, tables_dir)
     )
+
+
+# --- streaming ------------------------------------------------------------------------------
+# Each function streams the table's files through the job until it has caught
+# up (an available-now trigger), then returns the job's output table.
+
+def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_sources.leave_record_stream(spark, tables_dir, file_glob="leave_records.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def bronze_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bronze records appended once each, at first arrival, from a stream."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "bronze-stream"))
+    _run(stream_jobs.start_bronze_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    return stream_jobs.read_bronze_stream_table(spark, paths)
+
+
+def streaming_employee_hours(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Gold totals maintained from a stream of leave records."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "gold-stream"))
+    _run(stream_jobs.start_gold_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    return stream_jobs.read_gold_stream_table(spark, paths)
+
+
+def received_volume_by_day_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows and distinct employees per arrival day and department, streamed."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "volume-stream"))
+    _run(stream_jobs.start_volume_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    return stream_jobs.read_volume_table(spark, paths)
+
+
+def stream_quality_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Raw rows failing each cleaning rule per arrival day, streamed."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "quality-stream"))
+    _run(stream_jobs.start_quality_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    return stream_jobs.read_quality_table(spark, paths)
+
+
+def late_leave_alerts_stream(spark: SparkSession, tables_dir: str, threshold_days: int = 30,
+                             root: str | None = None) -> DataFrame:
+    """One alert per record first arriving long after its period ended."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "alert-stream"))
+    _run(stream_jobs.start_late_alert_stream(_record_stream(spark, tables_dir), paths, threshold_days,
+                                             available_now=True))
+    return stream_jobs.read_alert_table(spark, paths)
+
+
+def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Typed raw rows parsed from uploads as they arrive, each file once."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "upload-stream"))
+    lines = stream_sources.csv_line_stream(spark, tables_dir, file_glob="leave_csv_lines.parquet")
+    _run(stream_jobs.start_upload_stream(lines, paths, available_now=True))
+    return stream_jobs.read_upload_tables(spark, paths)[0]
