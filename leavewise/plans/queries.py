@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import aggregates as agg
-from leavewise.operators import approx, audit, calendar, cleaning, hierarchy, intervals, quality, registry, spelling
+from leavewise.operators import (
+    approx,
+    audit,
+    calendar,
+    cleaning,
+    hierarchy,
+    intervals,
+    models,
+    quality,
+    registry,
+    spelling,
+)
 from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
@@ -431,3 +442,25 @@ def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | N
     lines = stream_sources.csv_line_stream(spark, tables_dir, file_glob="leave_csv_lines.parquet")
     _run(stream_jobs.start_upload_stream(lines, paths, available_now=True))
     return stream_jobs.read_upload_tables(spark, paths)[0]
+
+
+# --- models -------------------------------------------------------------------------------
+
+def attrition_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of having left, for the held-out fifth of eligible employees."""
+    return models.attrition_risk_scores(silver_of(spark, tables_dir), current_registry_of(spark, tables_dir))
+
+
+def leave_pattern_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Employees segmented by leave behaviour."""
+    return models.leave_pattern_clusters(silver_of(spark, tables_dir), k)
+
+
+def absence_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver periods scored by how unusual their absences and length are."""
+    return models.absence_anomaly_scores(silver_of(spark, tables_dir))
+
+
+def leave_demand_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Employees on leave per department and day for the coming weeks."""
+    return models.leave_demand_forecast(silver_of(spark, tables_dir), horizon_days)
