@@ -7,12 +7,18 @@ pre-aggregation, never to every record.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions with the job, so executors need not have the
+# library installed to run the UDFs below.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_spelling(value: str | None) -> str | None:
     """NFC form, surrounding white space removed, inner white-space runs made
