@@ -83,29 +83,33 @@ def org_reporting_depth(current: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """(node, ancestor) for every ancestor reached by following parent links
-    from node without repeating a node; the node itself is never its own
-    ancestor. One round per chain step; pairs already found stop the walk, so
-    cycles end once they have been walked around."""
-    edges = links.where(F.col("parent").isNotNull()).select(
-        F.col("node").alias("_e"), F.col("parent").alias("_ep")
-    )
-    frontier = links.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("node"))).select(
-        "node", F.col("parent").alias("ancestor")
-    )
-    closure = _cut(frontier)
-    frontier = closure
+def ancestor_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(node, ancestor) for every node reached by following parent links from
+    node; a node is never its own ancestor, even inside a cycle.
+
+    Path doubling: ``jumps`` holds each node's ancestor 2^k steps up and
+    ``closure`` all ancestors 1..2^k steps up; one round extends the closure
+    to 2^(k+1) steps by joining the jumps with the closure, and doubles the
+    jumps. A chain of length d needs about log2(d) rounds. When a round adds
+    no pair, every walk has ended or closed a cycle, so the closure is
+    complete.
+    """
+    jumps = links.where(F.col("parent").isNotNull()).select("node", F.col("parent").alias("up"))
+    jumps = _cut(jumps)
+    closure = _cut(jumps.select("node", F.col("up").alias("ancestor")).where(F.col("ancestor") != F.col("node")))
+    size = closure.count()
     for _ in range(max_rounds):
-        step = frontier.join(edges, F.col("ancestor") == F.col("_e")).select(
-            "node", F.col("_ep").alias("ancestor")
-        ).where(F.col("ancestor") != F.col("node")).distinct()
-        step = step.join(closure, ["node", "ancestor"], "left_anti")
-        step = _cut(step)
-        if step.isEmpty():
+        hop = jumps.select(F.col("node").alias("_n"), F.col("up").alias("_m"))
+        further = hop.join(closure, F.col("_m") == F.col("node")).select(
+            F.col("_n").alias("node"), "ancestor"
+        ).where(F.col("ancestor") != F.col("node"))
+        grown = _cut(closure.unionByName(further).distinct())
+        new_size = grown.count()
+        closure = grown
+        if new_size == size:
             break
-        closure = _cut(closure.unionByName(step))
-        frontier = step
+        size = new_size
+        jumps = _cut(hop.join(jumps, F.col("_m") == F.col("node")).select(F.col("_n").alias("node"), "up"))
     return closure
 
 
