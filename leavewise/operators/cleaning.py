@@ -198,35 +198,37 @@ def quarantine_rows(bronze: DataFrame, hours_per_day: int = HOURS_PER_DAY) -> Da
 def raw_row_fates(raw: DataFrame, hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
     """Count every raw row under the first rule that removes it.
 
-    Raw rows are first grouped by their filled record (a partial aggregation,
-    so hot records collapse map-side); each group keeps one survivor and its
-    other rows are repeats. The survivor is then judged by silver's rules.
-    Returns (reason, row_count) with all six fates present.
+    One pass: raw rows are grouped by their filled record (all-null rows stay
+    unfilled and form one group of their own), a partial aggregation that
+    collapses hot records before the shuffle. Each group keeps one survivor,
+    judged by silver's rules; its other rows are repeats. Returns
+    (reason, row_count) for all six fates, in rule order.
     """
-    rec = raw.select(*RECORD_COLUMNS)
     empty = all_null(RECORD_COLUMNS)
-    filled = fill_defaults(cast_integers(rec.where(~empty)), {"absences": 0})
-    groups = filled.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = cast_integers(raw.select(*RECORD_COLUMNS)).withColumn("_empty", empty)
+    rows = rows.withColumn(
+        "absences", F.when(F.col("_empty"), F.col("absences")).otherwise(F.coalesce("absences", F.lit(0)))
+    )
+    groups = rows.groupBy(*RECORD_COLUMNS, "_empty").agg(F.count(F.lit(1)).alias("copies"))
     judged = derive_period_hours(groups, hours_per_day).withColumn(
-        "reason", F.coalesce(silver_reject_reason(), F.lit("kept"))
+        "reason",
+        F.when(F.col("_empty"), F.lit("all_null")).otherwise(F.coalesce(silver_reject_reason(), F.lit("kept"))),
     )
     per_reason = judged.groupBy("reason").agg(
         F.count(F.lit(1)).alias("survivors"), F.sum("copies").alias("copies")
     )
-    survivors = per_reason.select("reason", F.col("survivors").alias("row_count"))
-    repeats = per_reason.agg(F.sum(F.col("copies") - F.col("survivors")).alias("row_count")).select(
-        F.lit("duplicate").alias("reason"), "row_count"
-    )
-    empties = rec.where(empty).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("all_null").alias("reason"), "row_count"
-    )
+    is_empty = F.col("reason") == "all_null"
+    counted = per_reason.select(F.inline(F.array(
+        F.struct(F.col("reason"), F.when(is_empty, F.col("copies")).otherwise(F.col("survivors")).alias("n")),
+        F.struct(F.lit("duplicate").alias("reason"),
+                 F.when(is_empty, F.lit(0)).otherwise(F.col("copies") - F.col("survivors")).alias("n")),
+    )))
     spark = raw.sparkSession
     fates = spark.createDataFrame([(r, i) for i, r in enumerate(RAW_ROW_FATES)], "reason string, ord int")
-    counts = survivors.unionByName(repeats).unionByName(empties)
     return (
-        fates.join(counts, "reason", "left")
+        fates.join(counted, "reason", "left")
         .groupBy("reason", "ord")
-        .agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("row_count"))
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"))
         .orderBy("ord")
         .select("reason", "row_count")
     )
