@@ -9,7 +9,7 @@ repeated periods expand once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.periods import covered_days_between, weekend_days_between
@@ -81,10 +81,58 @@ def department_month_leave_days(silver: DataFrame) -> DataFrame:
     )
 
 
+def employee_spans(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (keys, employee_id): maximal runs of covered days, merging
+    overlapping and back-to-back periods. Columns: keys, employee_id,
+    span_start, span_end, periods (rows merged)."""
+    p = _valid(periods).groupBy(*keys, "employee_id", "vacation_start", "vacation_end").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy(*keys, "employee_id").orderBy("vacation_start", "vacation_end")
+    reach = F.max("vacation_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(reach.isNull() | (F.datediff("vacation_start", reach) > 1), 1).otherwise(0)
+    p = p.withColumn("_new", new).withColumn(
+        "_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return p.groupBy(*keys, "employee_id", "_span").agg(
+        F.min("vacation_start").alias("span_start"),
+        F.max("vacation_end").alias("span_end"),
+        F.sum("_n").alias("periods"),
+    ).drop("_span")
+
+
+def daily_distinct_employees(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., leave_date, employees): distinct employees covered per key
+    and day, by a sweep line instead of exploding every period into days.
+
+    Each employee's periods merge into non-overlapping spans, so a span adds
+    one employee from its first day and removes it the day after its last.
+    The +1/-1 events are summed per key and day, a running sum per key over
+    event days gives the headcount, and only runs with a positive headcount
+    are expanded into days. The running window holds one row per event day
+    of a key, bounded by the calendar; the data never grows by period length.
+    """
+    spans = employee_spans(periods, keys)
+    events = spans.select(*keys, F.col("span_start").alias("_d"), F.lit(1).alias("_delta")).unionByName(
+        spans.select(*keys, F.date_add("span_end", 1).alias("_d"), F.lit(-1).alias("_delta"))
+    ).groupBy(*keys, "_d").agg(F.sum("_delta").alias("_delta"))
+    w = Window.partitionBy(*keys).orderBy("_d")
+    runs = events.select(
+        *keys, "_d",
+        F.sum("_delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("employees"),
+        F.lead("_d").over(w).alias("_next"),
+    ).where(F.col("employees") > 0)
+    return runs.select(
+        *keys,
+        F.explode(F.sequence("_d", F.date_sub("_next", 1))).alias("leave_date"),
+        F.col("employees").cast("long").alias("employees"),
+    )
+
+
 def daily_on_leave_headcount(silver: DataFrame) -> DataFrame:
     """Distinct employees on leave per day and department."""
-    days = covered_days(silver, ["department"])
-    return days.groupBy("leave_date", "department").agg(F.count(F.lit(1)).alias("employees"))
+    d = daily_distinct_employees(silver, ["department"])
+    return d.select("leave_date", "department", "employees")
 
 
 def peak_concurrent_leave(headcount: DataFrame) -> DataFrame:

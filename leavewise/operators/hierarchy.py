@@ -13,12 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.sources.storage import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from leavewise.operators.calendar import daily_distinct_employees
+from leavewise.sources.storage import materialize as _cut
 
 
 def parent_links(current: DataFrame) -> DataFrame:
@@ -189,7 +185,12 @@ def department_tree_hours(silver: DataFrame, current: DataFrame, departments: Da
 
 def team_absence_days(current: DataFrame, silver: DataFrame, share: float = 0.5) -> DataFrame:
     """Days on which at least ``share`` of a manager's direct reports (team of
-    two or more) are on leave at once."""
+    two or more) are on leave at once.
+
+    Periods are pre-aggregated to distinct (employee, start, end) before they
+    meet the registry; daily counts of distinct reports per manager come from
+    the sweep line of ``daily_distinct_employees``.
+    """
     team = current.where(F.col("manager_id").isNotNull()).select(
         F.col("employee_id").alias("_eid"), F.col("manager_id").alias("_mgr")
     )
@@ -199,10 +200,10 @@ def team_absence_days(current: DataFrame, silver: DataFrame, share: float = 0.5)
     periods = silver.where(F.col("vacation_end") >= F.col("vacation_start")).select(
         F.col("employee_id").cast("long").alias("_pid"), "vacation_start", "vacation_end"
     ).distinct()
-    days = periods.join(team, F.col("_pid") == F.col("_eid")).select(
-        "_mgr", "_pid", F.explode(F.sequence("vacation_start", "vacation_end")).alias("leave_date")
-    ).distinct()
-    per_day = days.groupBy("_mgr", "leave_date").agg(F.count(F.lit(1)).alias("on_leave"))
+    reports = periods.join(team, F.col("_pid") == F.col("_eid")).select(
+        "_mgr", F.col("_pid").alias("employee_id"), "vacation_start", "vacation_end"
+    )
+    per_day = daily_distinct_employees(reports, ["_mgr"]).withColumnRenamed("employees", "on_leave")
     j = per_day.join(size, F.col("_mgr") == F.col("manager_id"))
     return j.where(F.col("on_leave") >= F.lit(share) * F.col("team_size")).select(
         "manager_id", "leave_date", "team_size", "on_leave",

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.schemas import RECORD_COLUMNS
+from leavewise.sources.storage import materialize
 
 # Width of the time buckets of the range join, in days.
 DEFAULT_BUCKET_DAYS = 14
@@ -90,8 +91,12 @@ def overlapping_interval_pairs(intervals: DataFrame, bucket_days: int = DEFAULT_
 def overlapping_periods(silver: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Silver rows that share a day with another silver row of the same
     employee id: how many other rows they overlap and the most days shared
-    with any one of them."""
-    intervals = distinct_intervals(silver)
+    with any one of them.
+
+    The distinct-interval table feeds both sides of the range join and the
+    per-interval statistics, so it is computed once and materialized.
+    """
+    intervals = materialize(distinct_intervals(silver))
     pairs = overlapping_interval_pairs(intervals, bucket_days)
     per_interval = pairs.groupBy(
         F.col("employee_id").alias("_pe"), F.col("s").alias("_ps"), F.col("e").alias("_pe2")

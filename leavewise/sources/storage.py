@@ -96,3 +96,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a DataFrame
+    reading it, so plans that use it several times do not recompute it and
+    its lineage is cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
