@@ -18,12 +18,14 @@ def _fs_and_path(spark: SparkSession, path: str):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the deployment to a shared file system.
-    When it is unset (a local run), a fresh local folder is made and set as the
-    session's checkpoint directory.
+    On a cluster this must be set by the deployment to a shared file system;
+    a missing setting is an error there. Only a local-mode session without it
+    gets a fresh local folder, set as its checkpoint directory.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         d = tempfile.mkdtemp(prefix="leavewise-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
