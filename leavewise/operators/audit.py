@@ -116,3 +116,22 @@ def leave_after_termination(silver: DataFrame, registry: DataFrame) -> DataFrame
         "termination_date",
         F.datediff("vacation_start", "termination_date").alias("days_after"),
     )
+
+
+def record_status_mismatches(silver: DataFrame, current: DataFrame) -> DataFrame:
+    """Per employee id: silver periods whose sent status (trimmed, lower case)
+    differs from the employee's current registry status, and how many agree.
+    Silver is aggregated per (id, sent status) before the join, so the join
+    carries a handful of rows per employee."""
+    sent = silver.groupBy(
+        F.col("employee_id").cast("long").alias("employee_id"),
+        F.lower(F.trim(F.col("status"))).alias("sent_status"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    reg = current.select(F.col("employee_id").alias("_rid"), F.col("status").alias("registry_status"))
+    j = sent.join(reg, F.col("employee_id") == F.col("_rid"))
+    mismatch = ~F.col("sent_status").eqNullSafe(F.col("registry_status"))
+    g = j.groupBy("employee_id", "registry_status").agg(
+        F.sum(F.when(mismatch, F.col("_n")).otherwise(0)).cast("long").alias("mismatched_periods"),
+        F.sum(F.when(mismatch, 0).otherwise(F.col("_n"))).cast("long").alias("matching_periods"),
+    )
+    return g.where(F.col("mismatched_periods") > 0)

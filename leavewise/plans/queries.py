@@ -463,3 +463,8 @@ def absence_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leave_demand_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28) -> DataFrame:
     """Employees on leave per department and day for the coming weeks."""
     return models.leave_demand_forecast(silver_of(spark, tables_dir), horizon_days)
+
+
+def record_status_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose leave records carry a status other than the registry's."""
+    return audit.record_status_mismatches(silver_of(spark, tables_dir), current_registry_of(spark, tables_dir))
