@@ -125,6 +125,11 @@ def filter_missing_measure(df: DataFrame, measure: str = "hours") -> DataFrame:
     return df.where(F.col(measure).isNotNull())
 
 
+def cast_double(df: DataFrame, column: str = "hours") -> DataFrame:
+    """Widen a numeric column to double."""
+    return df.withColumn(column, F.col(column).cast("double"))
+
+
 def filter_non_negative(df: DataFrame, measure: str = "hours") -> DataFrame:
     """Keep rows whose measure is >= 0; zero stays, negatives are dropped."""
     return df.where(F.col(measure) >= 0)

@@ -113,3 +113,17 @@ def test_csv_scan_infers_or_enforces_header(spark):
         f.write("Ana,1,Operações,2024-03-01,2024-03-10,,ativo\n")
     with pytest.raises(Exception):
         csv_scan(spark, folder, schema=RAW_SCHEMA).collect()
+
+
+def test_silver_quality_is_observed_during_the_write(spark):
+    raw = spark.createDataFrame(EDGE_ROWS, RAW_SCHEMA)
+    root = storage.new_work_dir(spark, "layers")
+    employee_hours_pipeline(raw, "20250101", root)
+    from leavewise.sources.snapshots import read_snapshot
+
+    q = read_snapshot(spark, LayerPaths(root).silver_quality, "20250101", date_after=None)
+    rows = {(r.check_name, r.column_name): r.violations for r in q.collect()}
+    assert rows[("schema_match", None)] == 0
+    assert rows[("negative_count", "hours")] == 0
+    assert rows[("null_count", "department")] == 1
+    assert len(rows) == 12
