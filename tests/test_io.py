@@ -115,7 +115,7 @@ def test_csv_scan_infers_or_enforces_header(spark):
         csv_scan(spark, folder, schema=RAW_SCHEMA).collect()
 
 
-def test_silver_quality_is_observed_during_the_write(spark):
+def test_silver_quality_is_stored_beside_silver(spark):
     raw = spark.createDataFrame(EDGE_ROWS, RAW_SCHEMA)
     root = storage.new_work_dir(spark, "layers")
     employee_hours_pipeline(raw, "20250101", root)
