@@ -14,6 +14,8 @@ from leavewise.sources import storage
 
 
 def _raw(spark):
+    # Made-up leave rows: repeats, a null-against-0 pair, an empty row, a
+    # missing id and a missing end date, arriving over three days.
     t = dt.datetime
     rows = [
         (1, "A", "TI", dt.date(2024, 3, 1), dt.date(2024, 3, 10), 2, "ativo", t(2024, 3, 1, 9), "f1"),
