@@ -99,11 +99,19 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
         "department", "dept_id", "dept_name", F.lit("exact").alias("method"), F.lit(0).alias("distance"),
         F.lit(0).alias("_rank"),
     )
-    cand_abbrev = spellings.join(
-        depts,
-        ((F.regexp_replace("folded", r"[ .]", "") == F.col("_init")) & (F.length("_init") >= 2))
-        | ((F.length(F.regexp_replace("folded", r"\.", "")) >= 4)
-           & F.col("_dfold").startswith(F.regexp_replace("folded", r"\.", ""))),
+    # Abbreviations: the initials of a department's words, or a leading part
+    # (four letters or more) of its name; both are equi-joins, the prefixes
+    # listed from the small department table.
+    stripped = spellings.select("department", F.regexp_replace("folded", r"[ .]", "").alias("_abbr"),
+                                F.regexp_replace("folded", r"\.", "").alias("_prefix"))
+    by_initials = stripped.join(depts.where(F.length("_init") >= 2), F.col("_abbr") == F.col("_init"))
+    prefixes = depts.select(
+        "dept_id", "dept_name",
+        F.explode(F.sequence(F.lit(4), F.length("_dfold"))).alias("_len"), "_dfold",
+    ).select("dept_id", "dept_name", F.expr("substring(_dfold, 1, _len)").alias("_p"))
+    by_prefix = stripped.join(F.broadcast(prefixes), F.col("_prefix") == F.col("_p"))
+    cand_abbrev = by_initials.select("department", "dept_id", "dept_name").unionByName(
+        by_prefix.select("department", "dept_id", "dept_name")
     ).select(
         "department", "dept_id", "dept_name", F.lit("abbreviation").alias("method"),
         F.lit(None).cast("int").alias("distance"), F.lit(1).alias("_rank"),
