@@ -150,7 +150,7 @@ def with_event_time(raw_stream: DataFrame, watermark: str) -> DataFrame:
     instant (so one-day windows are calendar days), with a watermark on it.
     Rows arriving more than ``watermark`` behind the latest seen are late."""
     tz = raw_stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    event = F.to_utc_timestamp(F.col("received_at").cast("timestamp"), tz)
+    event = F.from_utc_timestamp(F.col("received_at").cast("timestamp"), tz)
     return raw_stream.withColumn("_event_at", event).withWatermark("_event_at", watermark)
 
 

@@ -99,3 +99,19 @@ def test_upload_stream_processes_each_file_once(spark, sf001):
     got, quarantine = jobs.read_upload_tables(spark, paths)
     assert _rows(got) == _rows(csv_upload_ingest(lines))
     assert quarantine.count() > 0
+
+
+def test_day_monitors_do_not_depend_on_session_time_zone(spark, arrivals):
+    raw, folder = arrivals
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        paths = jobs.StreamPaths(storage.new_work_dir(spark, "stream-job"))
+        stream = sources.leave_record_stream(spark, folder, file_glob="part-*")
+        jobs.start_volume_stream(stream, paths, available_now=True).awaitTermination()
+        vol = jobs.read_volume_table(spark, paths)
+        expected = raw.groupBy(F.to_date("received_at").alias("received_date"), "department").agg(
+            F.count(F.lit(1)).alias("row_count"), F.countDistinct("employee_id").alias("employees"))
+        assert _rows(vol) == _rows(expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
