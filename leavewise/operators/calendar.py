@@ -137,14 +137,12 @@ def daily_on_leave_headcount(silver: DataFrame) -> DataFrame:
 
 def peak_concurrent_leave(headcount: DataFrame) -> DataFrame:
     """Per department: the largest daily headcount, the first day reaching it
-    and how many days reach it. One aggregation finds each department's peak;
-    joining it back on (department, headcount) keeps only the peak days."""
-    peak = headcount.groupBy(F.col("department").alias("_pd")).agg(
-        F.max("employees").alias("peak_employees")
-    )
-    at_peak = headcount.join(
-        peak,
-        F.col("department").eqNullSafe(F.col("_pd")) & (F.col("employees") == F.col("peak_employees")),
+    and how many days reach it. The peak is a window maximum per department
+    over its days (one row per day, bounded by the calendar), so the
+    headcount is computed once."""
+    w = Window.partitionBy("department")
+    at_peak = headcount.withColumn("peak_employees", F.max("employees").over(w)).where(
+        F.col("employees") == F.col("peak_employees")
     )
     return at_peak.groupBy("department", "peak_employees").agg(
         F.min("leave_date").alias("peak_date"), F.count(F.lit(1)).alias("peak_days")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.schemas import REGISTRY_COLUMNS, REGISTRY_TIE_ORDER, REGISTRY_TRACKED_FIELDS
+from leavewise.sources.storage import materialize
 
 
 def _version_order() -> list[Column]:
@@ -163,19 +164,25 @@ def department_leave_rate_by_month(current: DataFrame, silver: DataFrame) -> Dat
     so nothing crosses departments with months.
     """
     valid = silver.where(F.col("vacation_end") >= F.col("vacation_start"))
+    # The month range is two values; fetching them once keeps every later
+    # expression a literal instead of a repeated subquery over silver.
     bounds = valid.agg(
         F.trunc(F.min("vacation_start"), "month").alias("lo"),
         F.trunc(F.max("vacation_end"), "month").alias("hi"),
-    )
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return current.sparkSession.createDataFrame(
+            [], "dept_id bigint, month date, headcount bigint, on_leave bigint, leave_rate double"
+        )
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     first = F.greatest(_first_month_on_or_after(F.col("hire_date")), lo)
     last = F.least(
         F.when(F.col("termination_date").isNull(), hi).otherwise(_last_month_before(F.col("termination_date"))),
         hi,
     )
-    staff = current.select(
+    staff = materialize(current.select(
         F.col("employee_id").alias("_sid"), F.col("dept_id"), first.alias("_from"), last.alias("_to")
-    ).where(F.col("_from") <= F.col("_to"))
+    ).where(F.col("_from") <= F.col("_to")))
     events = staff.select("dept_id", F.col("_from").alias("month"), F.lit(1).alias("_delta")).unionByName(
         staff.select("dept_id", F.add_months("_to", 1).alias("month"), F.lit(-1).alias("_delta"))
     ).groupBy("dept_id", "month").agg(F.sum("_delta").alias("_delta"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions.text import folded_text, normalized_text
+from leavewise.sources.storage import materialize
 
 # Short words skipped when forming a department's initials.
 CONNECTIVES = ["a", "as", "da", "das", "de", "do", "dos", "e", "o", "os"]
@@ -85,11 +86,13 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
     Columns: department (raw), folded, dept_id, dept_name, method, distance,
     row_count.
     """
-    spellings = raw.where(F.col("department").isNotNull()).groupBy("department").agg(
+    # Distinct spellings (with the Python fold applied once) feed every
+    # candidate join, so they are computed once and materialized.
+    spellings = materialize(raw.where(F.col("department").isNotNull()).groupBy("department").agg(
         F.count(F.lit(1)).cast("long").alias("row_count")
-    ).withColumn("folded", folded_text(F.col("department")))
+    ).withColumn("folded", folded_text(F.col("department"))))
     depts = departments.select("dept_id", "dept_name").withColumn("_dfold", folded_text(F.col("dept_name")))
-    depts = F.broadcast(depts.withColumn("_init", _initials(F.col("_dfold"))))
+    depts = F.broadcast(materialize(depts.withColumn("_init", _initials(F.col("_dfold")))))
 
     def keys(col):
         words = F.filter(F.split(col, " "), lambda w: F.length(w) >= 3)
