@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leavewise.operators.cleaning import (
     all_null,
@@ -80,6 +81,21 @@ def department_hours_asof_month(raw: DataFrame, hours_per_day: int = 8) -> DataF
     )
 
 
+MERGED_SCHEMA = T.StructType(
+    [
+        T.StructField("employee_id", T.IntegerType()),
+        T.StructField("employee_name", T.StringType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("vacation_start", T.DateType()),
+        T.StructField("vacation_end", T.DateType()),
+        T.StructField("absences", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("first_received", T.TimestampNTZType()),
+        T.StructField("first_file", T.StringType()),
+    ]
+)
+
+
 class BronzeMerger:
     """Bronze kept as one table that grows by merging each day's arrivals.
 
@@ -112,7 +128,10 @@ class BronzeMerger:
         return sorted(r.d for r in days.collect() if r.d not in done)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.records_path).select(*RECORD_COLUMNS, "first_received", "first_file")
+        """The merged records; empty before the first merge."""
+        if not storage.exists(self.spark, self.records_path):
+            return self.spark.createDataFrame([], MERGED_SCHEMA)
+        return self.spark.read.parquet(self.records_path).select(*MERGED_SCHEMA.fieldNames())
 
     def merge(self, raw: DataFrame, days: list[str]) -> None:
         """Merge the batches of ``days`` (yyyy-MM-dd) in one job, then log
