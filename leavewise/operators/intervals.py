@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leavewise.operators.calendar import employee_spans
 from leavewise.schemas import RECORD_COLUMNS
 from leavewise.sources.storage import materialize
 
@@ -133,25 +134,11 @@ def merged_leave_spans(silver: DataFrame) -> DataFrame:
     begins when an interval starts more than a day after every earlier
     interval has ended.
     """
-    intervals = distinct_intervals(silver)
-    w = Window.partitionBy("employee_id").orderBy("vacation_start", "vacation_end")
-    reach = F.max(F.col("vacation_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = intervals.withColumn(
-        "_new",
-        F.when(reach.isNull() | (F.datediff("vacation_start", reach) > 1), 1).otherwise(0),
-    )
-    spans = starts.withColumn(
-        "_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    out = spans.groupBy("employee_id", "_span").agg(
-        F.min("vacation_start").alias("span_start"),
-        F.max("vacation_end").alias("span_end"),
-        F.sum("n").cast("long").alias("periods"),
-    )
-    return out.select(
+    spans = employee_spans(silver, [])
+    return spans.select(
         "employee_id", "span_start", "span_end",
         (F.datediff("span_end", "span_start") + 1).cast("int").alias("span_days"),
-        "periods",
+        F.col("periods").cast("long").alias("periods"),
     )
 
 
