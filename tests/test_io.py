@@ -127,3 +127,12 @@ def test_silver_quality_is_stored_beside_silver(spark):
     assert rows[("negative_count", "hours")] == 0
     assert rows[("null_count", "department")] == 1
     assert len(rows) == 12
+
+
+def test_report_writes_large_numbers_plainly(spark):
+    path = storage.new_work_dir(spark, "report") + "/r.csv"
+    df = spark.createDataFrame([(1.0e7, 56.0), (123456789.0, 90.85470085470085), (None, -8.0)], "a double, b double")
+    csv_report_export(df, path)
+    with open(_local(path), encoding="utf-8") as f:
+        rows = list(csv.reader(f))
+    assert rows == [["a", "b"], ["10000000.0", "56.0"], ["123456789.0", "90.85470085470085"], ["", "-8.0"]]
