@@ -172,7 +172,9 @@ def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: st
                         available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Running row and distinct-employee counts per arrival day and
     department. The watermark lets the state store drop days once they are
-    complete; each batch upserts the counts of the days it touched."""
+    complete; each batch upserts the counts of the days it touched into the
+    ``volume`` table and appends the days it completed, once each, to
+    ``volume_closed``."""
     rows = with_event_time(raw_stream, watermark)
     g = rows.groupBy(*_day_keys(), "department").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -180,9 +182,10 @@ def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: st
     ).select("received_date", "department", "row_count", "employees")
     table = VersionedTable(raw_stream.sparkSession, paths.table("volume"),
                            ["received_date", "department"], VOLUME_SCHEMA)
+    closed = EpochTable(raw_stream.sparkSession, paths.table("volume_closed"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch, epoch_id)
+        _upsert_and_close(table, closed, batch, epoch_id)
 
     return _start(g, "update", paths, handle, available_now, processing_time)
 
@@ -198,6 +201,26 @@ def completed_days(table: DataFrame) -> DataFrame:
     return table.where(F.col("received_date") < latest)
 
 
+def _upsert_and_close(table: VersionedTable, closed: EpochTable, batch: DataFrame, epoch_id: int) -> None:
+    """Upsert the batch's running counts, then append the days this batch
+    completed: days before the newest arrival day now seen and not before
+    the newest day seen until the previous batch. Each day is appended once,
+    and a replayed batch rewrites the same rows."""
+    before = table.version_before(epoch_id).agg(F.max("received_date")).first()[0]
+    table.upsert(batch, epoch_id)
+    now = table.version(epoch_id)
+    latest = now.agg(F.max("received_date")).first()[0]
+    done = now.where(F.col("received_date") < F.lit(latest))
+    if before is not None:
+        done = done.where(F.col("received_date") >= F.lit(before))
+    closed.write(done, epoch_id)
+
+
+def read_closed_days(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
+    """The per-day rows a monitor emitted once each day was complete."""
+    return EpochTable(spark, paths.table(f"{name}_closed")).read(schema).select(*schema.fieldNames())
+
+
 QUALITY_SCHEMA = T.StructType(
     [
         T.StructField("received_date", T.DateType()),
@@ -224,7 +247,9 @@ def raw_rule_failed() -> Column:
 
 def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
                          available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Per arrival day: rows and how many fail each cleaning rule first."""
+    """Per arrival day: rows and how many fail each cleaning rule first,
+    upserted into ``quality``; completed days are appended once each to
+    ``quality_closed``."""
     rows = with_event_time(raw_stream, watermark).withColumn("_rule", raw_rule_failed())
 
     def n(rule: str) -> Column:
@@ -235,9 +260,10 @@ def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: s
         n("missing_dates").alias("missing_dates"), n("negative_hours").alias("negative_hours"),
     ).select(*QUALITY_SCHEMA.fieldNames())
     table = VersionedTable(raw_stream.sparkSession, paths.table("quality"), ["received_date"], QUALITY_SCHEMA)
+    closed = EpochTable(raw_stream.sparkSession, paths.table("quality_closed"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch, epoch_id)
+        _upsert_and_close(table, closed, batch, epoch_id)
 
     return _start(g, "update", paths, handle, available_now, processing_time)
 

@@ -73,3 +73,10 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         return self._version()
+
+    def version_before(self, epoch_id: int) -> DataFrame:
+        """The newest complete version written before batch ``epoch_id``."""
+        return self._version(before=epoch_id)
+
+    def version(self, epoch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/epoch={epoch_id}")

@@ -68,7 +68,8 @@ def test_gold_stream_equals_batch_gold(spark, arrivals):
 
 def test_volume_and_quality_monitors_equal_batch_counts(spark, arrivals):
     raw, folder = arrivals
-    vol = jobs.read_volume_table(spark, _run_in_two_legs(spark, jobs.start_volume_stream, folder))
+    paths_vol = _run_in_two_legs(spark, jobs.start_volume_stream, folder)
+    vol = jobs.read_volume_table(spark, paths_vol)
     expected = raw.groupBy(F.to_date("received_at").alias("received_date"), "department").agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("employee_id").alias("employees"))
     assert _rows(vol) == _rows(expected)
@@ -76,6 +77,11 @@ def test_volume_and_quality_monitors_equal_batch_counts(spark, arrivals):
     assert qual.agg(F.sum("row_count")).first()[0] == raw.count()
     assert jobs.completed_days(vol).agg(F.max("received_date")).first()[0] < vol.agg(
         F.max("received_date")).first()[0]
+    # Every day but the newest was emitted once it was complete, with its final counts.
+    closed = jobs.read_closed_days(spark, paths_vol, "volume", jobs.VOLUME_SCHEMA)
+    assert closed.count() == closed.select("received_date", "department").distinct().count()
+    last = expected.agg(F.max("received_date")).first()[0]
+    assert _rows(closed) == _rows(expected.where(F.col("received_date") < last))
 
 
 def test_late_alerts_fire_once(spark, arrivals):
