@@ -48,15 +48,3 @@ def weekend_days_between(a, b) -> Column:
     # Monday = 0 ... Sunday = 6 (dayofweek gives Sunday = 1 ... Saturday = 7).
     dow = (F.dayofweek(a) + 5) % 7
     return (_weekend_prefix(dow + n) - _weekend_prefix(dow)).cast("long")
-
-
-def parse_date(c, on_error: str = "fail") -> Column:
-    """Date from a date, timestamp or ``yyyy-M-d`` text value.
-
-    ``on_error="fail"`` raises on a malformed text value (Spark's ANSI cast);
-    ``"null"`` turns it into null instead.
-    """
-    c = _col(c)
-    if on_error == "null":
-        return F.try_to_date(c.cast("string"), "yyyy-M-d")
-    return F.to_date(c)

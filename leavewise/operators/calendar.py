@@ -2,9 +2,8 @@
 
 A period covers each day from its start to its end inclusive; reversed
 periods cover none. Periods are split across years or months by exploding the
-(few) units they touch, never their days, and day-level results first
-collapse identical (key, employee, start, end) periods, so a hot employee's
-repeated periods expand once.
+(few) units they touch, never their days; day-level counts come from a sweep
+line over merged spans, so no intermediate result grows with period length.
 """
 
 from __future__ import annotations
@@ -44,17 +43,6 @@ def split_by_month(silver: DataFrame) -> DataFrame:
     )
 
 
-def covered_days(df: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., employee_id, leave_date) for every day covered, after
-    collapsing identical periods; distinct per key, employee and day."""
-    periods = _valid(df).select(*keys, "employee_id", "vacation_start", "vacation_end").distinct()
-    days = periods.select(
-        *keys, "employee_id",
-        F.explode(F.sequence("vacation_start", "vacation_end")).alias("leave_date"),
-    )
-    return days.distinct()
-
-
 def employee_year_leave_days(silver: DataFrame) -> DataFrame:
     y = split_by_year(silver)
     return y.groupBy("employee_id", F.col("year").cast("int").alias("year")).agg(

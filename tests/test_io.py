@@ -136,3 +136,9 @@ def test_report_writes_large_numbers_plainly(spark):
     with open(_local(path), encoding="utf-8") as f:
         rows = list(csv.reader(f))
     assert rows == [["a", "b"], ["10000000.0", "56.0"], ["123456789.0", "90.85470085470085"], ["", "-8.0"]]
+
+
+def test_parquet_scan_reads_a_table(spark, sf001):
+    from leavewise.sources.tables import parquet_scan, table_path
+
+    assert parquet_scan(spark, table_path(sf001, "departments")).count() > 0
