@@ -94,3 +94,30 @@ def test_spans_and_overlaps_match_python(spark, rows):
     got = {tuple(x[:7]): (x.overlaps, x.max_shared_days) for x in overlapping_periods(silver).collect()}
     assert got == expected
     assert [c for c in RECORD_COLUMNS] == list(overlapping_periods(silver).columns[:7])
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"ç1-')), max_size=6)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=40))
+def test_csv_fields_round_trip(spark, lines):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from leavewise.functions.csv_fields import parse_fields
+
+    texts = []
+    for fields in lines:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        texts.append(buf.getvalue())
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", parse_fields(F.col("line")).alias("f")).collect()}
+    for i, fields in enumerate(lines):
+        expected = [f if f != "" else None for f in fields]
+        if fields == [""]:
+            expected = [None]
+        assert got[i] == expected, (texts[i], got[i], expected)
