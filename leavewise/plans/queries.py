@@ -390,8 +390,17 @@ def department_text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Each function streams the table's files through the job until it has caught
 # up (an available-now trigger), then returns the job's output table.
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, reader) -> DataFrame:
+    """A file stream over table ``name``: its folder when the table is a
+    folder of part files, else the single file picked out of ``tables_dir``."""
+    path = tables.table_path(tables_dir, name)
+    if storage.is_dir(spark, path):
+        return reader(spark, path)
+    return reader(spark, tables_dir, file_glob=f"{name}.parquet")
+
+
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_sources.leave_record_stream(spark, tables_dir, file_glob="leave_records.parquet")
+    return _table_stream(spark, tables_dir, "leave_records", stream_sources.leave_record_stream)
 
 
 def _run(query) -> None:
@@ -438,7 +447,7 @@ def late_leave_alerts_stream(spark: SparkSession, tables_dir: str, threshold_day
 def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Typed raw rows parsed from uploads as they arrive, each file once."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "upload-stream"))
-    lines = stream_sources.csv_line_stream(spark, tables_dir, file_glob="leave_csv_lines.parquet")
+    lines = _table_stream(spark, tables_dir, "leave_csv_lines", stream_sources.csv_line_stream)
     _run(stream_jobs.start_upload_stream(lines, paths, available_now=True))
     return stream_jobs.read_upload_tables(spark, paths)[0]
 

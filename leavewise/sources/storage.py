@@ -106,3 +106,8 @@ def materialize(df):
     its lineage is cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

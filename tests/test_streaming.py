@@ -121,3 +121,13 @@ def test_day_monitors_do_not_depend_on_session_time_zone(spark, arrivals):
         assert _rows(vol) == _rows(expected)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001):
+    from leavewise.plans import queries as Q
+
+    root = storage.new_work_dir(spark, "folder-tables")
+    for t in ("leave_records", "leave_csv_lines"):
+        tables.read_table(spark, sf001, t).repartition(3).write.parquet(tables.table_path(root, t))
+    assert _rows(Q.bronze_stream_ingest(spark, root)) == _rows(Q.bronze_stream_ingest(spark, sf001))
+    assert Q.csv_upload_stream_ingest(spark, root).count() == Q.csv_upload_ingest(spark, sf001).count()
