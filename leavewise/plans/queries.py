@@ -29,15 +29,26 @@ from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import SILVER_COLUMNS
 from leavewise.sources import csv_upload, storage, tables
+from leavewise.sources.snapshots import latest_snapshot_scan
 from leavewise.streaming import jobs as stream_jobs
 from leavewise.streaming import sources as stream_sources
 
 # Run date used when a query is run without one.
 DEFAULT_RUN_DATE = "20250101"
 
+# Session setting naming a stored silver layer (the ``silver`` folder of a
+# pipeline root). When set, queries that read silver take its latest complete
+# snapshot instead of cleaning the raw table again.
+SILVER_ROOT_CONF = "leavewise.silver.root"
+
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows of the whole ``leave_records`` table (one fused plan)."""
+    """Silver rows: the latest stored snapshot when the session names a silver
+    layer (``leavewise.silver.root``), else derived from the whole
+    ``leave_records`` table in the same plan."""
+    root = spark.conf.get(SILVER_ROOT_CONF, None)
+    if root:
+        return latest_snapshot_scan(spark, root).drop("processing_date")
     return cleaning.silver_records(tables.leave_records(spark, tables_dir))
 
 
