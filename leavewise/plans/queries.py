@@ -144,34 +144,42 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- silver and gold summaries -----------------------------------------------
 
 def department_leave_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department as stored: silver periods, distinct employees, total and mean net hours, total absences."""
     return agg.department_leave_summary(silver_of(spark, tables_dir))
 
 
 def absence_ratio_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department: summed vacation days, summed absences and the share of days lost to absences."""
     return agg.absence_ratio_by_department(silver_of(spark, tables_dir))
 
 
 def gold_grouping_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold totals per employee row, per department and overall, from one rollup."""
     return agg.gold_grouping_totals(silver_of(spark, tables_dir))
 
 
 def department_month_hours_pivot(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """One row per department with net hours of periods starting in each month of ``year``."""
     return agg.department_month_hours_pivot(silver_of(spark, tables_dir), year)
 
 
 def hours_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver periods per distinct net-hours value with the running share of periods."""
     return agg.hours_distribution(silver_of(spark, tables_dir))
 
 
 def department_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and start year: net hours and the change against the year before."""
     return agg.department_yearly_trend(silver_of(spark, tables_dir))
 
 
 def employee_hours_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each gold row's total hours stands, company-wide and within its department."""
     return agg.employee_hours_percentile(gold_of(spark, tables_dir))
 
 
 def top_employees_per_department(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` gold rows with the most net hours in each department, ties kept."""
     return agg.top_employees_per_department(gold_of(spark, tables_dir), k)
 
 
@@ -222,6 +230,7 @@ def current_employee_registry(spark: SparkSession, tables_dir: str, root: str |
 
 
 def current_registry_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current registry version of every employee, as a lazy plan (nothing stored)."""
     return registry.current_employee_registry(tables.employee_registry(spark, tables_dir))
 
 
@@ -246,40 +255,49 @@ def department_hours_by_registry(spark: SparkSession, tables_dir: str) -> DataFr
 # --- calendar -----------------------------------------------------------------
 
 def employee_year_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and calendar year: periods touching the year and leave days in it."""
     return calendar.employee_year_leave_days(silver_of(spark, tables_dir))
 
 
 def weekday_leave_days_by_employee_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee and year: covered weekdays and weekend days."""
     return calendar.weekday_leave_days_by_employee_year(silver_of(spark, tables_dir))
 
 
 def department_month_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and month: leave days taken and distinct employees on leave."""
     return calendar.department_month_leave_days(silver_of(spark, tables_dir))
 
 
 def daily_on_leave_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct employees on leave per day and department."""
     return calendar.daily_on_leave_headcount(silver_of(spark, tables_dir))
 
 
 def peak_concurrent_leave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department: the largest daily headcount, its first day and how many days reach it."""
     return calendar.peak_concurrent_leave(calendar.daily_on_leave_headcount(silver_of(spark, tables_dir)))
 
 
 # --- intervals ----------------------------------------------------------------
 
 def overlapping_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver periods sharing a day with another period of the same employee id."""
     return intervals.overlapping_periods(silver_of(spark, tables_dir))
 
 
 def merged_leave_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's overlapping or back-to-back periods merged into continuous spans."""
     return intervals.merged_leave_spans(silver_of(spark, tables_dir))
 
 
 def employee_distinct_leave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per employee: distinct days on leave against summed period days."""
     return intervals.employee_distinct_leave_days(silver_of(spark, tables_dir))
 
 
 def leave_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between each period and the employee's previous one, in (start, end) order."""
     return intervals.leave_gaps(silver_of(spark, tables_dir))
 
 
@@ -298,20 +316,24 @@ def department_leave_rate_by_month(spark: SparkSession, tables_dir: str) -> Data
 # --- hierarchies ----------------------------------------------------------------
 
 def org_reporting_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current employee: management-chain depth, top manager and reporting cycles."""
     return hierarchy.org_reporting_depth(current_registry_of(spark, tables_dir))
 
 
 def manager_team_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manager: direct and indirect reports and the leave hours of the whole team."""
     return hierarchy.manager_team_hours(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir))
 
 
 def department_tree_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver hours per department and rolled up through the department tree."""
     return hierarchy.department_tree_hours(
         silver_of(spark, tables_dir), current_registry_of(spark, tables_dir), tables.departments(spark, tables_dir)
     )
 
 
 def team_absence_days(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """Days on which at least ``share`` of a manager's direct reports are away together."""
     return hierarchy.team_absence_days(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir), share)
 
 
@@ -370,28 +392,34 @@ def department_hours_asof_month(spark: SparkSession, tables_dir: str) -> DataFra
 # --- approximate summaries ----------------------------------------------------------
 
 def approx_distinct_employees_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-estimated distinct employees starting leave per department and month."""
     return approx.approx_distinct_employees_by_month(silver_of(spark, tables_dir))
 
 
 def approx_hours_quantiles_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of net hours per department."""
     return approx.approx_hours_quantiles_by_department(silver_of(spark, tables_dir))
 
 
 def approx_heavy_employee_ids(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Employee ids carrying at least ``share`` of the raw rows, to plan for skew."""
     return approx.approx_heavy_employee_ids(tables.leave_records(spark, tables_dir), share)
 
 
 # --- spellings ------------------------------------------------------------------------
 
 def department_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw department spellings grouped by normalized text, with their variants."""
     return spelling.department_name_variants(tables.leave_records(spark, tables_dir))
 
 
 def normalized_employee_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold totals after normalizing name and department text, so spelling variants merge."""
     return spelling.normalized_employee_hours(silver_of(spark, tables_dir))
 
 
 def department_text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw department spelling mapped to a department of the tree, with the method used."""
     return spelling.department_text_matching(
         tables.leave_records(spark, tables_dir), tables.departments(spark, tables_dir)
     )
@@ -415,6 +443,7 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(query) -> None:
+    """Wait until a streaming job started with an available-now trigger has caught up."""
     query.awaitTermination()
 
 
