@@ -43,8 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name in sorted(published_queries()):
-            print(name)
+        for name, fn in sorted(published_queries().items()):
+            summary = (fn.__doc__ or "").strip().split("\n")[0]
+            print(f"{name:40s} {summary}")
         return
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
     if args.command == "pipeline":
