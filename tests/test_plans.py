@@ -29,3 +29,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "received_at" not in plan and "source_file" not in plan
     plan = _plan(Q.unknown_employee_records(spark, sf001))
     assert "employee_name" not in plan and "manager_id" not in plan
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    plan = _plan(Q.unknown_employee_records(spark, sf001))
+    assert "PushedFilters: [IsNotNull(employee_id)" in plan
+    plan = _plan(Q.late_arrival_report(spark, sf001))
+    assert "IsNotNull(vacation_end)" in plan
