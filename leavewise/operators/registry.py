@@ -215,3 +215,53 @@ def department_leave_rate_by_month(current: DataFrame, silver: DataFrame) -> Dat
         F.coalesce(F.col("on_leave"), F.lit(0)).cast("long").alias("on_leave"),
         (F.coalesce(F.col("on_leave"), F.lit(0)) / F.col("headcount")).alias("leave_rate"),
     )
+
+
+def department_understaffed_days(current: DataFrame, silver: DataFrame, share: float = 0.1) -> DataFrame:
+    """Days on which at least ``share`` of a registry department's employed
+    staff are on leave.
+
+    Staff are current employees of the department employed that day (hired on
+    or before it, not terminated on or before it); leave counts only the days
+    of an employee's periods inside that employment. On-leave counts come
+    from the sweep line over merged spans; headcounts from a second sweep,
+    where hires and terminations are +1/-1 events per department and each
+    leave day reads the running sum at its date. Both windows hold rows per
+    department and day, bounded by the calendar.
+    Columns: dept_id, leave_date, headcount, on_leave, away_share.
+    """
+    from leavewise.operators.calendar import daily_distinct_employees
+
+    staff = current.select(
+        F.col("employee_id").alias("_sid"), "dept_id", "hire_date", "termination_date"
+    ).where(F.col("hire_date").isNotNull() & (
+        F.col("termination_date").isNull() | (F.col("termination_date") > F.col("hire_date"))))
+    periods = silver.where(F.col("vacation_end") >= F.col("vacation_start")).select(
+        F.col("employee_id").cast("long").alias("_pid"), "vacation_start", "vacation_end"
+    ).distinct()
+    clipped = periods.join(staff, F.col("_pid") == F.col("_sid")).select(
+        "dept_id", F.col("_pid").alias("employee_id"),
+        F.greatest("vacation_start", "hire_date").alias("vacation_start"),
+        F.when(F.col("termination_date").isNull(), F.col("vacation_end"))
+        .otherwise(F.least(F.col("vacation_end"), F.date_sub("termination_date", 1))).alias("vacation_end"),
+    )
+    on_leave = daily_distinct_employees(clipped, ["dept_id"])
+    events = staff.select("dept_id", F.col("hire_date").alias("_day"), F.lit(1).alias("_delta")).unionByName(
+        staff.where(F.col("termination_date").isNotNull()).select(
+            "dept_id", F.col("termination_date").alias("_day"), F.lit(-1).alias("_delta"))
+    ).groupBy("dept_id", "_day").agg(F.sum("_delta").alias("_delta"))
+    sweep = events.select("dept_id", "_day", F.lit(0).alias("_kind"), "_delta",
+                          F.lit(None).cast("long").alias("on_leave")).unionByName(
+        on_leave.select("dept_id", F.col("leave_date").alias("_day"), F.lit(1).alias("_kind"),
+                        F.lit(0).cast("long").alias("_delta"), F.col("employees").alias("on_leave"))
+    )
+    w = Window.partitionBy("dept_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    days = sweep.select(
+        "dept_id", "_day", "_kind", "on_leave", F.sum("_delta").over(w).cast("long").alias("headcount")
+    ).where(F.col("_kind") == 1)
+    return days.where(
+        (F.col("headcount") > 0) & (F.col("on_leave") >= F.lit(share) * F.col("headcount"))
+    ).select(
+        "dept_id", F.col("_day").alias("leave_date"), "headcount", "on_leave",
+        (F.col("on_leave") / F.col("headcount")).alias("away_share"),
+    )

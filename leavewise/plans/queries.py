@@ -517,3 +517,9 @@ def leave_demand_forecast(spark: SparkSession, tables_dir: str, horizon_days: in
 def record_status_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees whose leave records carry a status other than the registry's."""
     return audit.record_status_mismatches(silver_of(spark, tables_dir), current_registry_of(spark, tables_dir))
+
+
+def department_understaffed_days(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """Days on which at least ``share`` of a registry department's employed staff are on leave."""
+    return registry.department_understaffed_days(current_registry_of(spark, tables_dir),
+                                                 silver_of(spark, tables_dir), share)
