@@ -442,6 +442,12 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table_stream(spark, tables_dir, "leave_records", stream_sources.leave_record_stream)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State store partitions for a stream started by a query function: the
+    cluster's default parallelism, one state partition per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(query) -> None:
     """Wait until a streaming job started with an available-now trigger has caught up."""
     query.awaitTermination()
@@ -450,28 +456,32 @@ def _run(query) -> None:
 def bronze_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Bronze records appended once each, at first arrival, from a stream."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "bronze-stream"))
-    _run(stream_jobs.start_bronze_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    _run(stream_jobs.start_bronze_stream(_record_stream(spark, tables_dir), paths, available_now=True,
+                                                  state_partitions=_state_partitions(spark)))
     return stream_jobs.read_bronze_stream_table(spark, paths)
 
 
 def streaming_employee_hours(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Gold totals maintained from a stream of leave records."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "gold-stream"))
-    _run(stream_jobs.start_gold_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    _run(stream_jobs.start_gold_stream(_record_stream(spark, tables_dir), paths, available_now=True,
+                                                  state_partitions=_state_partitions(spark)))
     return stream_jobs.read_gold_stream_table(spark, paths)
 
 
 def received_volume_by_day_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows and distinct employees per arrival day and department, streamed."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "volume-stream"))
-    _run(stream_jobs.start_volume_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    _run(stream_jobs.start_volume_stream(_record_stream(spark, tables_dir), paths, available_now=True,
+                                                  state_partitions=_state_partitions(spark)))
     return stream_jobs.read_volume_table(spark, paths)
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Raw rows failing each cleaning rule per arrival day, streamed."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "quality-stream"))
-    _run(stream_jobs.start_quality_stream(_record_stream(spark, tables_dir), paths, available_now=True))
+    _run(stream_jobs.start_quality_stream(_record_stream(spark, tables_dir), paths, available_now=True,
+                                                  state_partitions=_state_partitions(spark)))
     return stream_jobs.read_quality_table(spark, paths)
 
 
@@ -480,7 +490,7 @@ def late_leave_alerts_stream(spark: SparkSession, tables_dir: str, threshold_day
     """One alert per record first arriving long after its period ended."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "alert-stream"))
     _run(stream_jobs.start_late_alert_stream(_record_stream(spark, tables_dir), paths, threshold_days,
-                                             available_now=True))
+                                             available_now=True, state_partitions=_state_partitions(spark)))
     return stream_jobs.read_alert_table(spark, paths)
 
 
@@ -488,7 +498,8 @@ def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | N
     """Typed raw rows parsed from uploads as they arrive, each file once."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "upload-stream"))
     lines = _table_stream(spark, tables_dir, "leave_csv_lines", stream_sources.csv_line_stream)
-    _run(stream_jobs.start_upload_stream(lines, paths, available_now=True))
+    _run(stream_jobs.start_upload_stream(lines, paths, available_now=True,
+                                                  state_partitions=_state_partitions(spark)))
     return stream_jobs.read_upload_tables(spark, paths)[0]
 
 

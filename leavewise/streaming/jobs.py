@@ -41,13 +41,27 @@ class StreamPaths:
 
 
 def _start(df: DataFrame, mode: str, paths: StreamPaths, handler, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+           processing_time: str | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a micro-batch query. ``state_partitions`` sets how many state
+    store partitions a new checkpoint gets (the session's shuffle width
+    otherwise): every micro-batch writes one state delta per partition, so a
+    small stream wants few and a large one many. The setting is applied only
+    while the query starts, which is when the stream copies the session."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).foreachBatch(handler)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
         w = w.trigger(processingTime=processing_time)
-    return w.start()
+    parts = state_partitions
+    if not parts:
+        return w.start()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def first_arrivals_stream(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,7 +99,7 @@ BRONZE_STREAM_SCHEMA = T.StructType(
 
 
 def start_bronze_stream(raw_stream: DataFrame, paths: StreamPaths, available_now: bool = False,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Clean arriving records as bronze does and append each distinct record
     once, at its first arrival, to the ``bronze`` table."""
     firsts = first_arrivals_stream(clean_record_stream(raw_stream), RECORD_COLUMNS)
@@ -94,7 +108,7 @@ def start_bronze_stream(raw_stream: DataFrame, paths: StreamPaths, available_now
     def handle(batch: DataFrame, epoch_id: int) -> None:
         table.write(batch.where("is_new").select(*BRONZE_STREAM_SCHEMA.fieldNames()), epoch_id)
 
-    return _start(firsts, "update", paths, handle, available_now, processing_time)
+    return _start(firsts, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_bronze_stream_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -118,7 +132,7 @@ GOLD_SCHEMA = T.StructType(
 
 
 def start_gold_stream(raw_stream: DataFrame, paths: StreamPaths, available_now: bool = False,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the gold totals current as records arrive: silver rows are
     deduplicated in the state store, aggregated per gold key in update mode,
     and the updated keys replace their rows in the ``gold`` table."""
@@ -138,7 +152,7 @@ def start_gold_stream(raw_stream: DataFrame, paths: StreamPaths, available_now:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         table.upsert(batch.select(*GOLD_COLUMNS), epoch_id)
 
-    return _start(totals, "update", paths, handle, available_now, processing_time)
+    return _start(totals, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_gold_stream_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -169,7 +183,7 @@ VOLUME_SCHEMA = T.StructType(
 
 
 def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
-                        available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running row and distinct-employee counts per arrival day and
     department. The watermark lets the state store drop days once they are
     complete; each batch upserts the counts of the days it touched into the
@@ -187,7 +201,7 @@ def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: st
     def handle(batch: DataFrame, epoch_id: int) -> None:
         _upsert_and_close(table, closed, batch, epoch_id)
 
-    return _start(g, "update", paths, handle, available_now, processing_time)
+    return _start(g, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_volume_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -246,7 +260,7 @@ def raw_rule_failed() -> Column:
 
 
 def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
-                         available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                         available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Per arrival day: rows and how many fail each cleaning rule first,
     upserted into ``quality``; completed days are appended once each to
     ``quality_closed``."""
@@ -265,7 +279,7 @@ def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: s
     def handle(batch: DataFrame, epoch_id: int) -> None:
         _upsert_and_close(table, closed, batch, epoch_id)
 
-    return _start(g, "update", paths, handle, available_now, processing_time)
+    return _start(g, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_quality_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -288,7 +302,7 @@ ALERT_SCHEMA = T.StructType(
 
 
 def start_late_alert_stream(raw_stream: DataFrame, paths: StreamPaths, threshold_days: int = 30,
-                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+                            available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Alert once per record (as stored, no fill) whose first arrival came
     more than ``threshold_days`` after its period ended."""
     rows = raw_stream.where(F.col("vacation_end").isNotNull() & ~all_null(RECORD_COLUMNS))
@@ -302,7 +316,7 @@ def start_late_alert_stream(raw_stream: DataFrame, paths: StreamPaths, threshold
         ).where(F.col("days_late") > threshold_days)
         table.write(alerts, epoch_id)
 
-    return _start(firsts, "update", paths, handle, available_now, processing_time)
+    return _start(firsts, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_alert_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -324,7 +338,7 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def start_upload_stream(line_stream: DataFrame, paths: StreamPaths, available_now: bool = False,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Parse uploads as they arrive. Each micro-batch holds whole files; files
     already processed (by name) are skipped, accepted rows go to ``raw``,
     malformed lines and rejected headers to ``quarantine``, and the batch's
@@ -347,7 +361,7 @@ def start_upload_stream(line_stream: DataFrame, paths: StreamPaths, available_no
         files_t.write(fresh.select("file_name").distinct(), epoch_id)
         fresh.unpersist()
 
-    return _start(line_stream, "append", paths, handle, available_now, processing_time)
+    return _start(line_stream, "append", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_upload_tables(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,8 @@ stream is read in several micro-batches and restarted midway."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +133,13 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf001):
         tables.read_table(spark, sf001, t).repartition(3).write.parquet(tables.table_path(root, t))
     assert _rows(Q.bronze_stream_ingest(spark, root)) == _rows(Q.bronze_stream_ingest(spark, sf001))
     assert Q.csv_upload_stream_ingest(spark, root).count() == Q.csv_upload_ingest(spark, sf001).count()
+
+
+def test_state_partitions_apply_only_to_the_stream(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    paths = jobs.StreamPaths(storage.new_work_dir(spark, "stream-job"))
+    stream = sources.leave_record_stream(spark, sf001, file_glob="leave_records.parquet")
+    jobs.start_gold_stream(stream, paths, available_now=True, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(paths.checkpoint.replace("file:", ""), "state", "0")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
