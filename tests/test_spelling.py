@@ -4,6 +4,7 @@ spellings map to the department tree."""
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from leavewise.functions.text import fold_spelling, normalize_spelling
 from leavewise.operators.spelling import department_name_variants, department_text_matching
@@ -18,8 +19,9 @@ def _raw(spark, departments):
 
 
 def test_normalization_rules():
-    decomposed = "Manutenção"
+    decomposed = unicodedata.normalize("NFD", "Manutenção")
     assert normalize_spelling("  Manutenção \t  Norte ") == "manutenção norte"
+    assert decomposed != "Manutenção"
     assert normalize_spelling(decomposed) == normalize_spelling("MANUTENÇÃO") == "manutenção"
     assert normalize_spelling("Manutencao") != normalize_spelling("Manutenção")
     assert fold_spelling("Manutenção") == fold_spelling("manutencao") == "manutencao"
