@@ -20,18 +20,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set by the deployment to a shared file system;
     a missing setting is an error there. Only a local-mode session without it
-    gets a fresh local folder, set as its checkpoint directory.
+    gets a fresh local folder, set as its context's checkpoint directory (the
+    setting itself cannot change once the session runs).
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        d = tempfile.mkdtemp(prefix="leavewise-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    d = tempfile.mkdtemp(prefix="leavewise-checkpoints-")
+    sc.setCheckpointDir(d)
+    return d
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
