@@ -116,3 +116,15 @@ def materialize(df):
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the subfolders ``<prefix>*`` of ``path`` that hold a
+    ``_SUCCESS`` marker, found with one glob instead of one call per folder."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs_and_path(spark, path)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName() for st in found)

@@ -38,9 +38,9 @@ class EpochTable:
 
 def _complete_epochs(spark: SparkSession, path: str) -> list[int]:
     out = []
-    for name, is_dir in storage.list_dir(spark, path):
+    for name in storage.committed_subfolders(spark, path, "epoch="):
         m = _EPOCH_DIR.match(name)
-        if m and is_dir and storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+        if m:
             out.append(int(m.group(1)))
     return sorted(out)
 
