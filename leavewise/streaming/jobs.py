@@ -355,7 +355,8 @@ def start_upload_stream(line_stream: DataFrame, paths: StreamPaths, available_no
         seen = files_t.read(files_schema, before=epoch_id)
         fresh = batch.join(seen, "file_name", "left_anti").persist()
         classified = csv_upload.classify_lines(fresh)
-        raw_t.write(classified.where(F.col("fate") == "accepted").select(*UPLOAD_ROW_SCHEMA.fieldNames()), epoch_id)
+        raw_t.write(classified.where(F.col("fate") == "accepted").select(
+            *UPLOAD_ROW_SCHEMA.fieldNames(), "received_at"), epoch_id)
         quarantine_t.write(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
                            epoch_id)
         files_t.write(fresh.select("file_name").distinct(), epoch_id)
@@ -364,6 +365,17 @@ def start_upload_stream(line_stream: DataFrame, paths: StreamPaths, available_no
     return _start(line_stream, "append", paths, handle, available_now, processing_time, state_partitions)
 
 
+def read_upload_raw_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Accepted upload rows in the raw leave-records schema, ready for bronze:
+    the file's arrival is ``received_at`` and its name ``source_file``."""
+    schema = T.StructType(list(UPLOAD_ROW_SCHEMA.fields) + [T.StructField("received_at", T.TimestampNTZType())])
+    rows = EpochTable(spark, paths.table("raw")).read(schema)
+    return rows.select(
+        F.col("employee_id").cast("long").alias("employee_id"), *RECORD_COLUMNS[1:], "received_at",
+        F.col("file_name").alias("source_file"),
+    )
+
+
 def read_upload_tables(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
     raw = EpochTable(spark, paths.table("raw")).read(UPLOAD_ROW_SCHEMA).select(*UPLOAD_ROW_SCHEMA.fieldNames())
     q = EpochTable(spark, paths.table("quarantine")).read(QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())

@@ -107,6 +107,12 @@ def test_upload_stream_processes_each_file_once(spark, sf001):
     got, quarantine = jobs.read_upload_tables(spark, paths)
     assert _rows(got) == _rows(csv_upload_ingest(lines))
     assert quarantine.count() > 0
+    from leavewise.schemas import LEAVE_RECORDS_SCHEMA
+    from leavewise.sources.csv_upload import uploads_to_raw
+
+    raw = jobs.read_upload_raw_records(spark, paths)
+    assert [f.name for f in raw.schema] == LEAVE_RECORDS_SCHEMA.fieldNames()
+    assert _rows(raw) == _rows(uploads_to_raw(lines))
 
 
 def test_day_monitors_do_not_depend_on_session_time_zone(spark, arrivals):
