@@ -21,7 +21,8 @@ def published_queries() -> dict:
     out = {}
     for name, fn in inspect.getmembers(Q, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == Q.__name__ and params[:2] == ["spark", "tables_dir"] and not name.endswith("_of") and not name.startswith("_"):
+        helper = name.endswith("_of") or name.startswith("_")
+        if fn.__module__ == Q.__name__ and params[:2] == ["spark", "tables_dir"] and not helper:
             out[name] = fn
     return out
 

@@ -183,7 +183,8 @@ VOLUME_SCHEMA = T.StructType(
 
 
 def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
-                        available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = False, processing_time: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running row and distinct-employee counts per arrival day and
     department. The watermark lets the state store drop days once they are
     complete; each batch upserts the counts of the days it touched into the
@@ -260,7 +261,8 @@ def raw_rule_failed() -> Column:
 
 
 def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
-                         available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                         available_now: bool = False, processing_time: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Per arrival day: rows and how many fail each cleaning rule first,
     upserted into ``quality``; completed days are appended once each to
     ``quality_closed``."""
@@ -302,7 +304,8 @@ ALERT_SCHEMA = T.StructType(
 
 
 def start_late_alert_stream(raw_stream: DataFrame, paths: StreamPaths, threshold_days: int = 30,
-                            available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                            available_now: bool = False, processing_time: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Alert once per record (as stored, no fill) whose first arrival came
     more than ``threshold_days`` after its period ended."""
     rows = raw_stream.where(F.col("vacation_end").isNotNull() & ~all_null(RECORD_COLUMNS))

@@ -14,7 +14,8 @@ from leavewise.schemas import LEAVE_RECORDS_SCHEMA
 def _raw(spark, departments):
     # Made-up records that differ only in how the department is typed.
     t = dt.datetime(2024, 1, 1)
-    rows = [(i, "N", d, dt.date(2024, 1, 1), dt.date(2024, 1, 2), 0, "ativo", t, "f") for i, d in enumerate(departments)]
+    rows = [(i, "N", d, dt.date(2024, 1, 1), dt.date(2024, 1, 2), 0, "ativo", t, "f")
+            for i, d in enumerate(departments)]
     return spark.createDataFrame(rows, LEAVE_RECORDS_SCHEMA)
 
 
