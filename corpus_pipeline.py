@@ -36,8 +36,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in training sequences."""
-    return packing.pack(packing.token_pieces(docs, vocabulary("word_bpe_49k.json")))
+    """Token ids (two bytes each) of all documents with their places in training sequences."""
+    return packing.pack(packing.token_pieces(docs, vocabulary("word_bpe_49k.json"), width=2))
 
 
 STAGES = [

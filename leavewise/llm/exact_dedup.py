@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.llm.tables import stored, with_row_key, without
+from leavewise.llm.tables import keyed_rows, stored, with_row_key
 
 BLOCK_BYTES = 1 << 16
 
@@ -89,6 +89,6 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    keyed = stored(with_row_key(without(docs, "_row")), "keyed-texts")
+    keyed = keyed_rows(docs)
     dropped = duplicate_groups(keyed, id_column, text).where("NOT kept").select("_row")
     return keyed.join(dropped, "_row", "left_anti").drop("_row")

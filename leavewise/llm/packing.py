@@ -157,11 +157,12 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, id_column: str = "doc_id", text: str = "text",
-                 capacity: int = CAPACITY) -> DataFrame:
+                 capacity: int = CAPACITY, width: int = 4) -> DataFrame:
     """Encode every text and add ``end_id``; texts beyond the capacity are cut.
     One row for each piece: ``doc_id``, ``piece``, ``start`` (its text's ids
-    before it), ``length`` and ``ids``, unsigned 32-bit little-endian. A null or
-    empty text is one piece with the end id alone."""
+    before it), ``length`` and ``ids``, unsigned and little-endian with ``width``
+    bytes each (2 serves vocabularies of up to 65,536 ids). A null or empty text
+    is one piece with the end id alone."""
     content = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +176,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, id_column: s
                 start = nth * capacity
                 length = np.minimum(sizes[owner] - start, capacity)
                 begin = at[:-1][owner] + start
-                held = [ids[a:a + n].astype("<u4").tobytes() for a, n in zip(begin.tolist(), length.tolist())]
+                held = [ids[a:a + n].astype(f"<u{width}").tobytes() for a, n in zip(begin.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(owner)), pa.array(nth.astype(np.int32)), pa.array(start),
                      pa.array(length), pa.array(held, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])

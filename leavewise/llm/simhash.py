@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leavewise.llm.components import connected
-from leavewise.llm.tables import stored, with_arrow_columns, with_row_key, without
+from leavewise.llm.tables import keyed_rows, stored, with_arrow_columns, with_row_key
 from leavewise.llm.words import WHITE_SPACE, split_words
 
 SEED = 42
@@ -135,6 +135,6 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_distance: int = 3) -> DataFrame:
     """``docs`` with one row of each component, all columns unchanged."""
-    keyed = stored(with_row_key(without(docs, "_row")), "keyed-texts")
+    keyed = keyed_rows(docs)
     groups = near_duplicate_groups(keyed, id_column, text, shingle, max_distance)
     return keyed.join(groups.where("NOT kept").select("_row"), "_row", "left_anti").drop("_row")

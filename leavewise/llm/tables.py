@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,16 @@ def with_arrow_columns(df: DataFrame, text: str, fields: list[T.StructField],
     return df.mapInArrow(run, schema)
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """Add ``_row``, a key that stays with each row however often the plan runs:
+    file and position for rows read from files. Other rows are stored first."""
+    df = without(df, "_row")
+    try:
+        return df.withColumn("_row", F.concat_ws(":", "_metadata.row_index", "_metadata.file_path"))
+    except AnalysisException:
+        return stored(with_row_key(df), "keyed-rows")
+
+
 def with_row_key(df: DataFrame, name: str = "_row") -> DataFrame:
     """Add a number that is unique for each row. Store the result before using
     it twice: the number belongs to one evaluation of the plan."""
