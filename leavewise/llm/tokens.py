@@ -1,25 +1,35 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library.
 
 Encoding costs about a microsecond a byte, and most words repeat. Texts are
-therefore cut where white space begins, each distinct piece of a batch is
-encoded once, and the ids are put together again. The vocabularies' own split
+therefore cut where white space begins and where an ASCII letter or digit meets
+an ASCII mark, each distinct piece of a batch is encoded once, and the ids are
+put together again. The vocabularies' own split
 rules never join characters across such a cut, so the ids equal those of the
 whole text; texts with white space beyond ASCII are not cut at all."""
 
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leavewise.llm.words import WHITE_SPACE, string_array, text_bytes
+from leavewise.llm.words import PUNCTUATION, WHITE_SPACE, string_array, text_bytes
+
+ALPHANUMERIC = ~PUNCTUATION & (np.arange(256) < 128)
+#: Visible ASCII characters other than letters and digits.
+MARKS = PUNCTUATION & (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 
 #: White space beyond ASCII, which the vocabularies' split rules also know.
 WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-#: Distinct pieces remembered by each Python worker.
+#: How a vocabulary may spell a word of ASCII letters and the space before it.
+SPELLINGS = (lambda word: word.replace(" ", "\u0120"), lambda word: word.strip().lower())
+SAMPLE_WORDS = ("Over", " Over", " unthinkably", " I", "x", " THE", " Zyqx")
+#: Distinct pieces remembered by each Python worker: the first ones, among which the frequent ones are.
 MEMORY_PIECES = 400_000
 
 
@@ -38,18 +48,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.spelled = next((f for f in SPELLINGS if self._agrees(f)), None)
+
+    def _agrees(self, spelled: Callable[[str], str]) -> bool:
+        return all(self._word_ids(spelled(w)) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in SAMPLE_WORDS)
+
+    def _word_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
+    def new_pieces(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. Words of ASCII letters go straight to the vocabulary's merges."""
+        out: list = [None] * len(texts)
+        others = []
+        for i, text in enumerate(texts):
+            if self.spelled and text.isascii() and text[text[:1] == " ":].isalpha():
+                out[i] = array("I", self._word_ids(self.spelled(text))).tobytes()
+            else:
+                others.append(i)
+        found = self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, found):
+            out[i] = array("I", encoding.ids).tobytes()
+        return out
 
     def pieces(self, texts: list[str]) -> list[bytes]:
-        missing = [t for t in texts if t not in self.known]
-        if len(self.known) + len(missing) > MEMORY_PIECES:
-            self.known.clear()
-            missing = texts
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {t: np.array(e.ids, dtype="<u4").tobytes() for t, e in zip(missing, found)}
-        if len(new) > MEMORY_PIECES:
-            return [new[t] for t in texts]
-        self.known.update(new)
-        return [self.known[t] for t in texts]
+        found = list(map(self.known.get, texts))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        names = [texts[i] for i in missing]
+        new = self.new_pieces(names)
+        for i, ids in zip(missing, new):
+            found[i] = ids
+        room = MEMORY_PIECES - len(self.known)
+        self.known.update(zip(names[:room], new[:room]))
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts as one unsigned 32-bit array, and each text's offset in it."""
@@ -59,6 +89,7 @@ class Encoder:
         white = WHITE_SPACE[data]
         cuts = white.copy()
         cuts[1:] &= ~white[:-1]
+        cuts[1:] |= ALPHANUMERIC[data[:-1]] & MARKS[data[1:]]
         whole = pc.match_substring_regex(pc.fill_null(texts, ""), WIDE_SPACE).to_numpy(zero_copy_only=False)
         for i in np.flatnonzero(whole):
             cuts[at[i]:at[i + 1]] = False
