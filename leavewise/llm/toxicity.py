@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from leavewise.llm.tables import stored, text_slices, with_arrow_columns
 from leavewise.llm.words import PUNCTUATION, split_words
 
-#: Labelled texts used for fitting, chosen by a hash of their id.
+#: Labelled texts used for fitting, about as many; a hash of their id decides.
 SAMPLE_TEXTS = 20_000
 MAX_FEATURES = 200
 #: Letters in the word beginnings that serve as features.
@@ -124,12 +124,14 @@ def _fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: in
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
         sample_texts: int = SAMPLE_TEXTS) -> OrdinalModel:
-    """Fit on at most ``sample_texts`` labelled texts. Labels say whether a text
+    """Fit on about ``sample_texts`` labelled texts, or all if fewer. Labels say whether a text
     is toxic (``toxic`` 0 or 1; null is no label); a toxic text that holds more
     different marker words than the median toxic text has grade 2, others 1.
     Without labels of both kinds the model calls every text clean."""
     known = labels.where("toxic IS NOT NULL").groupBy(id_column).agg((F.max("toxic") > 0).alias("toxic"))
-    known = known.orderBy(F.xxhash64(id_column), id_column).limit(sample_texts)
+    parts = 1 << 20
+    taken = int(parts * min(1.0, sample_texts / max(1, known.count())))
+    known = known.where(F.pmod(F.xxhash64(id_column), F.lit(parts)) < taken)
     sample = stored(docs.select(id_column, text).join(known, id_column), "labelled-texts")
     found = _associated_words(sample.select("toxic", text), text)
     words = pa.array([w for w, _ in found], pa.large_string())
