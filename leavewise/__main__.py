@@ -1,6 +1,6 @@
 """Command line: run the layered pipeline or one published query.
 
-    python -m leavewise pipeline --tables DIR --root DIR --date yyyyMMdd
+    python -m leavewise pipeline (--tables DIR | --csv FILE) --root DIR --date yyyyMMdd
     python -m leavewise query NAME --tables DIR --out PATH [--format parquet|csv]
     python -m leavewise list
 """
@@ -10,10 +10,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from leavewise.operators.cleaning import parse_dates
 from leavewise.plans import queries as Q
 from leavewise.plans.pipeline import employee_hours_pipeline
 from leavewise.session import build_session
-from leavewise.sources.tables import leave_records
+from leavewise.sources.tables import csv_scan, leave_records
 
 
 def published_queries() -> dict:
@@ -32,7 +33,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", help="shared folder for stored outputs and lineage cuts")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("pipeline", help="raw records -> bronze, silver, gold report")
-    p.add_argument("--tables", required=True)
+    given = p.add_mutually_exclusive_group(required=True)
+    given.add_argument("--tables", help="folder that holds leave_records.parquet")
+    given.add_argument("--csv", help="CSV file or folder of raw records with a header")
     p.add_argument("--root", required=True)
     p.add_argument("--date", required=True)
     q = sub.add_parser("query", help="run one published query and write its rows")
@@ -50,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
     if args.command == "pipeline":
-        gold = employee_hours_pipeline(leave_records(spark, args.tables), args.date, args.root)
+        raw = parse_dates(csv_scan(spark, args.csv)) if args.csv else leave_records(spark, args.tables)
+        gold = employee_hours_pipeline(raw, args.date, args.root)
         print(f"gold rows: {gold.count()}")
     else:
         fn = published_queries()[args.name]

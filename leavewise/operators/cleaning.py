@@ -102,7 +102,7 @@ def parse_dates(df: DataFrame, columns: Iterable[str] = ("vacation_start", "vaca
         if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
             out[c] = F.to_date(F.col(c))
         elif on_error == "null":
-            out[c] = F.try_to_date(F.col(c).cast("string"), "yyyy-M-d")
+            out[c] = F.col(c).try_cast("date")
         else:
             out[c] = F.to_date(F.col(c))
     return df.withColumns(out) if out else df

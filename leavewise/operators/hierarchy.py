@@ -26,7 +26,7 @@ def parent_links(current: DataFrame) -> DataFrame:
     )
 
 
-def chain_tops(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_tops(links: DataFrame) -> DataFrame:
     """For every node: steps to the end of its parent chain (``depth``), the
     node it ends at (``top``) and whether the chain runs into a cycle.
 
@@ -44,9 +44,7 @@ def chain_tops(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = _cut(state)
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         jump = state.select(
             F.col("node").alias("_j"), F.col("ptr").alias("_jptr"),
             F.col("dist").alias("_jdist"), F.col("done").alias("_jdone"),
@@ -79,7 +77,7 @@ def org_reporting_depth(current: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_closure(links: DataFrame) -> DataFrame:
     """(node, ancestor) for every node reached by following parent links from
     node; a node is never its own ancestor, even inside a cycle.
 
@@ -94,7 +92,7 @@ def ancestor_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     jumps = _cut(jumps)
     closure = _cut(jumps.select("node", F.col("up").alias("ancestor")).where(F.col("ancestor") != F.col("node")))
     size = closure.count()
-    for _ in range(max_rounds):
+    while True:
         hop = jumps.select(F.col("node").alias("_n"), F.col("up").alias("_m"))
         further = hop.join(closure, F.col("_m") == F.col("node")).select(
             F.col("_n").alias("node"), "ancestor"
@@ -130,7 +128,7 @@ def manager_team_hours(current: DataFrame, silver: DataFrame) -> DataFrame:
     team = closure.join(per_emp, F.col("node") == F.col("_r"), "left").groupBy(
         F.col("ancestor").alias("_a")
     ).agg(
-        F.countDistinct("node").alias("all_reports"),
+        F.count("node").alias("all_reports"),
         F.coalesce(F.sum("_p"), F.lit(0)).cast("long").alias("team_periods"),
         F.coalesce(F.sum("_h"), F.lit(0.0)).alias("team_hours"),
     )
@@ -162,7 +160,7 @@ def department_tree_hours(silver: DataFrame, current: DataFrame, departments: Da
     links = departments.select(F.col("dept_id").alias("node"), F.col("parent_dept_id").alias("parent"))
     closure = ancestor_closure(links)
     depth = closure.groupBy(F.col("node").alias("_dn")).agg(F.count(F.lit(1)).cast("int").alias("_depth"))
-    base = depts.join(F.broadcast(own), F.col("dept_id") == F.col("_od"), "left").select(
+    base = depts.join(own, F.col("dept_id") == F.col("_od"), "left").select(
         "dept_id", "dept_name",
         F.coalesce(F.col("own_periods"), F.lit(0)).cast("long").alias("own_periods"),
         F.coalesce(F.col("own_hours"), F.lit(0.0)).alias("own_hours"),
@@ -172,8 +170,8 @@ def department_tree_hours(silver: DataFrame, current: DataFrame, departments: Da
         F.col("node") == F.col("_bd"),
     ).groupBy(F.col("ancestor").alias("_ra")).agg(F.sum("_bh").alias("_desc_hours"))
     return (
-        base.join(F.broadcast(depth), F.col("dept_id") == F.col("_dn"), "left")
-        .join(F.broadcast(rolled), F.col("dept_id") == F.col("_ra"), "left")
+        base.join(depth, F.col("dept_id") == F.col("_dn"), "left")
+        .join(rolled, F.col("dept_id") == F.col("_ra"), "left")
         .select(
             "dept_id", "dept_name",
             F.coalesce(F.col("_depth"), F.lit(0)).cast("int").alias("depth"),

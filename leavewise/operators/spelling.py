@@ -76,10 +76,12 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
     Matching runs on folded text (normalized, accents removed). In order:
     'exact' when the folded spelling equals a folded department name;
     'abbreviation' when it equals the initials of a department's words (or a
-    department name starts with it and it is at least four letters);
-    'fuzzy' when a department name is within ``max_distance`` edits, among
-    names sharing a word or the first three letters with it; otherwise
-    'unmatched' with a null dept_id. Candidates come from equi-joins on those
+    department name starts with it and it is at least three letters);
+    'fuzzy' when a department name is within ``max_distance`` edits; otherwise
+    'unmatched' with a null dept_id. A spelling that fits several departments
+    equally well is 'ambiguous', with a null dept_id too. Names are cut into one
+    piece more than there may be edits, so a close spelling holds some piece
+    unchanged. Candidates come from equi-joins on those
     keys, never from pairing every spelling with every department; the
     department table is small and fixed, so it is broadcast.
 
@@ -94,23 +96,27 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
     depts = departments.select("dept_id", "dept_name").withColumn("_dfold", folded_text(F.col("dept_name")))
     depts = F.broadcast(materialize(depts.withColumn("_init", _initials(F.col("_dfold")))))
 
-    def keys(col):
-        words = F.filter(F.split(col, " "), lambda w: F.length(w) >= 3)
-        return F.array_union(words, F.array(F.concat(F.lit("^"), F.substring(col, 1, 3))))
+    pieces = max_distance + 1
+    size = F.length("_dfold")
+    begin = [F.floor(size * i / pieces) for i in range(pieces + 1)]
+    cut = F.array(*[F.substring(F.col("_dfold"), (a + 1).cast("int"), (b - a).cast("int")) for a, b in zip(begin, begin[1:])])
+    dk = materialize(depts.select("dept_id", "dept_name", "_dfold", F.explode(F.array_distinct(cut)).alias("_k")))
+    # One row with the lengths that pieces and close spellings can have.
+    lengths = dk.agg(F.collect_set(F.length("_k")).alias("k"), F.max(F.length("_dfold")).alias("most")).first()
 
     cand_exact = spellings.join(depts, F.col("folded") == F.col("_dfold")).select(
         "department", "dept_id", "dept_name", F.lit("exact").alias("method"), F.lit(0).alias("distance"),
         F.lit(0).alias("_rank"),
     )
     # Abbreviations: the initials of a department's words, or a leading part
-    # (four letters or more) of its name; both are equi-joins, the prefixes
+    # (three letters or more) of its name; both are equi-joins, the prefixes
     # listed from the small department table.
     stripped = spellings.select("department", F.regexp_replace("folded", r"[ .]", "").alias("_abbr"),
                                 F.regexp_replace("folded", r"\.", "").alias("_prefix"))
     by_initials = stripped.join(depts.where(F.length("_init") >= 2), F.col("_abbr") == F.col("_init"))
     prefixes = depts.select(
         "dept_id", "dept_name",
-        F.explode(F.sequence(F.lit(4), F.length("_dfold"))).alias("_len"), "_dfold",
+        F.explode(F.sequence(F.lit(3), F.length("_dfold"))).alias("_len"), "_dfold",
     ).select("dept_id", "dept_name", F.expr("substring(_dfold, 1, _len)").alias("_p"))
     by_prefix = stripped.join(F.broadcast(prefixes), F.col("_prefix") == F.col("_p"))
     cand_abbrev = by_initials.select("department", "dept_id", "dept_name").unionByName(
@@ -119,18 +125,24 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
         "department", "dept_id", "dept_name", F.lit("abbreviation").alias("method"),
         F.lit(None).cast("int").alias("distance"), F.lit(1).alias("_rank"),
     )
-    sk = spellings.select("department", "folded", F.explode(keys(F.col("folded"))).alias("_k"))
-    dk = depts.select("dept_id", "dept_name", "_dfold", F.explode(keys(F.col("_dfold"))).alias("_k"))
+    close = spellings.where(F.length("folded") <= (lengths.most or 0) + max_distance)
+    parts = F.flatten(F.array(F.array().cast("array<string>"), *[F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("folded") - n + 1, F.lit(1))),
+        lambda i, n=n: F.substring(F.col("folded"), i, F.lit(n))) for n in lengths.k]))
+    sk = close.select("department", "folded", F.explode(F.array_distinct(parts)).alias("_k"))
     fuzzy = sk.join(F.broadcast(dk), "_k").select(
         "department", "dept_id", "dept_name", F.levenshtein("folded", "_dfold").alias("distance")
     ).where(F.col("distance") <= max_distance).distinct().select(
         "department", "dept_id", "dept_name", F.lit("fuzzy").alias("method"), "distance", F.lit(2).alias("_rank"),
     )
     cands = cand_exact.unionByName(cand_abbrev).unionByName(fuzzy)
-    best = cands.groupBy(F.col("department").alias("_sp")).agg(
-        F.min(F.struct("_rank", F.coalesce("distance", F.lit(0)).alias("_d"), "dept_id", "dept_name",
-                       "method", "distance")).alias("_best")
-    )
+    fits = cands.groupBy("department", "_rank", F.coalesce("distance", F.lit(0)).alias("_d")).agg(
+        F.countDistinct("dept_id").alias("_n"), F.min(F.struct("dept_id", "dept_name", "method", "distance")).alias("_m"))
+    one = F.col("_n") == 1
+    best = fits.groupBy(F.col("department").alias("_sp")).agg(F.min(F.struct(
+        "_rank", "_d", F.when(one, F.col("_m.dept_id")).alias("dept_id"), F.when(one, F.col("_m.dept_name")).alias("dept_name"),
+        F.when(one, F.col("_m.method")).otherwise("ambiguous").alias("method"),
+        F.when(one, F.col("_m.distance")).alias("distance"))).alias("_best"))
     out = spellings.join(best, F.col("department") == F.col("_sp"), "left")
     return out.select(
         "department", "folded",

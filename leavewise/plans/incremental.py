@@ -100,7 +100,8 @@ class BronzeMerger:
     """Bronze kept as one table that grows by merging each day's arrivals.
 
     Layout under ``root``: ``records/`` holds the table, partitioned by the
-    month of each record's first arrival; ``merged/`` is a log of the days
+    month in which each period starts, so a merge reads only the months that its
+    batch touches; ``merged/`` is a log of the days
     whose batches have been merged. A batch is cleaned as bronze and only
     records not already in the table are appended (an anti-join on the seven
     columns, nulls equal). The anti-join makes every merge idempotent: a
@@ -118,7 +119,7 @@ class BronzeMerger:
     def merged_days(self) -> set[str]:
         if not storage.exists(self.spark, self.log_path):
             return set()
-        return {r.day for r in self.spark.read.parquet(self.log_path).select("day").distinct().collect()}
+        return {r.day for r in self.spark.read.schema("day string").parquet(self.log_path).select("day").distinct().collect()}
 
     def pending_days(self, raw: DataFrame) -> list[str]:
         """Arrival days present in ``raw`` and not yet merged, in date order.
@@ -131,7 +132,11 @@ class BronzeMerger:
         """The merged records; empty before the first merge."""
         if not storage.exists(self.spark, self.records_path):
             return self.spark.createDataFrame([], MERGED_SCHEMA)
-        return self.spark.read.parquet(self.records_path).select(*MERGED_SCHEMA.fieldNames())
+        return self._stored().select(*MERGED_SCHEMA.fieldNames())
+
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*MERGED_SCHEMA.fields, T.StructField("start_month", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.records_path)
 
     def merge(self, raw: DataFrame, days: list[str]) -> None:
         """Merge the batches of ``days`` (yyyy-MM-dd) in one job, then log
@@ -139,24 +144,24 @@ class BronzeMerger:
         if not days:
             return
         batch = raw.where(F.date_format(F.to_date("received_at"), "yyyy-MM-dd").isin(days))
-        new = first_arrivals(batch)
+        month = F.coalesce(F.date_format("vacation_start", "yyyy-MM"), F.lit("none"))
+        new = first_arrivals(batch).withColumn("start_month", month)
         if storage.exists(self.spark, self.records_path):
-            existing = self.table().select(*[F.col(c).alias(f"_x_{c}") for c in RECORD_COLUMNS])
+            months = [r[0] for r in batch.select(month).distinct().collect()]
+            existing = self._stored().where(F.col("start_month").isin(months)).select(*[F.col(c).alias(f"_x_{c}") for c in RECORD_COLUMNS])
             cond = None
             for c in RECORD_COLUMNS:
                 e = F.col(c).eqNullSafe(F.col(f"_x_{c}"))
                 cond = e if cond is None else cond & e
             new = new.join(existing, cond, "left_anti")
-        new = new.withColumn("arrival_month", F.date_format(F.to_date("first_received"), "yyyy-MM"))
-        new.write.mode("append").partitionBy("arrival_month").parquet(self.records_path)
+        new.write.mode("append").partitionBy("start_month").parquet(self.records_path)
         log = self.spark.createDataFrame([(d,) for d in days], "day string")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def run(self, raw: DataFrame, days_per_job: int | None = None) -> DataFrame:
+    def run(self, raw: DataFrame, days_per_job: int = 60) -> DataFrame:
         """Merge every pending day in date order, ``days_per_job`` days per
-        job (all pending days in one job by default), and return the table."""
+        job and return the table."""
         pending = self.pending_days(raw)
-        step = days_per_job or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            self.merge(raw, pending[i:i + step])
+        for i in range(0, len(pending), days_per_job):
+            self.merge(raw, pending[i:i + days_per_job])
         return self.table()

@@ -29,26 +29,16 @@ from leavewise.plans import incremental
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
 from leavewise.schemas import SILVER_COLUMNS
 from leavewise.sources import csv_upload, storage, tables
-from leavewise.sources.snapshots import latest_snapshot_scan
+from leavewise.sources.snapshots import read_snapshot
 from leavewise.streaming import jobs as stream_jobs
 from leavewise.streaming import sources as stream_sources
 
 # Run date used when a query is run without one.
 DEFAULT_RUN_DATE = "20250101"
 
-# Session setting naming a stored silver layer (the ``silver`` folder of a
-# pipeline root). When set, queries that read silver take its latest complete
-# snapshot instead of cleaning the raw table again.
-SILVER_ROOT_CONF = "leavewise.silver.root"
-
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows: the latest stored snapshot when the session names a silver
-    layer (``leavewise.silver.root``), else derived from the whole
-    ``leave_records`` table in the same plan."""
-    root = spark.conf.get(SILVER_ROOT_CONF, None)
-    if root:
-        return latest_snapshot_scan(spark, root).drop("processing_date")
+    """Silver rows, derived from the whole ``leave_records`` table in the same plan."""
     return cleaning.silver_records(tables.leave_records(spark, tables_dir))
 
 
@@ -103,9 +93,14 @@ def period_hours(spark: SparkSession, tables_dir: str, hours_per_day: int = 8) -
     return cleaning.period_rows(bronze, hours_per_day)
 
 
-def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct bronze periods silver drops, each with its reason."""
-    return cleaning.quarantine_rows(cleaning.clean_records(tables.leave_records(spark, tables_dir)))
+def silver_quarantine(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                      root: str | None = None) -> DataFrame:
+    """The distinct bronze periods silver drops, each with its reason, stored
+    next to the silver snapshot of the run date."""
+    paths = LayerPaths(root or storage.new_work_dir(spark, "layers"))
+    run_bronze(tables.leave_records(spark, tables_dir), paths, run_date)
+    run_silver(spark, paths, run_date)
+    return read_snapshot(spark, paths.quarantine, run_date).drop("processing_date")
 
 
 def silver_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +113,6 @@ def silver_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_quality_report(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Null counts per silver column, negative hours and the column-name check."""
     silver = cleaning.stamp_processing_date(silver_of(spark, tables_dir), run_date)
-    silver = silver.select(*SILVER_COLUMNS)
     return quality.quality_report(silver, "hours", SILVER_COLUMNS)
 
 
@@ -344,9 +338,11 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_upload.csv_header_check(tables.leave_csv_lines(spark, tables_dir))
 
 
-def csv_upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed raw leave rows parsed from the uploaded CSV files."""
-    return csv_upload.csv_upload_ingest(tables.leave_csv_lines(spark, tables_dir))
+def csv_upload_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Typed raw leave rows parsed from the uploaded CSV files, stored with the
+    quarantined lines and a log of the files read; returns the stored rows."""
+    return csv_upload.store_uploads(tables.leave_csv_lines(spark, tables_dir),
+                                    root or storage.new_work_dir(spark, "csv-uploads"))
 
 
 def csv_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +373,7 @@ def bronze_snapshot_diff(spark: SparkSession, tables_dir: str, cutoff_a: str = D
 
 
 def incremental_bronze_merge(spark: SparkSession, tables_dir: str, root: str | None = None,
-                             days_per_job: int | None = None) -> DataFrame:
+                             days_per_job: int = 60) -> DataFrame:
     """Merge every pending day of arrivals into the stored bronze table and
     return the table."""
     merger = incremental.BronzeMerger(spark, root or storage.new_work_dir(spark, "bronze-merge"))
@@ -442,12 +438,6 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table_stream(spark, tables_dir, "leave_records", stream_sources.leave_record_stream)
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """State store partitions for a stream started by a query function: the
-    cluster's default parallelism, one state partition per core."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _run(query) -> None:
     """Wait until a streaming job started with an available-now trigger has caught up."""
     query.awaitTermination()
@@ -456,32 +446,28 @@ def _run(query) -> None:
 def bronze_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Bronze records appended once each, at first arrival, from a stream."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "bronze-stream"))
-    _run(stream_jobs.start_bronze_stream(_record_stream(spark, tables_dir), paths, available_now=True,
-                                                  state_partitions=_state_partitions(spark)))
+    _run(stream_jobs.start_bronze_stream(_record_stream(spark, tables_dir), paths, available_now=True))
     return stream_jobs.read_bronze_stream_table(spark, paths)
 
 
 def streaming_employee_hours(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Gold totals maintained from a stream of leave records."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "gold-stream"))
-    _run(stream_jobs.start_gold_stream(_record_stream(spark, tables_dir), paths, available_now=True,
-                                                  state_partitions=_state_partitions(spark)))
+    _run(stream_jobs.start_gold_stream(_record_stream(spark, tables_dir), paths, available_now=True))
     return stream_jobs.read_gold_stream_table(spark, paths)
 
 
 def received_volume_by_day_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows and distinct employees per arrival day and department, streamed."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "volume-stream"))
-    _run(stream_jobs.start_volume_stream(_record_stream(spark, tables_dir), paths, available_now=True,
-                                                  state_partitions=_state_partitions(spark)))
+    _run(stream_jobs.start_volume_stream(_record_stream(spark, tables_dir), paths, available_now=True))
     return stream_jobs.read_volume_table(spark, paths)
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Raw rows failing each cleaning rule per arrival day, streamed."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "quality-stream"))
-    _run(stream_jobs.start_quality_stream(_record_stream(spark, tables_dir), paths, available_now=True,
-                                                  state_partitions=_state_partitions(spark)))
+    _run(stream_jobs.start_quality_stream(_record_stream(spark, tables_dir), paths, available_now=True))
     return stream_jobs.read_quality_table(spark, paths)
 
 
@@ -490,7 +476,7 @@ def late_leave_alerts_stream(spark: SparkSession, tables_dir: str, threshold_day
     """One alert per record first arriving long after its period ended."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "alert-stream"))
     _run(stream_jobs.start_late_alert_stream(_record_stream(spark, tables_dir), paths, threshold_days,
-                                             available_now=True, state_partitions=_state_partitions(spark)))
+                                             available_now=True))
     return stream_jobs.read_alert_table(spark, paths)
 
 
@@ -498,8 +484,7 @@ def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | N
     """Typed raw rows parsed from uploads as they arrive, each file once."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "upload-stream"))
     lines = _table_stream(spark, tables_dir, "leave_csv_lines", stream_sources.csv_line_stream)
-    _run(stream_jobs.start_upload_stream(lines, paths, available_now=True,
-                                                  state_partitions=_state_partitions(spark)))
+    _run(stream_jobs.start_upload_stream(lines, paths, available_now=True))
     return stream_jobs.read_upload_tables(spark, paths)[0]
 
 

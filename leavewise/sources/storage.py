@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,9 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set by the deployment to a shared file system;
-    a missing setting is an error there. Only a local-mode session without it
-    gets a fresh local folder, set as its context's checkpoint directory (the
-    setting itself cannot change once the session runs).
+    a missing setting is an error there. A local-mode session without it uses a
+    folder of its warehouse.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -34,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    d = tempfile.mkdtemp(prefix="leavewise-checkpoints-")
+    d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(d)
     return d
 
@@ -99,6 +97,14 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(jvm.org.apache.hadoop.fs.Path(src), dpath, arr)
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder to a new place, whose parent is made if needed."""
+    fs, target = _fs_and_path(spark, dst)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_fs_and_path(spark, src)[1], target):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -159,17 +159,8 @@ def read_gold_stream_table(spark: SparkSession, paths: StreamPaths) -> DataFrame
     return VersionedTable(spark, paths.table("gold"), GOLD_KEYS, GOLD_SCHEMA).read()
 
 
-def with_event_time(raw_stream: DataFrame, watermark: str) -> DataFrame:
-    """Add ``_event_at``, the wall-clock ``received_at`` read as a UTC
-    instant (so one-day windows are calendar days), with a watermark on it.
-    Rows arriving more than ``watermark`` behind the latest seen are late."""
-    tz = raw_stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    event = F.from_utc_timestamp(F.col("received_at").cast("timestamp"), tz)
-    return raw_stream.withColumn("_event_at", event).withWatermark("_event_at", watermark)
-
-
-def _day_keys() -> list[Column]:
-    return [F.window("_event_at", "1 day"), F.to_date("received_at").alias("received_date")]
+def _arrival_date() -> Column:
+    return F.to_date("received_at").alias("received_date")
 
 
 VOLUME_SCHEMA = T.StructType(
@@ -182,31 +173,38 @@ VOLUME_SCHEMA = T.StructType(
 )
 
 
-def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
+def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths,
                         available_now: bool = False, processing_time: str | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Running row and distinct-employee counts per arrival day and
-    department. The watermark lets the state store drop days once they are
-    complete; each batch upserts the counts of the days it touched into the
-    ``volume`` table and appends the days it completed, once each, to
-    ``volume_closed``."""
-    rows = with_event_time(raw_stream, watermark)
-    g = rows.groupBy(*_day_keys(), "department").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.size(F.collect_set("employee_id")).cast("long").alias("employees"),
-    ).select("received_date", "department", "row_count", "employees")
-    table = VersionedTable(raw_stream.sparkSession, paths.table("volume"),
-                           ["received_date", "department"], VOLUME_SCHEMA)
-    closed = EpochTable(raw_stream.sparkSession, paths.table("volume_closed"))
+    department. The state has one row for each employee of a day and department,
+    and no arrival is ever too late. ``volume`` keeps the counts by employee;
+    the days that a batch completes or corrects go to ``volume_closed``."""
+    g = raw_stream.groupBy(_arrival_date(), "department", "employee_id").agg(F.count(F.lit(1)).alias("row_count"))
+    table = _volume_by_employee(raw_stream.sparkSession, paths)
+    closed = _closed(raw_stream.sparkSession, paths, "volume", VOLUME_SCHEMA)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_and_close(table, closed, batch, epoch_id)
+        _upsert_and_close(table, closed, batch, epoch_id, _volume)
 
     return _start(g, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
+_VOLUME_BY_EMPLOYEE = T.StructType([VOLUME_SCHEMA["received_date"], VOLUME_SCHEMA["department"],
+                                    T.StructField("employee_id", T.LongType()), VOLUME_SCHEMA["row_count"]])
+
+
+def _volume_by_employee(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
+    return VersionedTable(spark, paths.table("volume"), ["received_date", "department", "employee_id"], _VOLUME_BY_EMPLOYEE)
+
+
+def _volume(by_employee: DataFrame) -> DataFrame:
+    return by_employee.groupBy("received_date", "department").agg(
+        F.sum("row_count").alias("row_count"), F.count("employee_id").alias("employees"))
+
+
 def read_volume_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return VersionedTable(spark, paths.table("volume"), ["received_date", "department"], VOLUME_SCHEMA).read()
+    return _volume(_volume_by_employee(spark, paths).read())
 
 
 def completed_days(table: DataFrame) -> DataFrame:
@@ -216,24 +214,32 @@ def completed_days(table: DataFrame) -> DataFrame:
     return table.where(F.col("received_date") < latest)
 
 
-def _upsert_and_close(table: VersionedTable, closed: EpochTable, batch: DataFrame, epoch_id: int) -> None:
-    """Upsert the batch's running counts, then append the days this batch
-    completed: days before the newest arrival day now seen and not before
-    the newest day seen until the previous batch. Each day is appended once,
-    and a replayed batch rewrites the same rows."""
-    before = table.version_before(epoch_id).agg(F.max("received_date")).first()[0]
-    table.upsert(batch, epoch_id)
-    now = table.version(epoch_id)
-    latest = now.agg(F.max("received_date")).first()[0]
-    done = now.where(F.col("received_date") < F.lit(latest))
-    if before is not None:
-        done = done.where(F.col("received_date") >= F.lit(before))
-    closed.write(done, epoch_id)
+def _closed(spark: SparkSession, paths: StreamPaths, name: str, schema) -> VersionedTable:
+    keys = [c for c in ("received_date", "department") if c in schema.fieldNames()]
+    return VersionedTable(spark, paths.table(f"{name}_closed"), keys, schema)
+
+
+def _upsert_and_close(table: VersionedTable, closed: VersionedTable, batch: DataFrame, epoch_id: int,
+                      summary=lambda rows: rows) -> None:
+    """Upsert the batch's running counts, then emit the days that it completed
+    (days before the newest arrival day seen) or, with late arrivals, corrected.
+    A replayed batch rewrites the same rows."""
+    batch.persist()
+    try:
+        before = table.version_before(epoch_id).agg(F.max("received_date").alias("received_date"))
+        table.upsert(batch, epoch_id)
+        now = table.version(epoch_id)
+        latest = now.agg(F.max("received_date")).first()[0]
+        touched = batch.select("received_date").union(before).distinct()
+        done = summary(now.where(F.col("received_date") < F.lit(latest)).join(touched, "received_date", "left_semi"))
+        closed.upsert(done, epoch_id)
+    finally:
+        batch.unpersist()
 
 
 def read_closed_days(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
     """The per-day rows a monitor emitted once each day was complete."""
-    return EpochTable(spark, paths.table(f"{name}_closed")).read(schema).select(*schema.fieldNames())
+    return _closed(spark, paths, name, schema).read()
 
 
 QUALITY_SCHEMA = T.StructType(
@@ -260,23 +266,23 @@ def raw_rule_failed() -> Column:
     )
 
 
-def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths, watermark: str = "1 day",
+def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths,
                          available_now: bool = False, processing_time: str | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Per arrival day: rows and how many fail each cleaning rule first,
     upserted into ``quality``; completed days are appended once each to
     ``quality_closed``."""
-    rows = with_event_time(raw_stream, watermark).withColumn("_rule", raw_rule_failed())
+    rows = raw_stream.withColumn("_rule", raw_rule_failed())
 
     def n(rule: str) -> Column:
         return F.count_if(F.col("_rule") == rule).cast("long")
 
-    g = rows.groupBy(*_day_keys()).agg(
+    g = rows.groupBy(_arrival_date()).agg(
         F.count(F.lit(1)).alias("row_count"), n("empty").alias("empty_rows"), n("missing_id").alias("missing_id"),
         n("missing_dates").alias("missing_dates"), n("negative_hours").alias("negative_hours"),
     ).select(*QUALITY_SCHEMA.fieldNames())
     table = VersionedTable(raw_stream.sparkSession, paths.table("quality"), ["received_date"], QUALITY_SCHEMA)
-    closed = EpochTable(raw_stream.sparkSession, paths.table("quality_closed"))
+    closed = _closed(raw_stream.sparkSession, paths, "quality", QUALITY_SCHEMA)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         _upsert_and_close(table, closed, batch, epoch_id)

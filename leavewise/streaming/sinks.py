@@ -1,10 +1,7 @@
 """Idempotent tables written from micro-batches.
 
 ``EpochTable`` appends one folder per batch id; a replayed batch overwrites
-its own folder. ``VersionedTable`` keeps a maintained table by copy-on-write:
-batch ``e`` reads the newest complete version before ``e``, replaces the
-rows whose keys the batch updates, and writes version ``e``; a replay
-recomputes the same version.
+its own folder. ``VersionedTable`` keeps the newest row of each key.
 """
 
 from __future__ import annotations
@@ -13,9 +10,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leavewise.sources import storage
 
+COMPACT_EVERY = 50
+
 _EPOCH_DIR = re.compile(r"^epoch=(\d+)$")
 
 
@@ -46,37 +46,43 @@ def _complete_epochs(spark: SparkSession, path: str) -> list[int]:
 
 
 class VersionedTable:
+    """Every batch writes only the rows that it changes; reading takes the
+    newest row of each key. Every ``COMPACT_EVERY`` batches the whole table is
+    written as well, so reading never goes further back than that."""
+
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
 
-    def _version(self, before: int | None = None) -> DataFrame:
-        epochs = [e for e in _complete_epochs(self.spark, self.path) if before is None or e < before]
-        if not epochs:
+    def _version(self, until: int | None = None) -> DataFrame:
+        """The table after batch ``until``, or after the last one."""
+        within = lambda name: [e for e in _complete_epochs(self.spark, f"{self.path}/{name}") if until is None or e <= until]
+        full, changes = within("full")[-1:], within("changes")
+        parts = [f"full/epoch={e}" for e in full] + [f"changes/epoch={e}" for e in changes if not full or e > full[0]]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/epoch={epochs[-1]}")
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_epoch", T.LongType())])).parquet(
+            *[f"{self.path}/{p}" for p in parts])
+        columns = self.schema.fieldNames()
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_epoch").alias("_row"))
+        return newest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
     def upsert(self, updates: DataFrame, epoch_id: int) -> None:
-        """Write version ``epoch_id``: the previous version with the rows of
-        every key in ``updates`` replaced by the update."""
-        prev = self._version(before=epoch_id)
-        probe = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-        cond = None
-        for k in self.keys:
-            e = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-            cond = e if cond is None else cond & e
-        kept = prev.join(probe, cond, "left_anti")
-        merged = kept.unionByName(updates.select(*self.schema.fieldNames()))
-        merged.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+        """Store the new rows of the keys in ``updates``; a replay rewrites them."""
+        rows = updates.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(epoch_id).cast("long"))
+        rows.write.mode("overwrite").parquet(f"{self.path}/changes/epoch={epoch_id}")
+        if epoch_id and epoch_id % COMPACT_EVERY == 0:
+            whole = self._version(epoch_id).withColumn("_epoch", F.lit(epoch_id).cast("long"))
+            storage.materialize(whole).write.mode("overwrite").parquet(f"{self.path}/full/epoch={epoch_id}")
 
     def read(self) -> DataFrame:
         return self._version()
 
     def version_before(self, epoch_id: int) -> DataFrame:
-        """The newest complete version written before batch ``epoch_id``."""
-        return self._version(before=epoch_id)
+        """The table as it was before batch ``epoch_id``."""
+        return self._version(epoch_id - 1)
 
     def version(self, epoch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/epoch={epoch_id}")
+        return self._version(epoch_id)

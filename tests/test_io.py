@@ -144,18 +144,14 @@ def test_parquet_scan_reads_a_table(spark, sf001):
     assert parquet_scan(spark, table_path(sf001, "departments")).count() > 0
 
 
-def test_queries_can_read_a_stored_silver_layer(spark, sf001):
+def test_operators_can_read_a_stored_silver_layer(spark, sf001):
+    from leavewise.operators.aggregates import department_leave_summary
     from leavewise.plans import queries as Q
+    from leavewise.sources.snapshots import latest_snapshot_scan
     from leavewise.sources.tables import leave_records
 
     root = storage.new_work_dir(spark, "layers")
     employee_hours_pipeline(leave_records(spark, sf001), "20250101", root)
-    derived = sorted(map(tuple, Q.department_leave_summary(spark, sf001).collect()), key=str)
-    spark.conf.set(Q.SILVER_ROOT_CONF, LayerPaths(root).silver)
-    try:
-        plan = Q.department_leave_summary(spark, sf001)
-        assert "leave_records" not in plan._jdf.queryExecution().executedPlan().toString()
-        stored = sorted(map(tuple, plan.collect()), key=str)
-    finally:
-        spark.conf.unset(Q.SILVER_ROOT_CONF)
-    assert stored == derived
+    stored = department_leave_summary(latest_snapshot_scan(spark, LayerPaths(root).silver))
+    derived = Q.department_leave_summary(spark, sf001)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, derived.collect()), key=str)
