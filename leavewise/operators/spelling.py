@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions.text import folded_text, normalized_text
+from leavewise.schemas import RECORD_COLUMNS
 from leavewise.sources.storage import materialize
 
 # Short words skipped when forming a department's initials.
@@ -150,3 +151,30 @@ def department_text_matching(raw: DataFrame, departments: DataFrame, max_distanc
         F.coalesce(F.col("_best.method"), F.lit("unmatched")).alias("method"),
         F.col("_best.distance").alias("distance"), "row_count",
     )
+
+
+def missing_employee_id_matches(bronze: DataFrame, current: DataFrame, departments: DataFrame) -> DataFrame:
+    """Bronze rows without an employee id, each with the number of current
+    employees it may belong to and, when that is one, the employee's id.
+
+    Candidates have the record's name; if several do and some are in the
+    department that the record names, only those count. Names and departments
+    are compared normalized. Candidates are counted per name and per name and
+    department before they meet the records, so a frequent name makes no pairs.
+    """
+    named = current.join(departments.select("dept_id", "dept_name"), "dept_id", "left").groupBy(
+        "employee_name", "dept_name"
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("employee_id").alias("id"))
+    named = named.select(normalized_text("employee_name").alias("_name"), normalized_text("dept_name").alias("_dept"), "n", "id")
+    named = named.where("_name != ''")
+    by_name = named.groupBy("_name").agg(F.sum("n").alias("_all"), F.min("id").alias("_any_id"))
+    by_dept = named.where("_dept IS NOT NULL").groupBy("_name", "_dept").agg(
+        F.sum("n").alias("_near"), F.min("id").alias("_near_id"))
+    rows = bronze.where("employee_id IS NULL").withColumn("_name", normalized_text("employee_name")).withColumn(
+        "_dept", normalized_text("department"))
+    found = rows.join(by_name, "_name", "left").join(by_dept, ["_name", "_dept"], "left")
+    narrowed = F.col("_near").isNotNull()
+    count = F.coalesce("_near", "_all", F.lit(0)).cast("long")
+    return found.select(
+        *RECORD_COLUMNS[1:], count.alias("candidates"),
+        F.when(count == 1, F.when(narrowed, F.col("_near_id")).otherwise(F.col("_any_id"))).alias("matched_employee_id"))

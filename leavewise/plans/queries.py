@@ -18,6 +18,7 @@ from leavewise.operators import (
     audit,
     calendar,
     cleaning,
+    entitlements,
     hierarchy,
     intervals,
     models,
@@ -82,6 +83,15 @@ def employee_hours_end_to_end(spark: SparkSession, tables_dir: str, run_date: st
     return employee_hours_pipeline(raw, run_date, root or storage.new_work_dir(spark, "layers"))
 
 
+def employee_hours_from_uploads(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                                root: str | None = None) -> DataFrame:
+    """The stored run from uploaded CSV files to the gold report for one run
+    date; rejected files and malformed lines are stored with their reasons."""
+    root = root or storage.new_work_dir(spark, "uploads-to-gold")
+    rows = csv_upload.store_uploads(tables.leave_csv_lines(spark, tables_dir), f"{root}/uploads")
+    return employee_hours_pipeline(rows.drop("file_name", "line_no"), run_date, root)
+
+
 def employee_hours_fused(spark: SparkSession, tables_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The same gold rows as one fused plan, with nothing stored."""
     return employee_hours_pipeline(tables.leave_records(spark, tables_dir), run_date)
@@ -290,6 +300,12 @@ def employee_distinct_leave_days(spark: SparkSession, tables_dir: str) -> DataFr
     return intervals.employee_distinct_leave_days(silver_of(spark, tables_dir))
 
 
+def working_day_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net hours of each silver period counting only weekdays that are no public holiday."""
+    return entitlements.working_day_hours(silver_of(spark, tables_dir), current_registry_of(spark, tables_dir),
+                                          tables.public_holidays(spark, tables_dir))
+
+
 def leave_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between each period and the employee's previous one, in (start, end) order."""
     return intervals.leave_gaps(silver_of(spark, tables_dir))
@@ -326,6 +342,18 @@ def department_tree_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def department_budget_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave hours of every department tree node and year against the hours planned for its cost centers."""
+    return entitlements.department_budget_hours(
+        silver_of(spark, tables_dir), current_registry_of(spark, tables_dir), tables.departments(spark, tables_dir),
+        tables.leave_budget_lines(spark, tables_dir))
+
+
+def employee_leave_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave days that each employee has left per year."""
+    return entitlements.employee_leave_balance(silver_of(spark, tables_dir), tables.leave_entitlements(spark, tables_dir))
+
+
 def team_absence_days(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
     """Days on which at least ``share`` of a manager's direct reports are away together."""
     return hierarchy.team_absence_days(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir), share)
@@ -414,6 +442,13 @@ def normalized_employee_hours(spark: SparkSession, tables_dir: str) -> DataFrame
     return spelling.normalized_employee_hours(silver_of(spark, tables_dir))
 
 
+def missing_employee_id_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The employee behind each bronze record that carries no employee id."""
+    bronze = cleaning.clean_records(tables.leave_records(spark, tables_dir))
+    return spelling.missing_employee_id_matches(bronze, current_registry_of(spark, tables_dir),
+                                                tables.departments(spark, tables_dir))
+
+
 def department_text_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw department spelling mapped to a department of the tree, with the method used."""
     return spelling.department_text_matching(
@@ -480,6 +515,14 @@ def late_leave_alerts_stream(spark: SparkSession, tables_dir: str, threshold_day
     return stream_jobs.read_alert_table(spark, paths)
 
 
+def leave_overdraft_alerts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One alert per employee and year whose leave exceeds the days granted, streamed."""
+    paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "overdraft-stream"))
+    _run(stream_jobs.start_overdraft_alert_stream(
+        _record_stream(spark, tables_dir), tables.leave_entitlements(spark, tables_dir), paths, available_now=True))
+    return stream_jobs.read_overdraft_table(spark, paths)
+
+
 def csv_upload_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Typed raw rows parsed from uploads as they arrive, each file once."""
     paths = stream_jobs.StreamPaths(root or storage.new_work_dir(spark, "upload-stream"))

@@ -31,6 +31,18 @@ def departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "departments")
 
 
+def leave_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "leave_entitlements")
+
+
+def leave_budget_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "leave_budget_lines")
+
+
+def public_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "public_holidays")
+
+
 def csv_scan(spark: SparkSession, path: str, schema=None, enforce_header: bool = True) -> DataFrame:
     """Comma-separated UTF-8 text with a header. Without a schema the types are
     inferred (an extra pass over the files); with one, the header is checked

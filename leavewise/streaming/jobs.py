@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -332,6 +332,57 @@ def read_alert_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return EpochTable(spark, paths.table("alerts")).read(ALERT_SCHEMA).select(*ALERT_SCHEMA.fieldNames())
 
 
+OVERDRAFT_SCHEMA = T.StructType(
+    [
+        T.StructField("employee_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("granted_days", T.IntegerType()),
+        T.StructField("taken_days", T.LongType()),
+        T.StructField("overdrawn_at", T.TimestampNTZType()),
+    ]
+)
+_TAKEN_SCHEMA = T.StructType([OVERDRAFT_SCHEMA["employee_id"], OVERDRAFT_SCHEMA["year"], OVERDRAFT_SCHEMA["taken_days"]])
+
+
+def start_overdraft_alert_stream(raw_stream: DataFrame, entitlements: DataFrame, paths: StreamPaths,
+                                 available_now: bool = False, processing_time: str | None = None,
+                                 state_partitions: int | None = None) -> StreamingQuery:
+    """Alert once per employee and year, when the days taken by the records
+    received so far first exceed the days granted. Records are expected in
+    order of arrival. ``taken`` keeps each running total; since totals never
+    fall, only the record that carries one over the limit makes an alert, also
+    when a batch is replayed."""
+    spark, keys = raw_stream.sparkSession, ["employee_id", "year"]
+    silver = derive_period_hours(clean_record_stream(raw_stream)).where("employee_id IS NOT NULL AND hours >= 0")
+    firsts = first_arrivals_stream(silver, RECORD_COLUMNS)
+    taken = VersionedTable(spark, paths.table("taken"), keys, _TAKEN_SCHEMA)
+    alerts = EpochTable(spark, paths.table("overdrafts"))
+    granted = entitlements.select(*keys, "granted_days")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        new = derive_period_hours(batch.where("is_new")).groupBy(
+            F.col("employee_id").cast("long").alias("employee_id"), F.year("vacation_start").alias("year"), "first_received"
+        ).agg(F.sum(F.col("vacation_days") - F.col("absences")).alias("_days"))
+        before = taken.version_before(epoch_id).withColumnRenamed("taken_days", "_before")
+        so_far = F.sum("_days").over(Window.partitionBy(*keys).orderBy("first_received"))
+        rows = new.join(granted, keys).join(before, keys, "left").withColumn(
+            "taken_days", F.coalesce("_before", F.lit(0)) + so_far).persist()
+        try:
+            taken.upsert(rows.groupBy(*keys).agg(F.max("taken_days").alias("taken_days")), epoch_id)
+            crossed = (F.col("taken_days") > F.col("granted_days")) & (
+                F.col("taken_days") - F.col("_days") <= F.col("granted_days"))
+            alerts.write(rows.where(crossed).withColumnRenamed("first_received", "overdrawn_at").select(
+                *OVERDRAFT_SCHEMA.fieldNames()), epoch_id)
+        finally:
+            rows.unpersist()
+
+    return _start(firsts, "update", paths, handle, available_now, processing_time, state_partitions)
+
+
+def read_overdraft_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return EpochTable(spark, paths.table("overdrafts")).read(OVERDRAFT_SCHEMA).select(*OVERDRAFT_SCHEMA.fieldNames())
+
+
 UPLOAD_ROW_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + list(BRONZE_STREAM_SCHEMA.fields[:7])

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["leave_records", "leave_csv_lines", "employee_registry", "departments"]
+TABLES = ["leave_records", "leave_csv_lines", "employee_registry", "departments", "leave_entitlements", "leave_budget_lines",
+          "public_holidays"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -9,7 +9,8 @@ import pytest
 from leavewise.__main__ import published_queries
 from leavewise.plans import queries as Q
 
-PYTHON_ALLOWED = {"department_name_variants", "department_text_matching", "normalized_employee_hours"}
+PYTHON_ALLOWED = {"department_name_variants", "department_text_matching", "missing_employee_id_matches",
+                  "normalized_employee_hours"}
 
 
 def _plan(df) -> str:

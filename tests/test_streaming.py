@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leavewise.operators.aggregates import gold_totals
 from leavewise.operators.cleaning import silver_records
+from leavewise.operators.entitlements import employee_leave_balance
 from leavewise.plans.incremental import first_arrivals
 from leavewise.sources import storage, tables
 from leavewise.sources.csv_upload import csv_upload_ingest
@@ -149,3 +150,13 @@ def test_state_partitions_apply_only_to_the_stream(spark, sf001):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(paths.checkpoint.replace("file:", ""), "state", "0")
     assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
+
+
+def test_overdraft_alerts_across_batches_equal_the_balance(spark, arrivals, sf001):
+    raw, folder = arrivals
+    entitled = tables.leave_entitlements(spark, sf001)
+    start = lambda stream, paths, **kw: jobs.start_overdraft_alert_stream(stream, entitled, paths, **kw)
+    got = jobs.read_overdraft_table(spark, _run_in_two_legs(spark, start, folder))
+    balance = employee_leave_balance(silver_records(raw), entitled).where("remaining_days < 0")
+    assert _rows(got.select("employee_id", "year")) == _rows(balance.select("employee_id", "year"))
+    assert got.count() > 0
