@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leavewise.operators.cleaning import all_null
 from leavewise.schemas import RECORD_COLUMNS
+from leavewise.sources.storage import write_and_read
 
 
 def exact_duplicate_groups(raw: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def leave_after_termination(silver: DataFrame, registry: DataFrame) -> DataFrame
     term = registry.where(F.col("termination_date").isNotNull()).groupBy("employee_id").agg(
         F.max("termination_date").alias("termination_date")
     )
-    term = term.withColumnRenamed("employee_id", "_tid")
+    term = write_and_read(term.withColumnRenamed("employee_id", "_tid"), "termination-dates")
     j = silver.join(term, silver.employee_id.cast("long") == term._tid)
     j = j.where(F.col("vacation_start") > F.col("termination_date"))
     return j.select(

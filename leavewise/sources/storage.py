@@ -119,6 +119,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df, purpose: str):
+    """Write ``df`` as Parquet into a new folder and read it back. Joined on a
+    key, such a table is shuffled directly before the join, which lets adaptive
+    execution split a hot key's rows over several tasks; directly above an
+    aggregation it can't."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
