@@ -27,7 +27,8 @@ def test_hot_id_is_split(spark, sf01, query):
             spark.conf.set(k, v)
         found = query(spark, sf01)
         assert len(found.collect()) == expected > 0
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+        final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "SortMergeJoin(skew=true)" in final and "SortMergeJoin [" not in final
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
