@@ -1,9 +1,8 @@
 """Training examples from conversations, one for each assistant turn.
 
-An example's context is everything said before; only its reply is trainable.
-Examples of one conversation share their beginnings, so the formatted text is
-stored once, as consecutive pieces that each end with a reply: example n is
-pieces 0 to n. ``full_examples`` writes the contexts out.
+An example holds everything said up to its reply; only the reply is trainable.
+Every example is written whole, so the text grows with the square of a
+conversation's length.
 
 A turn is ``<s>role``, a line feed, the text and ``</s>``. Control strings
 inside roles and texts get a backslash after their first character, and those
@@ -11,17 +10,22 @@ that have some get one more, so reading back restores every text exactly."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leavewise.sources.storage import new_work_dir
+
 _CONTROL = re.compile(r"([<\[])(\\*)(?=(?:/?s>|/?INST\]))")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(?=(?:/?s>|/?INST\]))")
 _TURN = re.compile(r"<s>(.*?)\n(.*?)</s>", re.DOTALL)
 TRAINABLE = "assistant"
+#: Characters of examples that a task holds before it hands them on.
+HELD_CHARS = 4 << 20
 
 
 def escape(text: str) -> str:
@@ -38,55 +42,59 @@ def format_turn(role: str, text: str) -> tuple[str, int]:
     return f"{head}{escape(text)}</s>", len(head)
 
 
-def example_pieces(turns: DataFrame) -> DataFrame:
+def training_examples(turns: DataFrame) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``; others are
-    ignored). One row for each piece: ``conv_id``, ``piece``, ``text``,
-    ``context_chars`` (formatted characters before the piece) and the trainable
-    ``loss_start`` and ``loss_end`` within it. Turns after the last reply form a
-    piece whose loss positions are null. Null texts and roles count as empty;
-    turns of equal number are ordered by role and text, and rows without a
-    ``conv_id`` form one conversation. Conversations are read turn by turn, so
-    none has to fit into memory."""
-
-    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["conv_id", "piece", "text", "context_chars", "loss_start", "loss_end"]
-        now, held, size, number, before = None, [], 0, 0, 0
+    ignored). One row for each reply: ``conv_id``, ``example``, ``text`` with all
+    turns before the reply and the reply itself, ``shared_chars`` (how much of its
+    beginning the example before holds too) and the trainable ``loss_start`` and
+    ``loss_end``. Turns after the last reply belong to no example; they form a row
+    of their own whose loss positions are null. Null texts and roles count as
+    empty; turns of equal number are ordered by role and text, and rows without a
+    ``conv_id`` form one conversation. Conversations are read turn by turn, and a
+    task holds one example and a few megabytes of finished ones."""
+    names = ["conv_id", "example", "text", "shared_chars", "loss_start", "loss_end"]
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in ("conv_id", "loss_start", "loss_end")})
+
+    def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, whole, new, number = None, "", [], 0
+        out, held = [], 0
         for frame in frames:
-            out = []
             for conv, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
                 conv = None if pd.isna(conv) else int(conv)
                 if (conv,) != now:
-                    if held:
-                        out.append((now[0], number, "".join(held), before, None, None))
-                    now, held, size, number, before = (conv,), [], 0, 0, 0
+                    if new:
+                        out.append((now[0], number, "".join(new), 0, None, None))
+                    now, whole, new, number = (conv,), "", [], 0
                 turn, begin = format_turn(role or "", text or "")
-                held.append(turn)
-                size += len(turn)
+                new.append(turn)
                 if role == TRAINABLE:
-                    start = size - len(turn) + begin
-                    out.append((conv, number, "".join(held), before, start, size - len("</s>")))
-                    held, number, before, size = [], number + 1, before + size, 0
-            yield pd.DataFrame(out, columns=names).astype(
-                {c: "Int64" for c in ("conv_id", "loss_start", "loss_end")})
-        if held:
-            yield pd.DataFrame([(now[0], number, "".join(held), before, None, None)], columns=names).astype(
-                {c: "Int64" for c in ("conv_id", "loss_start", "loss_end")})
+                    shared, whole = len(whole), "".join([whole, *new])
+                    out.append((conv, number, whole, shared, len(whole) - len(turn) + begin, len(whole) - len("</s>")))
+                    new, number, held = [], number + 1, held + len(whole)
+                if held > HELD_CHARS:
+                    yield table(out)
+                    out, held = [], 0
+        if new:
+            out.append((now[0], number, "".join(new), 0, None, None))
+        yield table(out)
 
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
     rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return rows.drop("turn").mapInPandas(
-        pieces, "conv_id long, piece int, text string, context_chars long, loss_start long, loss_end long")
+        examples, "conv_id long, example int, text string, shared_chars long, loss_start long, loss_end long")
 
 
-def full_examples(pieces: DataFrame) -> DataFrame:
-    """Each reply's whole example: ``conv_id``, ``example``, ``text`` with all
-    turns before it, and the trainable ``loss_start`` and ``loss_end`` in it.
-    The text written grows with the square of a conversation's length."""
-    earlier = Window.partitionBy("conv_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
-    whole = pieces.withColumn("text", F.array_join(F.collect_list("text").over(earlier), ""))
-    return whole.where("loss_start IS NOT NULL").select(
-        "conv_id", F.col("piece").alias("example"), "text", (F.col("context_chars") + F.col("loss_start")).alias("loss_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"))
+def write_examples(examples: DataFrame) -> DataFrame:
+    """Write examples once as Parquet and read them back. Pages hold several
+    examples, so the beginnings that they share are compressed away. A session of
+    its own reads few rows at a time, since a single one can hold megabytes."""
+    path = new_work_dir(examples.sparkSession, "chat-examples")
+    examples.write.option("parquet.page.size", 8 << 20).parquet(path, compression="zstd")
+    session = examples.sparkSession.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "32")
+    return session.read.schema(examples.schema).parquet(path)
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -94,26 +102,25 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
 
 
-def conversation_digests(pieces: DataFrame) -> DataFrame:
-    """Read pieces back and describe each conversation: ``n_turns``,
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Read examples back and describe each conversation: ``n_turns``,
     ``turns_sha256`` (of role, line feed, text, line feed for each turn),
     ``loss_chars`` and ``loss_sha256`` of all trainable text, ``n_examples`` and
-    ``formatted_chars``."""
-    import hashlib
-
+    ``formatted_chars`` (of all rows, with every example's context). Only the
+    turns that an example adds are brought together by conversation."""
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "n_examples", "formatted_chars"]
 
     def digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now = None
-        end = lambda: (now[0], turns, said.hexdigest(), chars, loss.hexdigest(), examples, size)
+        end = lambda: (now[0], turns, said.hexdigest(), chars, loss.hexdigest(), replies, size)
         for frame in frames:
             out = []
-            for conv, text, a, b in zip(frame["conv_id"], frame["text"], frame["loss_start"], frame["loss_end"]):
+            for conv, text, a, b, whole in zip(*(frame[c] for c in ("conv_id", "text", "loss_start", "loss_end", "chars"))):
                 conv = None if pd.isna(conv) else int(conv)
                 if (conv,) != now:
                     if now:
                         out.append(end())
-                    now, turns, chars, examples, size = (conv,), 0, 0, 0, 0
+                    now, turns, chars, replies, size = (conv,), 0, 0, 0, 0
                     said, loss = hashlib.sha256(), hashlib.sha256()
                 for role, content in read_turns(text):
                     said.update(f"{role}\n{content}\n".encode())
@@ -121,13 +128,16 @@ def conversation_digests(pieces: DataFrame) -> DataFrame:
                 if not pd.isna(a):
                     learned = unescape(text[int(a):int(b)])
                     loss.update(learned.encode())
-                    chars, examples = chars + len(learned), examples + 1
-                size += len(text)
+                    chars, replies = chars + len(learned), replies + 1
+                size += int(whole)
             yield pd.DataFrame(out, columns=names).astype({"conv_id": "Int64"})
         if now:
             yield pd.DataFrame([end()], columns=names).astype({"conv_id": "Int64"})
 
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
-    return ordered.select("conv_id", "text", "loss_start", "loss_end").mapInPandas(
+    added = examples.select(
+        "conv_id", "example", F.expr("substring(text, int(shared_chars + 1))").alias("text"),
+        *[(F.col(c) - F.col("shared_chars")).alias(c) for c in ("loss_start", "loss_end")], F.length("text").alias("chars"))
+    ordered = added.repartition("conv_id").sortWithinPartitions("conv_id", "example")
+    return ordered.drop("example").mapInPandas(
         digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                  "n_examples long, formatted_chars long")

@@ -1,5 +1,6 @@
 """Page texts, archive packages and chat examples on small made-up input."""
 
+import hashlib
 import io
 import random
 import zipfile
@@ -87,14 +88,28 @@ TURNS = [(1, 0, "system", "be <s>kind</s>"), (1, 1, "user", "[INST] hi [/INST]")
 
 def test_chat_examples_read_back(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").repartition(3)
-    pieces = chat_examples.example_pieces(turns)
-    found = {r.conv_id: r for r in chat_examples.conversation_digests(pieces).collect()}
+    written = chat_examples.training_examples(turns)
+    found = {r.conv_id: r for r in chat_examples.conversation_digests(written).collect()}
     assert {c: (r.n_turns, r.n_examples) for c, r in found.items()} == {1: (6, 2), 2: (1, 0), None: (1, 1), 3: (2, 2)}
-    examples = chat_examples.full_examples(pieces).where("conv_id = 1").orderBy("example").collect()
+    examples = written.where("conv_id = 1 AND loss_start IS NOT NULL").orderBy("example").collect()
     for r, n in zip(examples, (3, 5), strict=True):
         assert chat_examples.read_turns(r.text) == [(role, text or "") for _, _, role, text in TURNS[:n]]
         assert chat_examples.unescape(r.text[r.loss_start:r.loss_end]) == TURNS[n - 1][3]
-    assert chat_examples.example_pieces(turns.limit(0)).count() == 0
+    assert chat_examples.training_examples(turns.limit(0)).count() == 0
+
+
+def test_each_reply_is_written_with_its_whole_context(spark, monkeypatch):
+    monkeypatch.setattr(chat_examples, "HELD_CHARS", 50)
+    # Made-up chat turns.
+    turns = [(5, i, "assistant" if i % 2 else "user", f"é{i}") for i in range(41)]
+    written = chat_examples.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    formatted = [chat_examples.format_turn(role, text)[0] for _, _, role, text in turns]
+    whole = ["".join(formatted[:n]) for n in range(2, 41, 2)] + formatted[40:]
+    assert [r.text for r in written.orderBy("example").collect()] == whole
+    found = chat_examples.conversation_digests(chat_examples.write_examples(written)).first()
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    assert (found.n_turns, found.n_examples, found.formatted_chars) == (41, 20, sum(map(len, whole)))
+    assert found.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
 
 
 @pytest.mark.parametrize("text", ["", "<", "<s", "\\<s>\\", "<\\\\s>", "[INST][/INST]", "</</s>s>", "[[INST]"])
