@@ -1,14 +1,16 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. Their DOM trees are aligned by simple
-tree matching, which finds the largest common part with the order of siblings
-kept, and merged into the host's wrapper. Nodes with the same text on every
-page are template; nodes whose text varies are slots for content. Slots inside
-containers that by their tag, role or class hold menus, adverts, forms, reader
-comments and the like are no content either.
-
-Neighbouring siblings of the same kind (paragraphs, list entries) form one node
-of the tree, so its size follows the page's layout and not its length."""
+Pages of one host come from one or more layouts. The outlines of their DOM trees
+are aligned by simple tree matching, which finds the largest common part with the
+order of siblings kept, and merged into one wrapper for each layout. Then every
+page is laid over its wrapper, and for each place in it Spark counts how many
+different pages hold the same text there. Texts that a good share of these pages
+repeat are template; what varies is content. Containers that by their tag, role
+or class hold menus, adverts, forms, reader comments and the like are no content
+either.
+
+Neighbouring siblings of the same kind (paragraphs, list entries) share one place
+in the wrapper, but the text of each is counted by itself."""
 
 from __future__ import annotations
 
@@ -17,23 +19,25 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.llm.tables import stored
 
-#: A node is template only after this many different pages agreed on its text.
+#: A text is template only if this many different pages have it in one place,
 LEAST_PAGES = 8
-WRAPPERS_IN_MEMORY = 2_000
+#: and this share of the pages that have the place.
+TEMPLATE_SHARE = 0.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -66,7 +70,7 @@ def _element(tag: str, attributes: str, within: list[Node]) -> Node:
     other = (tag in OTHER_TAGS or tag == "header" and not any(n.tag in ("article", "main") for n in within)
              or found.get("role") in OTHER_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
              or tag not in ("html", "body", "article", "main") and bool(words & OTHER_CLASSES))
-    return Node(tag, f"{tag}.{found.get('class', '')}", other)
+    return Node(tag, f"{tag}.{_DIGITS.sub('', found.get('class', ''))}", other)
 
 
 def parse(page: str) -> Node:
@@ -108,28 +112,25 @@ def parse(page: str) -> Node:
     return root
 
 
-def outline(nodes: list[Node]) -> tuple[list, dict[int, int]]:
-    """The wrapper form ``[kind, checksum of all text, parts]`` of neighbouring
-    nodes of one kind, and the checksums by part (to find nodes again)."""
-    runs, sum_ = [], 0
-    inner: list[Node] = []
-    for node in nodes:
-        for part in node.parts:
-            if isinstance(part, str):
-                if text := part.strip():
-                    sum_ = zlib.crc32(text.encode("utf-8", "replace"), sum_)
-            elif not part.other and part.tag not in INLINE:
-                inner.append(part)
-            elif part.tag in INLINE:
-                sum_ = zlib.crc32(repr(_flat(part)).encode("utf-8", "replace"), sum_)
-    for group in _groups(inner):
-        runs.append(outline(group))
-        sum_ = zlib.crc32(str(runs[-1][1]).encode(), sum_)
-    return [nodes[0].kind, sum_, runs]
+def outline(nodes: list[Node], places: list[list[Node]]) -> list:
+    """The wrapper form ``[kind, pages, parts]`` of neighbouring nodes of one
+    kind. Appends the nodes of each place to ``places``, parents first."""
+    places.append(nodes)
+    inner = [p for n in nodes for p in n.parts if isinstance(p, Node) and not p.other and p.tag not in INLINE]
+    return [nodes[0].kind, 1, [outline(group, places) for group in _groups(inner)]]
 
 
-def _flat(node: Node) -> list:
-    return [p if isinstance(p, str) else _flat(p) for p in node.parts]
+def text_sums(node: Node, sums: dict[int, int]) -> int:
+    """Checksum of a node's text, 0 if it has none; ``sums`` gets those of all nodes in it."""
+    sum_ = 0
+    for part in node.parts:
+        if isinstance(part, str):
+            if text := _SPACE.sub(" ", part).strip():
+                sum_ = zlib.crc32(text.encode("utf-8", "replace"), sum_)
+        elif not part.other and (inner := text_sums(part, sums)):
+            sum_ = zlib.crc32(inner.to_bytes(4, "little"), sum_)
+    sums[id(node)] = sum_
+    return sum_
 
 
 def _groups(nodes: list[Node]) -> list[list[Node]]:
@@ -170,29 +171,65 @@ def _size(tree: list) -> int:
     return 1 + sum(map(_size, tree[2]))
 
 
-def _common(a: list, b: list) -> list:
-    return [a[0], a[1] if a[1] == b[1] else None, [_common(a[2][i], b[2][j]) for i, j in match(a, b)[1]]]
+def _united(a: list, b: list) -> list:
+    """All nodes of two outlines, common ones once, with the pages that have them."""
+    parts, i, j = [], 0, 0
+    for x, y in [*match(a, b)[1], (len(a[2]), len(b[2]))]:
+        parts += a[2][i:x] + b[2][j:y]
+        if x < len(a[2]):
+            parts.append(_united(a[2][x], b[2][y]))
+        i, j = x + 1, y + 1
+    return [a[0], a[1] + b[1], parts]
 
 
-def merge(a: dict, b: dict) -> dict:
-    """The wrapper of all pages of two wrappers: their common nodes, each with
-    its text's checksum while that is the same everywhere. Trees that share less
-    than half of the smaller one are different templates; the one with more
-    pages stays."""
-    if match(a["tree"], b["tree"])[0] * 2 < min(_size(a["tree"]), _size(b["tree"])):
-        return max(a, b, key=lambda w: (w["pages"], json.dumps(w)))
-    return {"tree": _common(a["tree"], b["tree"]), "pages": a["pages"] + b["pages"],
-            "seen": sorted({*a["seen"], *b["seen"]})[:LEAST_PAGES]}
+def nearest(tree: list, wrappers: list[list]) -> int | None:
+    """The wrapper most like an outline. One that shares less than half of the
+    smaller tree is another layout."""
+    best, size = (0.0, None), _size(tree)
+    for k, wrapper in enumerate(wrappers):
+        common, other = match(tree, wrapper)[0], _size(wrapper)
+        if common * 2 >= min(size, other) and common / (size + other) > best[0]:
+            best = common / (size + other), k
+    return best[1]
 
 
-def _template(nodes: list[Node], own: list, wrapper: list, found: set[int]) -> None:
-    """Collect the nodes whose text is the same on all pages."""
-    groups = _groups([p for n in nodes for p in n.parts if isinstance(p, Node) and not p.other and p.tag not in INLINE])
-    for i, j in match(own, wrapper)[1]:
-        if wrapper[2][j][1] is not None:
-            found.update(map(id, groups[i]))
-        else:
-            _template(groups[i], own[2][i], wrapper[2][j], found)
+def add_outline(wrappers: list[list], tree: list) -> None:
+    """Merge an outline into the wrapper of its layout, or start a new one."""
+    k = nearest(tree, wrappers)
+    if k is None:
+        wrappers.append(tree)
+    else:
+        wrappers[k] = _united(wrappers[k], tree)
+
+
+def _frequent(tree: list) -> list:
+    """Without nodes that too few pages have for any template text."""
+    return [tree[0], tree[1], [_frequent(p) for p in tree[2] if p[1] >= LEAST_PAGES]]
+
+
+@lru_cache(4096)
+def _aligned(shape: str, wrappers: str) -> list[str | None]:
+    """For each place of an outline, parents first, its name in the host's wrappers."""
+    tree, known = json.loads(shape), json.loads(wrappers)
+    names: list[str | None] = []
+
+    def walk(own: list, wrapper: list | None, name: str | None) -> None:
+        names.append(name)
+        pairs = dict(match(own, wrapper)[1]) if wrapper else {}
+        for i, part in enumerate(own[2]):
+            j = pairs.get(i)
+            walk(part, None if j is None else wrapper[2][j], None if j is None else f"{name}.{j}")
+
+    k = nearest(tree, known)
+    walk(tree, None if k is None else known[k], None if k is None else str(k))
+    return names
+
+
+def placed(root: Node, wrappers: str) -> list[tuple[str, list[Node]]]:
+    """The page's nodes by their place in the host's wrappers; none if no layout fits."""
+    places: list[list[Node]] = []
+    shape = json.dumps(outline([root], places))
+    return [(name, nodes) for name, nodes in zip(_aligned(shape, wrappers), places) if name is not None]
 
 
 def _blocks(node: Node, template: set[int]) -> Iterator[str]:
@@ -235,62 +272,96 @@ def _main(root: Node) -> Node:
     return found[0] if len(found) == 1 else root
 
 
-def extract(page: str | None, wrapper: dict | None = None) -> str:
-    """The page's main text: blocks in page order, joined by an empty line."""
+def extract(page: str | None, wrappers: str | None = None, template: frozenset = frozenset()) -> str:
+    """The page's main text: blocks in page order, joined by an empty line.
+    ``template`` has (place, checksum) of the host's template texts, and (layout,
+    None) for each layout with enough pages to tell what varies. Other pages are
+    read from their only article or main element."""
     root = parse(page or "")
-    template: set[int] = set()
-    if wrapper and len(wrapper["seen"]) >= LEAST_PAGES and wrapper["tree"][1] is None:
-        _template([root], outline([root]), wrapper["tree"], template)
-    return "\n\n".join(_blocks(_main(root), template))
+    places = placed(root, wrappers) if wrappers and template else []
+    if not places or (places[0][0], None) not in template:
+        return "\n\n".join(_blocks(_main(root), set()))
+    sums: dict[int, int] = {}
+    text_sums(root, sums)
+    return "\n\n".join(_blocks(_main(root), {id(n) for name, nodes in places for n in nodes if (name, sums[id(n)]) in template}))
+
+
+@lru_cache(256)
+def _loaded(template: str) -> frozenset:
+    return frozenset((place, text and int(text)) for place, text in json.loads(template))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) from all rows of ``pages`` (``host``,
-    ``html``). Tasks merge the pages that they read, then partial wrappers meet
-    in two steps, so a host with most of all pages burdens no single task."""
-
-    def page_wrapper(page: str) -> dict:
-        tree = outline([parse(page)])
-        return {"tree": tree, "pages": 1, "seen": [tree[1]]}
-
-    def fold(load, emit_part: bool):
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            held: dict[str, dict] = {}
-            part = TaskContext.get().partitionId() % 32
-
-            def out() -> pd.DataFrame:
-                rows = [(h, part, json.dumps(w)) for h, w in held.items()]
-                held.clear()
-                return pd.DataFrame(rows, columns=["host", "part", "wrapper"])
-
-            for frame in frames:
-                for host, value in zip(frame["host"], frame["wrapper"]):
-                    new = load(value)
-                    held[host] = merge(held[host], new) if host in held else new
-                    if len(held) > WRAPPERS_IN_MEMORY and emit_part:
-                        yield out()
-            yield out()
+    """``host`` and ``wrappers`` (JSON, one for each layout) from all rows of
+    ``pages`` (``host``, ``html``). Equal outlines are counted first and then
+    merged in two steps, so a host with most of all pages burdens no single task."""
+
+    @F.pandas_udf("string")
+    def shape(found: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps(outline([parse(p)], [])) for p in found], dtype=object)
+
+    def counted(tree: list, n: int) -> list:
+        return [tree[0], tree[1] * n, [counted(p, n) for p in tree[2]]]
+
+    def merge(last: bool):
+        def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            wrappers: list[list] = []
+            for trees, n in sorted(zip(rows["wrappers"], rows["n"]), key=lambda r: (-r[1], r[0])):
+                for tree in json.loads(trees):
+                    add_outline(wrappers, counted(tree, n))
+            if last:
+                wrappers = [_frequent(w) for w in wrappers if w[1] >= LEAST_PAGES]
+            return pd.DataFrame({"host": [key[0]], "wrappers": [json.dumps(wrappers)], "n": [1]})
 
         return run
 
-    shape = "host string, part int, wrapper string"
-    parts = pages.select("host", F.col("html").alias("wrapper")).where("host IS NOT NULL AND length(html) > 0").mapInPandas(
-        fold(page_wrapper, True), shape)
-    for keys in (["host", "part"], ["host"]):
-        parts = parts.repartition(*keys).mapInPandas(fold(json.loads, False), shape)
-    return parts.select("host", "wrapper")
+    shapes = pages.where("host IS NOT NULL AND length(html) > 0").select("host", shape("html").alias("shape"))
+    shapes = shapes.groupBy("host", "shape").agg(F.count("*").alias("n"))
+    parts = shapes.select("host", F.concat(F.lit("["), "shape", F.lit("]")).alias("wrappers"), "n", (F.crc32("shape") % 32).alias("part"))
+    kind = "host string, wrappers string, n long"
+    parts = parts.groupBy("host", "part").applyInPandas(merge(False), kind)
+    return parts.groupBy("host").applyInPandas(merge(True), kind).drop("n")
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: the places and checksums of texts that enough of
+    its pages repeat, and each layout with enough different pages (without a
+    checksum). ``pages`` has ``host``, ``html`` and ``wrappers``."""
+
+    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for host, page, wrappers in zip(frame["host"], frame["html"], frame["wrappers"]):
+                root, sums = parse(page), {}
+                whole = text_sums(root, sums)
+                for name, nodes in placed(root, wrappers):
+                    rows += [(host, name, text or None, whole) for text in {0, *(sums[id(n)] for n in nodes)}]
+            yield pd.DataFrame(rows, columns=["host", "place", "text", "page"]).astype({"text": "Int64"})
+
+    found = pages.where("length(html) > 0 AND length(wrappers) > 2").select("host", "html", "wrappers").mapInPandas(
+        texts, "host string, place string, text long, page long")
+    counts = found.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = stored(counts, "page-texts")
+    places = counts.where("text IS NULL").select("host", "place", F.col("n").alias("pages"))
+    template = counts.where("text IS NOT NULL").join(places, ["host", "place"]).where(F.col("n") >= F.col("pages") * TEMPLATE_SHARE)
+    layouts = places.where("NOT contains(place, '.')").withColumn("text", F.lit(None).cast("long"))
+    both = template.select("host", "place", "text").unionByName(layouts.select("host", "place", "text"))
+    return both.groupBy("host").agg(F.to_json(F.collect_list(F.array(F.col("place"), F.col("text").cast("string")))).alias("template"))
 
 
 def with_main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """Append ``main_text`` to each row. A page without html has an empty one;
     one without a host is read without a wrapper."""
     pages = pages.drop("main_text").withColumn("_host", F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)))
-    wrappers = stored(host_wrappers(pages.select(F.col("_host").alias("host"), F.col(source).alias("html"))), "wrappers")
-    joined = pages.join(wrappers.withColumnRenamed("host", "_host"), "_host", "left")
+    sources = pages.select(F.col("_host").alias("host"), F.col(source).alias("html"))
+    wrappers = stored(host_wrappers(sources), "wrappers")
+    template = template_texts(sources.join(wrappers, "host"))
+    known = stored(wrappers.join(template, "host"), "templates").withColumnRenamed("host", "_host")
+    joined = pages.join(known, "_host", "left")
 
     @F.pandas_udf("string")
-    def text(found: pd.Series, wrapper: pd.Series) -> pd.Series:
-        known = {w: json.loads(w) for w in wrapper.unique() if w}
-        return pd.Series([extract(p, known.get(w)) for p, w in zip(found, wrapper)], dtype=object)
+    def text(found: pd.Series, wrappers: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([extract(p, w, _loaded(t)) if w and t else extract(p) for p, w, t in zip(found, wrappers, template)],
+                         dtype=object)
 
-    return joined.withColumn("main_text", text(source, "wrapper")).drop("_host", "wrapper")
+    return joined.withColumn("main_text", text(source, "wrappers", "template")).drop("_host", "wrappers", "template")

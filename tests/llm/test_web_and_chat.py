@@ -48,6 +48,26 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert {r.main_text for r in found} == {"Welcome to our site\n\nsame"}
 
 
+def main_texts(spark, pages):
+    rows = [(i, "https://news.example/", p, "") for i, p in enumerate(pages)]
+    found = html_extraction.with_main_text(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    return [r.main_text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_survives_pages_without_it_and_other_layouts(spark):
+    stories = [[f"story {i} part {k}" for k in range(1 + i % 4)] for i in range(60)]
+    notice = "<p>Read our terms</p>"
+    pages = []
+    for i, story in enumerate(stories):
+        body = "".join(f"<p>{s}</p>" for s in story) + (notice if i % 7 else "")
+        lead = "" if i == 3 else f"<div class=lead>{'Other words' if i == 5 else 'Welcome'}</div>"
+        pages.append(f"<body>{lead}<div class=story>{body}</div></body>" if i % 2 else
+                     f"<table><tr><td><ul><li>Start</ul><td><section><blockquote>{body}</blockquote></section></table>")
+    found = main_texts(spark, pages)
+    for i, story in enumerate(stories):
+        assert found[i] == "\n\n".join(["Other words"] * (i == 5) + story)
+
+
 class Source:
     """Bytes that can be read by range."""
 
