@@ -283,7 +283,7 @@ def extract(page: str | None, wrappers: str | None = None, template: frozenset =
         return "\n\n".join(_blocks(_main(root), set()))
     sums: dict[int, int] = {}
     text_sums(root, sums)
-    return "\n\n".join(_blocks(_main(root), {id(n) for name, nodes in places for n in nodes if (name, sums[id(n)]) in template}))
+    return "\n\n".join(_blocks(root, {id(n) for name, nodes in places for n in nodes if (name, sums[id(n)]) in template}))
 
 
 @lru_cache(256)

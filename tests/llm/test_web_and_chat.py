@@ -68,6 +68,11 @@ def test_template_survives_pages_without_it_and_other_layouts(spark):
         assert found[i] == "\n\n".join(["Other words"] * (i == 5) + story)
 
 
+def test_story_beside_a_single_article_teaser_is_kept(spark):
+    pages = [f"<body><div>Start</div><div class=story><p>story {i}</p></div><article>teaser {i}</article></body>" for i in range(20)]
+    assert main_texts(spark, pages) == [f"story {i}\n\nteaser {i}" for i in range(20)]
+
+
 class Source:
     """Bytes that can be read by range."""
 
