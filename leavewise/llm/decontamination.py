@@ -80,7 +80,7 @@ def _scan(docs: DataFrame, text: str, index: Windows) -> DataFrame:
         words, items = defaultdict(set), defaultdict(set)
         for i, length, found in windows.find(numbers.astype(np.int64), limits[1:][owners]):
             words[owners[i]].update(range(i, i + length))
-            items[owners[i]].update(map(str, found))
+            items[owners[i]].update(item for item in found if item is not None)
         all_words, all_items, all_spans = [], [], []
         for d in range(rows.num_rows):
             hit = words.get(d, set())
@@ -117,10 +117,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     window), ``items`` (ids as sorted strings), ``spans`` (hit stretches as byte
     positions in UTF-8) and ``contaminated`` (some word is hit, and at least
     one in ``one_in``). An item shorter than a window is one window; null and
-    wordless texts never match. Repeated items count once for each id."""
+    wordless texts never match. Repeated items count once for each id; the words
+    of an item without an id are hit, but ``items`` does not name it."""
     taken = {"n_words", "hit_words", "items", "spans", "n_hit", "contaminated"}
     docs = docs.drop(*[c for c in docs.columns if c.lower() in taken])
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna()
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = max(1, math.ceil(size / max_slice_bytes))
     for k in range(slices):

@@ -41,6 +41,13 @@ def test_marks_match_brute_force(spark, slice_bytes):
         i: brute_force(t) for i, t in enumerate(TEXTS)}
 
 
+def test_items_without_an_id_are_hit_but_not_named(spark):
+    docs = spark.createDataFrame([(1, f"before {LONG}"), (2, "short item")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, LONG), (None, "short item"), (2, "short item")], "item_id long, text string")
+    found = mark_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"], r.contaminated) for r in found] == [(20, [], True), (2, ["2"], True)]
+
+
 def test_spans_are_cut_out_of_the_text(spark):
     docs = spark.createDataFrame([(1, f"é, {LONG}! Ende"), (2, "clean"), (3, None)], "doc_id long, text string")
     marked = mark_contamination(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
