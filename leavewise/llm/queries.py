@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import (decontamination, exact_dedup, html_extraction, language_model, packing, simhash, token_records,
-                           toxicity)
+from leavewise.llm import (decontamination, exact_dedup, html_extraction, language_model, licenses, packing, simhash,
+                           token_records, toxicity)
 from leavewise.llm.tables import read_documents
 from leavewise.llm.tokens import vocabulary
 
@@ -62,3 +62,15 @@ def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under a language model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(read_documents(spark, tables_dir, "doc_id", "text"), ~held_out)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document. The score is the largest
+    part of a notice that stands together, 1 for a whole phrase, 0 for nothing."""
+    found = licenses.find_licenses(read_documents(spark, tables_dir, "doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts, phrases, notices = F.col("places.start"), F.col("places.label"), F.col("matches.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(phrases).alias("base_labels"), joined(F.concat(phrases, notices)).alias("labels"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"))
