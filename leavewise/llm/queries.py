@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import (decontamination, exact_dedup, html_extraction, language_model, licenses, packing, simhash,
-                           token_records, toxicity)
+from leavewise.llm import (collocations, decontamination, exact_dedup, html_extraction, language_model, licenses, packing,
+                           simhash, token_records, toxicity)
 from leavewise.llm.tables import read_documents
 from leavewise.llm.tokens import vocabulary
 
@@ -74,3 +74,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), joined(phrases).alias("base_labels"), joined(F.concat(phrases, notices)).alias("labels"),
         F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    found = collocations.best_phrases(read_documents(spark, tables_dir, "text", "lang"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
