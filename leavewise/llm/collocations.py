@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.llm.tables import stored, text_slices
-from leavewise.llm.words import WHITE_SPACE, split_words, text_bytes
+from leavewise.llm.words import WHITE_SPACE, cut_out, split_words, text_bytes, with_spaces
 
 LONGEST = 4
 MIN_COUNT = 30
@@ -60,11 +60,10 @@ def read_places(texts: pa.Array, langs: pa.Array) -> tuple[Places, pa.Array]:
     pieces = np.cumsum(BREAKS[text_bytes(texts)[0]], dtype=np.int32)[split.starts]
     joined = np.zeros(n, bool)
     joined[:-1] = (pieces[1:] == pieces[:-1]) & (owners[1:] == owners[:-1])
-    spaced = np.full(len(split.data) + n, 0x20, np.uint8)
-    spaced[np.arange(len(split.data)) + np.repeat(np.arange(n), np.diff(split.offsets))] = split.data
+    spaced, starts = with_spaces(split)
     of = known.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    return Places(codes, encoded.dictionary, joined, of[owners], spaced, split.offsets[:-1] + np.arange(n)), known.dictionary
+    return Places(codes, encoded.dictionary, joined, of[owners], spaced, starts), known.dictionary
 
 
 def word_counts(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -145,10 +144,7 @@ def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: l
                 group = (prefix >> np.uint64(20)) % np.uint64(groups)
                 last = at + length[at] - 1
                 begin, end = places.starts[at], np.append(places.starts, len(places.data))[last + 1] - 1
-                ends = np.cumsum(end - begin)
-                total = int(ends[-1]) if len(at) else 0
-                data = places.data[np.repeat(begin - ends + (end - begin), end - begin) + np.arange(total)]
-                words = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)])
+                words = cut_out(places.data, begin, end).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(group.astype(np.int32)), langs.take(pa.array(places.langs[at])).cast(pa.string()), words, pa.array(n)],
                     ["group", "lang", "words", "n"])

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 
 from leavewise.llm.components import connected
 from leavewise.llm.tables import keyed_rows, stored, with_arrow_columns, with_row_key
-from leavewise.llm.words import WHITE_SPACE, split_words
+from leavewise.llm.words import WHITE_SPACE, split_words, with_spaces
 
 SEED = 42
 #: Fingerprints of one block key that are compared at once, at most twice as many.
 TILE = 1024
+#: Shingles hashed and added up at once.
+AT_ONCE = 1 << 14
 
 
 def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -34,24 +36,22 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
     out = np.zeros(len(split.counts), np.uint64)
     if not n:
         return out
-    lengths, index = np.diff(split.offsets), np.arange(n)
-    spaced = np.full(len(split.data) + n, 0x20, np.uint8)
-    spaced[np.arange(len(split.data)) + np.repeat(index, lengths)] = split.data
-    owners = split.owners
+    index, owners, lengths = np.arange(n), split.owners, np.diff(split.offsets)
     begin, end = split.limits[:-1][owners], split.limits[1:][owners]
     heads = np.flatnonzero((end - index >= shingle) | (index == begin))
     tails = np.minimum(heads + shingle, end[heads]) - 1
-    starts = split.offsets[:-1] + index
+    spaced, starts = with_spaces(split)
     data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-    pairs = zip(starts[heads].tolist(), (starts[tails] + lengths[tails]).tolist())
-    hashes = np.fromiter((digest(data[a:b], SEED) for a, b in pairs), np.uint64, len(heads))
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    owner = owners[heads]
-    first = np.flatnonzero(np.diff(owner, prepend=-1))
-    sums = np.add.reduceat(bits, first, axis=0, dtype=np.uint32)
-    set_bits = 2 * sums > np.diff(np.append(first, len(heads)))[:, None]
-    out[owner[first]] = np.packbits(set_bits, axis=1, bitorder="little").view("<u8").ravel()
-    return out
+    owner, starts, ends = owners[heads], starts[heads], starts[tails] + lengths[tails]
+    sums = np.zeros((len(out), 64), np.int32)
+    for k in range(0, len(heads), AT_ONCE):
+        pairs = zip(starts[k:k + AT_ONCE].tolist(), ends[k:k + AT_ONCE].tolist())
+        hashes = np.fromiter((digest(data[a:b], SEED) for a, b in pairs), np.uint64)
+        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        texts, first = np.unique(owner[k:k + AT_ONCE], return_index=True)
+        sums[texts] += np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+    set_bits = 2 * sums > np.bincount(owner, minlength=len(out))[:, None]
+    return np.packbits(set_bits, axis=1, bitorder="little").view("<u8").ravel().astype(np.uint64)
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:

@@ -80,3 +80,25 @@ def split_words(texts: pa.Array, separators: np.ndarray) -> Words:
     kept = LOWER[data[inside]]
     counts = np.diff(np.searchsorted(starts, at))
     return Words(string_array(kept, offsets), kept, offsets, counts, starts, ends, at)
+
+
+def with_spaces(split: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words' bytes with one space after each word, and each word's start there."""
+    starts = split.offsets + np.arange(len(split.offsets))
+    letters = np.ones(starts[-1], bool)
+    letters[starts[1:] - 1] = False
+    data = np.full(len(letters), 0x20, np.uint8)
+    data[letters] = split.data
+    return data, starts[:-1]
+
+
+def cut_out(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, at_once: int = 1 << 16) -> pa.Array:
+    """The stretches of ``data`` between given positions, copied some at a time to bound memory."""
+    sizes = ends - begins
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    out = np.empty(offsets[-1], np.uint8)
+    for k in range(0, len(sizes), at_once):
+        a, b = offsets[k], offsets[min(k + at_once, len(sizes))]
+        shift = np.repeat(begins[k:k + at_once] - offsets[k:-1][:at_once], sizes[k:k + at_once])
+        out[a:b] = data[shift + np.arange(a, b)]
+    return string_array(out, offsets)
