@@ -37,19 +37,24 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in wanted])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch holding about ``limit`` bytes of text each
-    (one longer text stands alone), so that working memory stays bounded."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def sized_slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch whose rows' sizes add up to about ``limit``
+    (one larger row stands alone), so that working memory stays bounded."""
     ends = np.cumsum(sizes.astype(np.int64))
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(at, to - at)
         at = to
 
 
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch holding about ``limit`` bytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    return sized_slices(batch, sizes, limit)
+
+
 def with_arrow_columns(df: DataFrame, text: str, fields: list[T.StructField],
                        compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Append columns computed from Arrow batches. ``compute`` gets a slice of
@@ -82,3 +87,16 @@ def with_row_key(df: DataFrame, name: str = "_row") -> DataFrame:
     """Add a number that is unique for each row. Store the result before using
     it twice: the number belongs to one evaluation of the plan."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def least_count(table: DataFrame, most: int, n: str = "n") -> int:
+    """A count that at most ``most`` rows reach, found from their numbers by
+    magnitude, so that no task or driver has to rank the rows."""
+    level = F.floor(F.log2(n) * 16).alias("level")
+    left, least = most, 1 << 62
+    for r in table.groupBy(level).agg(F.count("*").alias("held"), F.min(n).alias("least")).orderBy(F.desc("level")).collect():
+        left -= r.held
+        if left < 0:
+            break
+        least = r.least
+    return least

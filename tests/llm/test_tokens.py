@@ -13,13 +13,12 @@ from leavewise.llm.tokens import Encoder, vocabulary
 
 # Made-up texts around white space, case, accents and special tokens.
 TEXTS = ["Plain words here, again words.", None, "", "  ", " a", "a   b \n\n  c  \n", "don't 'S x   y", "É ́x ΑΣ", "a\x1c b",
-         "<|endoftext|> no", "long " * 3000, "a\tb\r\nc", "　 wide   x"]
+         "<|endoftext|> no", "x <|endoftext|> y, z", "a  <|EndOfText|>b c", "long " * 3000, "a\tb\r\nc", "　 wide   x"]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
 def reference_ids(name, text):
     tokenizer = Tokenizer.from_str(vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
