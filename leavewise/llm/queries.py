@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm import (collocations, decontamination, exact_dedup, html_extraction, language_model, licenses, packing,
-                           simhash, token_records, toxicity)
+from leavewise.llm import (alignment, collocations, decontamination, exact_dedup, html_extraction, language_model, licenses,
+                           packing, simhash, token_records, toxicity)
 from leavewise.llm.tables import read_documents
-from leavewise.llm.tokens import vocabulary
+from leavewise.llm.tokens import model_bytes, vocabulary
 
 
 def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +80,9 @@ def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     found = collocations.best_phrases(read_documents(spark, tables_dir, "text", "lang"))
     return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.align_tokenizers(read_documents(spark, tables_dir, "doc_id", "text"), vocabulary("byte_bpe_50k.json"),
+                                      model_bytes("piece_bpe_32k.model"))

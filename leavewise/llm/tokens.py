@@ -156,7 +156,10 @@ class SpacedPieceEncoder(WordEncoder):
         self.cuttable = not any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names)
 
     def new_pieces(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.processor.encode([t[1:] for t in texts], num_threads=1)]
+        # The library adds no space to an empty text, so a space at a text's end is looked up.
+        last = [self.processor.piece_to_id(SPACE_MARK)]
+        found = self.processor.encode([t[1:] for t in texts], num_threads=1)
+        return [array("I", last if t == " " else ids).tobytes() for t, ids in zip(texts, found)]
 
     def cuts(self, texts: pa.Array, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         cuts = (data == 0x20) & self.cuttable
