@@ -153,6 +153,15 @@ def join_fragments(parts: DataFrame) -> DataFrame:
     return parts
 
 
+@lru_cache(maxsize=2)
+def written_numbers(below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers below a limit, right-aligned before one free byte, and how many they are."""
+    width, numbers = len(str(below)), np.arange(below)
+    digits = np.full((below, width + 1), ord("0"), np.uint8)
+    digits[:, :width] += (numbers[:, None] // 10 ** np.arange(width - 1, -1, -1) % 10).astype(np.uint8)
+    return digits, 1 + np.sum(numbers[:, None] >= 10 ** np.arange(1, width), axis=1).astype(np.int8)
+
+
 class Aligned:
     """The tokens of some documents, one after another, and their groups."""
 
@@ -209,11 +218,10 @@ class Aligned:
         ids, ends = np.zeros(total, np.int64), np.zeros(total, np.uint8)
         for place, values, mark in zip(places, kinds, marks):
             ids[place], ends[place] = values, mark
-        width = 1 + len(str(1 << SHIFT))
-        digits = ids[:, None] // 10 ** np.arange(width - 2, -1, -1) % 10
-        written = np.concatenate([(digits + ord("0")).astype(np.uint8), ends[:, None]], axis=1)
-        lengths = 2 + np.sum(ids[:, None] >= 10 ** np.arange(1, width - 1), axis=1)
-        text = written[np.arange(width) >= width - lengths[:, None]].tobytes()
+        digits, sizes = written_numbers(1 << int(ids.max(initial=1)).bit_length())
+        written, lengths = digits[ids], sizes[ids] + 1
+        written[:, -1] = ends
+        text = written[np.arange(written.shape[1]) >= written.shape[1] - lengths[:, None]].tobytes()
         at = np.concatenate(([0], np.cumsum(lengths)))[self.at[0] + self.at[1]].tolist()
         return [hashlib.sha256(text[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
 
