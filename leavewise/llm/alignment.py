@@ -12,7 +12,7 @@ tree of Spark tasks. Most documents are a single range."""
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +32,12 @@ FREQUENT_PAIRS = 500_000
 #: Ids of the second tokenizer, and so of any, must be below 2 ** SHIFT.
 SHIFT = 20
 #: Bytes of ids handled at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Pieces of text whose ids each encoder remembers.
+MEMORY_PIECES = 150_000
 PARTS = ["a", "a_ends", "b", "b_ends"]
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+SUMMARY = "doc_id {}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, links array<long>"
 FRAGMENT = "_row long, doc_id {}, part int, a binary, a_ends binary, b binary, b_ends binary, differs boolean"
 
 
@@ -61,8 +65,8 @@ class Tokenizer:
 @lru_cache(maxsize=1)
 def tokenizers(content: str, model: bytes) -> tuple[Tokenizer, Tokenizer]:
     """Both tokenizers, once for each Python worker."""
-    return (Tokenizer(Encoder(content, added_as_text=True), byte_level_tokens(content)),
-            Tokenizer(SpacedPieceEncoder(model), piece_tokens(model)))
+    return (Tokenizer(Encoder(content, added_as_text=True, memory=MEMORY_PIECES), byte_level_tokens(content)),
+            Tokenizer(SpacedPieceEncoder(model, MEMORY_PIECES), piece_tokens(model)))
 
 
 def byte_ranges(text: bytes, size: int) -> list[tuple[int, int, int, int]]:
@@ -106,7 +110,7 @@ def fragments(texts: pa.Array, begins: np.ndarray, ends: np.ndarray, pair: tuple
 
 
 def aligned(docs: DataFrame, vocabulary: str, model: bytes, id_column: str, text: str, range_bytes: int) -> DataFrame:
-    """One row for each row of ``docs`` with its joined fragment; stored."""
+    """One row for each row of ``docs`` with what its groups hold; stored."""
     kind = docs.schema[id_column].dataType.simpleString()
     spaced = F.when(F.length(text) > 0, F.concat(F.lit(" "), F.col(text))).otherwise("")
     rows = with_row_key(docs.select(F.col(id_column).alias("doc_id"), spaced.alias("text")))
@@ -123,21 +127,30 @@ def aligned(docs: DataFrame, vocabulary: str, model: bytes, id_column: str, text
                             ["_row", "doc_id", "text", "part", "begin", "end"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizers(vocabulary, model)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                made = fragments(part["text"], part["begin"].to_numpy(), part["end"].to_numpy(), pair)
+                made = fragments(part["text"], part["begin"].to_numpy(), part["end"].to_numpy(), tokenizers(vocabulary, model))
                 yield pa.RecordBatch.from_arrays([part["_row"], part["doc_id"], part["part"], *made],
                                                  ["_row", "doc_id", "part", *PARTS, "differs"])
 
-    short = rows.where("NOT long").select("_row", "doc_id", "text", F.lit(0).alias("part"), F.lit(0).cast("long").alias("begin"),
-                                          F.octet_length("text").cast("long").alias("end"))
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                ends = pc.binary_length(part["text"]).to_numpy(zero_copy_only=False)
+                made = fragments(part["text"], np.zeros(len(ends), np.int64), ends, tokenizers(vocabulary, model))
+                yield summary(part["doc_id"], Aligned(pa.RecordBatch.from_arrays(made[:-1], PARTS)))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in sized_slices(batch, pc.binary_length(batch["a"]).to_numpy(zero_copy_only=False), SLICE_BYTES):
+                yield summary(rows["doc_id"], Aligned(rows))
+
+    whole = rows.where("NOT long").select("doc_id", "text").mapInArrow(read_whole, SUMMARY.format(kind))
     ranges = rows.where("long").drop("long").mapInArrow(
         cut, f"_row long, doc_id {kind}, text string, part int, begin long, end long").repartition("_row", "part")
-    whole = short.mapInArrow(read, FRAGMENT.format(kind))
-    parts = stored(ranges.mapInArrow(read, FRAGMENT.format(kind)), "fragments")
-    return stored(whole.unionByName(join_fragments(parts)).select("doc_id", *[
-        F.when(F.col("differs"), F.lit(b"")).otherwise(F.col(c)).alias(c) for c in PARTS]), "alignments")
+    joined = join_fragments(stored(ranges.mapInArrow(read, FRAGMENT.format(kind)), "fragments")).select("doc_id", *[
+        F.when(F.col("differs"), F.lit(b"")).otherwise(F.col(c)).alias(c) for c in PARTS])
+    return stored(whole.unionByName(joined.mapInArrow(summarise, SUMMARY.format(kind))), "alignments")
 
 
 def join_fragments(parts: DataFrame) -> DataFrame:
@@ -226,21 +239,21 @@ class Aligned:
         return [hashlib.sha256(text[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from sized_slices(batch, pc.binary_length(batch["a"]).to_numpy(zero_copy_only=False), SLICE_BYTES)
+def summary(doc_ids: pa.Array, held: Aligned) -> pa.RecordBatch:
+    """Token, group and link numbers of some documents, the digest of their
+    groups, and their different id pairs with the links of each."""
+    owner, pair, links = held.pairs()
+    limits = pa.array(np.searchsorted(owner, np.arange(len(doc_ids) + 1)).astype(np.int32))
+    numbers = [np.diff(held.at[0]), np.diff(held.at[1]), np.diff(held.groups), np.bincount(owner, links, len(doc_ids)).astype(np.int64)]
+    lists = [pa.ListArray.from_arrays(limits, pa.array(x)) for x in (pair, links)]
+    return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, numbers), pa.array(held.digests(), pa.string()), *lists],
+                                      ["doc_id", *NUMBERS, "groups_sha256", "pairs", "links"])
 
 
 def pair_counts(table: DataFrame) -> DataFrame:
     """``pair``, the number ``n`` of documents that link it, and whether no other
     pair with the same first id has more; stored."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
-            pairs, n = np.unique(Aligned(rows).pairs()[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    counts = table.select(*PARTS).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = table.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
     same = Window.partitionBy(F.shiftright("pair", SHIFT))
     return stored(counts.select("pair", "n", (F.col("n") == F.max("n").over(same)).alias("best")), "pair-counts")
 
@@ -250,8 +263,8 @@ def align_tokenizers(docs: DataFrame, vocabulary: str, model: bytes, id_column:
     """One row for each row of ``docs``: ``doc_id``, tokens of both tokenizers
     ``n_a`` and ``n_b``, ``n_groups``, ``n_links`` (pairs of tokens in one
     group), ``n_best`` (links whose id pair is the commonest of its first id),
-    ``count_sum`` (over the links, how many documents link the same ids),
-    ``groups_sha256``, and the fragment's own columns.
+    ``count_sum`` (over the links, how many documents link the same ids) and
+    ``groups_sha256`` (of the groups written like ``1,2|3;4|5,6``).
 
     ``vocabulary`` is a byte-level one of the ``tokenizers`` library and
     ``model`` a ``sentencepiece`` one; both read a text with one space before
@@ -260,31 +273,29 @@ def align_tokenizers(docs: DataFrame, vocabulary: str, model: bytes, id_column:
     table = aligned(docs, vocabulary, model, id_column, text, range_bytes)
     counts = pair_counts(table)
     kept = counts.where(F.col("n") >= least_count(counts, frequent_pairs)).toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(kept[c].to_numpy() for c in ("pair", "n", "best")))
+    shared = docs.sparkSession.sparkContext.broadcast([np.append(kept[c].to_numpy(), 0) for c in ("pair", "n", "best")])
     kind = table.schema["doc_id"].dataType.simpleString()
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for rows in _slices(batches):
-            held = Aligned(rows)
-            owner, pair, links = held.pairs()
-            at = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
-            known = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
-            sums: Callable = lambda weights, chosen: np.bincount(owner[chosen], weights, rows.num_rows).astype(np.int64)
-            found = [np.diff(held.at[0]), np.diff(held.at[1]), np.diff(held.groups), sums(links, slice(None)),
-                     sums((links * best[at])[known] if len(pairs) else links[:0], known), sums((links * n[at])[known] if len(pairs) else links[:0], known)]
-            rare = np.concatenate(([0], np.cumsum(np.bincount(owner[~known], minlength=rows.num_rows)))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(rare), pa.array(x[~known])) for x in (pair, links)]
-            yield pa.RecordBatch.from_arrays([rows["_row"], rows["doc_id"], *map(pa.array, found), pa.array(held.digests()), *lists],
-                                             ["_row", "doc_id", *names, "groups_sha256", "rare", "links"])
+        for batch in batches:
+            for rows in sized_slices(batch, pc.list_value_length(batch["pairs"]).to_numpy(zero_copy_only=False), SLICE_BYTES // 8):
+                owner = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["pairs"]).to_numpy(zero_copy_only=False))
+                pair, links = (rows[c].flatten().to_numpy(zero_copy_only=False) for c in ("pairs", "links"))
+                at = np.searchsorted(pairs[:-1], pair)
+                known = (pairs[at] == pair) & (at < len(pairs) - 1)
+                add = lambda values: pa.array(np.bincount(owner, links * values[at] * known, rows.num_rows).astype(np.int64))
+                rare = pa.array(np.concatenate(([0], np.cumsum(np.bincount(owner[~known], minlength=rows.num_rows)))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(rare, pa.array(x[~known])) for x in (pair, links)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows[c] for c in ("_row", "doc_id", *NUMBERS, "groups_sha256")), *lists, add(best), add(n)],
+                    ["_row", "doc_id", *NUMBERS, "groups_sha256", "pairs", "links", "n_best", "count_sum"])
 
     described = stored(with_row_key(table).mapInArrow(
-        describe, f"_row long, doc_id {kind}, {', '.join(f'{c} long' for c in names)}, groups_sha256 string, "
-                  "rare array<long>, links array<long>"), "aligned-documents")
-    each = described.select("_row", F.explode(F.arrays_zip("rare", "links")).alias("x")).select("_row", F.col("x.rare").alias("pair"), "x.links")
-    more = each.join(counts, "pair").groupBy("_row").agg(
+        look_up, f"_row long, {SUMMARY.format(kind)}, n_best long, count_sum long"), "aligned-documents")
+    each = described.select("_row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("_row", "x.*")
+    more = each.join(counts, each["pairs"] == counts["pair"]).groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more_sum"))
     added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return described.join(more, "_row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", added("n_best", "more_best"), added("count_sum", "more_sum"), "groups_sha256")
+        "doc_id", *NUMBERS, added("n_best", "more_best"), added("count_sum", "more_sum"), "groups_sha256")

@@ -33,7 +33,9 @@ MOST_PHRASES = 2000
 #: A phrase goes if a longer one has at least so many hundredths of its places.
 ABSORBED_PERCENT = 80
 #: Places in a group, which one task holds at a time.
-GROUP_PLACES = 250_000
+GROUP_PLACES = 100_000
+#: Bytes of text within which equal places are counted together.
+SLICE_BYTES = 2 << 20
 BITMAP_BITS = 1 << 24
 SEED = 42
 
@@ -119,7 +121,7 @@ def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: l
         bits, names = shared.value
         over = pa.array(names, pa.large_string())
         for batch in batches:
-            for rows in text_slices(batch, text):
+            for rows in text_slices(batch, text, SLICE_BYTES):
                 places, langs = read_places(rows.column(text), rows.column(lang))
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in places.names.to_pylist()), np.uint64, len(places.names))
                 held = hashes.view(np.int64) % BITMAP_BITS

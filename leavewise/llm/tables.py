@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from leavewise.sources.storage import new_work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

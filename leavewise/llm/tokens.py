@@ -53,7 +53,8 @@ class WordEncoder:
     """Encodes each distinct piece of a batch once. A tokenizer says where texts
     may be cut and what ids a piece has."""
 
-    def __init__(self) -> None:
+    def __init__(self, memory: int):
+        self.memory = memory
         self.known: dict[str, bytes] = {}
 
     def cuts(self, texts: pa.Array, data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ class WordEncoder:
         new = self.new_pieces(names)
         for i, ids in zip(missing, new):
             found[i] = ids
-        room = MEMORY_PIECES - len(self.known)
+        room = self.memory - len(self.known)
         self.known.update(zip(names[:room], new[:room]))
         return found
 
@@ -98,8 +99,8 @@ class Encoder(WordEncoder):
     inside a text become those tokens, as the library does by itself, or
     ordinary text if ``added_as_text``."""
 
-    def __init__(self, content: str, added_as_text: bool = False):
-        super().__init__()
+    def __init__(self, content: str, added_as_text: bool = False, memory: int = MEMORY_PIECES):
+        super().__init__(memory)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -147,8 +148,8 @@ class SpacedPieceEncoder(WordEncoder):
     such a model puts before a text by itself. None of its pieces may continue
     past a space, so texts are cut where spaces begin."""
 
-    def __init__(self, model: bytes):
-        super().__init__()
+    def __init__(self, model: bytes, memory: int = MEMORY_PIECES):
+        super().__init__(memory)
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
