@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leavewise.llm.tables import stored, text_slices
+from leavewise.llm.tables import hash_bitmap, in_bitmap, stored, text_slices
 from leavewise.llm.words import WHITE_SPACE, cut_out, split_words, text_bytes, with_spaces
 
 LONGEST = 4
@@ -87,14 +87,8 @@ def word_counts(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 def frequent_words(words: DataFrame, least: int) -> np.ndarray:
     """Bitmap of the hashes of all words that some language has ``least`` times."""
-    place = F.pmod(F.xxhash64("phrase"), F.lit(BITMAP_BITS)) + 1
-    parts = words.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    out = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for r in parts:
-        bits = np.frombuffer(bytes(r.bits), np.uint8)
-        out[(r.part - 1) * len(bits):r.part * len(bits)] = bits
-    return out
+    held = words.where(F.col("n") >= least)
+    return hash_bitmap(held.select(F.pmod(F.xxhash64("phrase"), F.lit(BITMAP_BITS)).alias("place")), BITMAP_BITS)
 
 
 def _combined(places: Places, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +118,7 @@ def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: l
             for rows in text_slices(batch, text, SLICE_BYTES):
                 places, langs = read_places(rows.column(text), rows.column(lang))
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in places.names.to_pylist()), np.uint64, len(places.names))
-                held = hashes.view(np.int64) % BITMAP_BITS
-                kept = (bits[held >> 3] >> (held & 7).astype(np.uint8) & 1).astype(bool)[places.codes]
+                kept = in_bitmap(bits, hashes.view(np.int64) % BITMAP_BITS)[places.codes]
                 after = np.zeros(len(kept) + LONGEST, bool)
                 after[:len(kept)] = places.joined & kept
                 after[:len(kept) - 1] &= kept[1:]

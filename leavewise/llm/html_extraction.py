@@ -5,9 +5,11 @@ are aligned by simple tree matching, which finds the largest common part with th
 order of siblings kept, and merged into one wrapper for each layout. Then every
 page is laid over its wrapper, and for each place in it Spark counts how many
 different pages hold the same text there. Texts that a good share of these pages
-repeat are template; what varies is content. Containers that by their tag, role
-or class hold menus, adverts, forms, reader comments and the like are no content
-either.
+repeat are template; what varies is content. So are places that hold
+little but links on most pages. Elements that by their tag or role hold menus,
+forms and the like are no content either. A class or id that names such a
+container (adverts, notices, reader comments) counts only if the page has other
+text to speak of.
 
 Neighbouring siblings of the same kind (paragraphs, list entries) share one place
 in the wrapper, but the text of each is counted by itself."""
@@ -20,6 +22,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,7 +37,7 @@ TEMPLATE_SHARE = 0.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 _DIGITS = re.compile(r"\d+")
@@ -48,29 +51,54 @@ CONTAINERS = frozenset("html body div section article main aside nav header foot
 #: Elements that never hold article text.
 OTHER_TAGS = frozenset("head nav footer aside form button select menu dialog object".split())
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-#: Words in a class or id that mark such a container.
+#: Words that name such a container in a class or id, alone or joined to each other or to one of the neutral words.
 OTHER_CLASSES = frozenset("ad ads adv advert advertisement sponsored sponsor promo banner sidebar menu nav navbar navigation "
                           "breadcrumb breadcrumbs footer comment comments disqus respond cookie cookies consent notice notices "
                           "newsletter subscribe signup popup modal share sharing social related recommended widget".split())
+NEUTRAL_WORDS = frozenset("area bar block box container content inner items left list main outer page primary right row section "
+                          "site slot text top bottom unit wrap wrapper".split())
+#: Such a container keeps its text if the rest of the page has less than one in so many characters of it.
+LEAST_REST = 20
+#: A place holds links if so much of its text is in links, on ``TEMPLATE_SHARE`` of the pages.
+LINK_SHARE = 0.9
+LINKS = -1
+#: Elements nested deeper are read as if they stood side by side.
+DEEPEST = 200
 
 
 class Node:
     """An element. ``parts`` holds its text and elements in page order."""
 
-    __slots__ = ("tag", "kind", "other", "parts")
+    __slots__ = ("tag", "kind", "other", "named", "parts")
 
-    def __init__(self, tag: str, kind: str, other: bool):
-        self.tag, self.kind, self.other, self.parts = tag, kind, other, []
+    def __init__(self, tag: str, kind: str, other: bool, named: bool = False):
+        self.tag, self.kind, self.other, self.named, self.parts = tag, kind, other, named, []
+
+
+class Text(NamedTuple):
+    """A node's text: its checksum (0 if it has none), characters, and those in links."""
+
+    sum: int
+    chars: int
+    linked: int
+
+
+def _names_other(names: str) -> bool:
+    """Whether a class or id consists of words for such a container."""
+    for name in names.split():
+        words = set(filter(None, re.split(r"[^a-z]+", name)))
+        if words & OTHER_CLASSES and words <= OTHER_CLASSES | NEUTRAL_WORDS:
+            return True
+    return False
 
 
 def _element(tag: str, attributes: str, within: list[Node]) -> Node:
     found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTES.findall(attributes)} if attributes else {}
     names = f"{found.get('class', '')} {found.get('id', '')}"
-    words = set(re.split(r"[^a-z0-9]+", names))
     other = (tag in OTHER_TAGS or tag == "header" and not any(n.tag in ("article", "main") for n in within)
-             or found.get("role") in OTHER_ROLES or "hidden" in found or found.get("aria-hidden") == "true"
-             or tag not in ("html", "body", "article", "main") and bool(words & OTHER_CLASSES))
-    return Node(tag, f"{tag}.{_DIGITS.sub('', found.get('class', ''))}", other)
+             or found.get("role") in OTHER_ROLES or "hidden" in found or found.get("aria-hidden") == "true")
+    named = tag not in ("html", "body", "article", "main") and _names_other(names)
+    return Node(tag, f"{tag}.{_DIGITS.sub('', found.get('class', ''))}", other, named)
 
 
 def parse(page: str) -> Node:
@@ -78,9 +106,19 @@ def parse(page: str) -> Node:
     styles, comments and the title are left out."""
     root = Node("", "", False)
     open_nodes, at = [root], 0
+
+    def put(part: str) -> None:
+        if len(open_nodes) > DEEPEST:
+            node = open_nodes[-1]
+            own = Node(node.tag, node.kind, node.other, node.named)
+            own.parts.append(part)
+            open_nodes[DEEPEST - 1].parts.append(own)
+        else:
+            open_nodes[-1].parts.append(part)
+
     for m in _MARKUP.finditer(page):
         if m.start() > at:
-            open_nodes[-1].parts.append(page[at:m.start()])
+            put(page[at:m.start()])
         at = m.end()
         if not m[3]:
             continue
@@ -94,7 +132,7 @@ def parse(page: str) -> Node:
                     break
             continue
         if tag == "br":
-            open_nodes[-1].parts.append("\n")
+            put("\n")
         if tag in VOID:
             continue
         ended = CLOSES.get(tag, set()) if tag in INLINE or tag in CLOSES else {"p"}
@@ -105,10 +143,14 @@ def parse(page: str) -> Node:
             if open_nodes[k].tag in CONTAINERS:
                 break
         node = _element(tag, m[4], open_nodes)
-        open_nodes[-1].parts.append(node)
+        if len(open_nodes) >= DEEPEST:
+            node.other |= open_nodes[-1].other
+            node.named |= open_nodes[-1].named
+        else:
+            open_nodes[-1].parts.append(node)
         open_nodes.append(node)
     if at < len(page):
-        open_nodes[-1].parts.append(page[at:])
+        put(page[at:])
     return root
 
 
@@ -120,17 +162,25 @@ def outline(nodes: list[Node], places: list[list[Node]]) -> list:
     return [nodes[0].kind, 1, [outline(group, places) for group in _groups(inner)]]
 
 
-def text_sums(node: Node, sums: dict[int, int]) -> int:
-    """Checksum of a node's text, 0 if it has none; ``sums`` gets those of all nodes in it."""
-    sum_ = 0
+def read_texts(node: Node, texts: dict[int, Text], in_link: bool = False) -> Text:
+    """A node's text; ``texts`` gets those of all nodes in it."""
+    sum_ = chars = linked = 0
+    in_link |= node.tag == "a"
     for part in node.parts:
         if isinstance(part, str):
             if text := _SPACE.sub(" ", part).strip():
                 sum_ = zlib.crc32(text.encode("utf-8", "replace"), sum_)
-        elif not part.other and (inner := text_sums(part, sums)):
-            sum_ = zlib.crc32(inner.to_bytes(4, "little"), sum_)
-    sums[id(node)] = sum_
-    return sum_
+                chars += len(text)
+                linked += len(text) * in_link
+        elif not part.other and (inner := read_texts(part, texts, in_link)).sum:
+            sum_ = zlib.crc32(inner.sum.to_bytes(4, "little"), sum_)
+            chars, linked = chars + inner.chars, linked + inner.linked
+    texts[id(node)] = Text(sum_, chars, linked)
+    return texts[id(node)]
+
+
+def holds_links(text: Text) -> bool:
+    return text.chars > 0 and text.linked >= LINK_SHARE * text.chars
 
 
 def _groups(nodes: list[Node]) -> list[list[Node]]:
@@ -260,8 +310,8 @@ def _blocks(node: Node, template: set[int]) -> Iterator[str]:
     yield from flush()
 
 
-def _main(root: Node) -> Node:
-    """The page's only article or main element, else the whole page."""
+def _main(root: Node, texts: dict[int, Text]) -> Node:
+    """The page's only article or main element if it has most of the text, else the whole page."""
     found, todo = [], [root]
     while todo:
         node = todo.pop()
@@ -269,21 +319,36 @@ def _main(root: Node) -> Node:
             found.append(node)
         elif not node.other:
             todo.extend(p for p in node.parts if isinstance(p, Node))
-    return found[0] if len(found) == 1 else root
+    return found[0] if len(found) == 1 and texts[id(found[0])].chars * 2 > texts[id(root)].chars else root
+
+
+def _named(root: Node, texts: dict[int, Text], template: set[int]) -> set[int]:
+    """Containers that their class or id tells from content, if the rest of the page has enough text."""
+    found, lost, todo = set(), 0, [root]
+    while todo:
+        node = todo.pop()
+        if node.named or id(node) in template:
+            lost += texts[id(node)].chars
+            found |= {id(node)} if node.named else set()
+        else:
+            todo.extend(p for p in node.parts if isinstance(p, Node) and not p.other)
+    within = sum(texts[i].chars for i in found if i not in template)
+    return found if (texts[id(root)].chars - lost) * LEAST_REST >= within else set()
 
 
 def extract(page: str | None, wrappers: str | None = None, template: frozenset = frozenset()) -> str:
     """The page's main text: blocks in page order, joined by an empty line.
-    ``template`` has (place, checksum) of the host's template texts, and (layout,
-    None) for each layout with enough pages to tell what varies. Other pages are
-    read from their only article or main element."""
-    root = parse(page or "")
+    ``template`` has (place, checksum) of the host's template texts, (place,
+    ``LINKS``) for places of links, and (layout, None) for each layout with enough
+    pages to tell what varies. Other pages are judged by their own text."""
+    root, texts = parse(page or ""), {}
+    read_texts(root, texts)
     places = placed(root, wrappers) if wrappers and template else []
-    if not places or (places[0][0], None) not in template:
-        return "\n\n".join(_blocks(_main(root), set()))
-    sums: dict[int, int] = {}
-    text_sums(root, sums)
-    return "\n\n".join(_blocks(root, {id(n) for name, nodes in places for n in nodes if (name, sums[id(n)]) in template}))
+    dropped = {id(n) for name, nodes in places for n in nodes
+               if (name, texts[id(n)].sum) in template or (name, LINKS) in template and holds_links(texts[id(n)])}
+    dropped |= _named(root, texts, dropped)
+    known = places and (places[0][0], None) in template
+    return "\n\n".join(_blocks(root if known else _main(root, texts), dropped))
 
 
 @lru_cache(256)
@@ -332,10 +397,11 @@ def template_texts(pages: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for host, page, wrappers in zip(frame["host"], frame["html"], frame["wrappers"]):
-                root, sums = parse(page), {}
-                whole = text_sums(root, sums)
+                root, held = parse(page), {}
+                whole = read_texts(root, held).sum
                 for name, nodes in placed(root, wrappers):
-                    rows += [(host, name, text or None, whole) for text in {0, *(sums[id(n)] for n in nodes)}]
+                    own = [held[id(n)] for n in nodes]
+                    rows += [(host, name, text or None, whole) for text in {0, *(t.sum for t in own), LINKS * any(map(holds_links, own))}]
             yield pd.DataFrame(rows, columns=["host", "place", "text", "page"]).astype({"text": "Int64"})
 
     found = pages.where("length(html) > 0 AND length(wrappers) > 2").select("host", "html", "wrappers").mapInPandas(

@@ -100,3 +100,18 @@ def least_count(table: DataFrame, most: int, n: str = "n") -> int:
             break
         least = r.least
     return least
+
+
+def hash_bitmap(places: DataFrame, bits: int) -> np.ndarray:
+    """Bits of all numbers in the column ``place``, from 0 to ``bits``, as bytes."""
+    place = F.col("place") + 1
+    out = np.zeros(bits // 8, np.uint8)
+    for r in places.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held")).toLocalIterator():
+        held = np.frombuffer(bytes(r.held), np.uint8)
+        out[(r.part - 1) * len(held):r.part * len(held)] = held
+    return out
+
+
+def in_bitmap(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)

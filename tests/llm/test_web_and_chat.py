@@ -3,6 +3,7 @@
 import hashlib
 import io
 import random
+import time
 import zipfile
 
 import pytest
@@ -24,7 +25,11 @@ def page(body, menu="Home", more=""):
     ("<article><header><h1>T</h1></header><p>x</p><aside>no</aside><div class='post comments'>no</div><form>no</form></article>", "T\n\nx"),
     ("<p>a</p><script>var t='<p>no</p>';</script><!-- <p>no --><div class='cookie-notice'>no</div><ul><li>b<li>c</ul>", "a\n\nb\n\nc"),
     ("<p>open <b>bold<p>next <i>x", "open bold\n\nnext x"), ("<div hidden>no</div><div title='a > b'>yes</div>", "yes"),
-    ("<p>5 < 6 and 7 > 3</p>", "5 < 6 and 7 > 3"),
+    ("<p>5 < 6 and 7 > 3</p>", "5 < 6 and 7 > 3"), ("<p title=it's>one</p><p title=\"it>two</p>", "one\n\ntwo"), ("a<p x='", "a"),
+    ("<h1>T</h1><div class='share-price'>a</div><div class='post social-policy'>b</div><section id=comment-on-budget>c</section>", "T\n\na\n\nb\n\nc"),
+    ("<h1>T</h1><div class=share>" + "long story " * 30 + "</div>", "T\n\n" + ("long story " * 30).strip()),
+    ("<div class=story><p>the whole story</div><article>teaser</article>", "the whole story\n\nteaser"),
+    ("<div>a" * 10_000 + "</div>b" * 10_000, "\n\n".join(["a"] * 10_000 + ["b"] * 10_000)),
 ])
 def test_extract_one_page(html, text):
     assert extract(html) == text
@@ -73,6 +78,49 @@ def test_story_beside_a_single_article_teaser_is_kept(spark):
     assert main_texts(spark, pages) == [f"story {i}\n\nteaser {i}" for i in range(20)]
 
 
+def test_places_of_links_are_no_content(spark):
+    links = lambda i: "".join(f"<li><a href=/{k}>see {i * k}</a></li>" for k in range(1, 5))
+    pages = [f"<div><p>story {i} <a>with a link</a></p></div><ul>{links(i)}</ul>" for i in range(20)]
+    assert main_texts(spark, pages) == [f"story {i} with a link" for i in range(20)]
+
+
+def test_broken_markup_takes_linear_time():
+    begin = time.process_time()
+    for page in ("<a x=\"" * 60_000, "<a x='y" * 60_000, "<a" * 150_000, "<!-- " * 60_000, "<a =" * 100_000, "</b>" * 60_000):
+        extract(page)
+    assert time.process_time() - begin < 20
+
+
+def small_trees(chance, size):
+    tree = [chance.choice("ab"), 1, []]
+    for _ in range(size):
+        at = tree
+        while at[2] and chance.random() < 0.6:
+            at = chance.choice(at[2])
+        at[2].insert(chance.randrange(len(at[2]) + 1), [chance.choice("ab"), 1, []])
+    return tree
+
+
+def largest_common_part(a, b):
+    """Every choice of partners for the parts, in order."""
+    if a[0] != b[0]:
+        return 0
+
+    def best(x, y):
+        return max((largest_common_part(x[i], y[j]) + best(x[i + 1:], y[j + 1:]) for i in range(len(x)) for j in range(len(y))
+                    if x[i][0] == y[j][0]), default=0)
+
+    return 1 + best(a[2], b[2])
+
+
+def test_tree_matching_equals_exhaustive_search():
+    chance = random.Random(6)
+    for _ in range(300):
+        a, b = small_trees(chance, chance.randrange(8)), small_trees(chance, chance.randrange(8))
+        b[0] = a[0]
+        assert html_extraction.match(a, b)[0] == largest_common_part(a, b)
+
+
 class Source:
     """Bytes that can be read by range."""
 
