@@ -311,7 +311,7 @@ def _blocks(node: Node, template: set[int]) -> Iterator[str]:
 
 
 def _main(root: Node, texts: dict[int, Text]) -> Node:
-    """The page's only article or main element if it has most of the text, else the whole page."""
+    """The page's only article or main element if it has over a third of the text, else the whole page."""
     found, todo = [], [root]
     while todo:
         node = todo.pop()
@@ -319,7 +319,7 @@ def _main(root: Node, texts: dict[int, Text]) -> Node:
             found.append(node)
         elif not node.other:
             todo.extend(p for p in node.parts if isinstance(p, Node))
-    return found[0] if len(found) == 1 and texts[id(found[0])].chars * 2 > texts[id(root)].chars else root
+    return found[0] if len(found) == 1 and texts[id(found[0])].chars * 3 > texts[id(root)].chars else root
 
 
 def _named(root: Node, texts: dict[int, Text], template: set[int]) -> set[int]:
