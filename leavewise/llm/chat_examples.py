@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.sources.storage import new_work_dir
@@ -42,31 +42,35 @@ def format_turn(role: str, text: str) -> tuple[str, int]:
     return f"{head}{escape(text)}</s>", len(head)
 
 
+def _conversation_id() -> Column:
+    return F.when(~F.startswith("conversation", F.lit("row ")), F.col("conversation")).cast("long").alias("conv_id")
+
+
 def training_examples(turns: DataFrame) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``; others are
-    ignored). One row for each reply: ``conv_id``, ``example``, ``text`` with all
+    ignored). One row for each reply: ``conv_id``, ``conversation`` (a key that rows
+    without an id have too), ``example``, ``text`` with all
     turns before the reply and the reply itself, ``shared_chars`` (how much of its
     beginning the example before holds too) and the trainable ``loss_start`` and
     ``loss_end``. Turns after the last reply belong to no example; they form a row
     of their own whose loss positions are null. Null texts and roles count as
-    empty; turns of equal number are ordered by role and text, and rows without a
-    ``conv_id`` form one conversation. Conversations are read turn by turn, and a
+    empty; turns of equal number are ordered by role and text, and a row without a
+    ``conv_id`` is a conversation of its own. Conversations are read turn by turn, and a
     task holds one example and a few megabytes of finished ones."""
-    names = ["conv_id", "example", "text", "shared_chars", "loss_start", "loss_end"]
+    names = ["conversation", "example", "text", "shared_chars", "loss_start", "loss_end"]
 
     def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in ("conv_id", "loss_start", "loss_end")})
+        return pd.DataFrame(rows, columns=names).astype({c: "Int64" for c in ("loss_start", "loss_end")})
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, whole, new, number = None, "", [], 0
         out, held = [], 0
         for frame in frames:
-            for conv, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
-                conv = None if pd.isna(conv) else int(conv)
-                if (conv,) != now:
+            for conv, role, text in zip(frame["conversation"], frame["role"], frame["text"]):
+                if conv != now:
                     if new:
-                        out.append((now[0], number, "".join(new), 0, None, None))
-                    now, whole, new, number = (conv,), "", [], 0
+                        out.append((now, number, "".join(new), 0, None, None))
+                    now, whole, new, number = conv, "", [], 0
                 turn, begin = format_turn(role or "", text or "")
                 new.append(turn)
                 if role == TRAINABLE:
@@ -77,13 +81,16 @@ def training_examples(turns: DataFrame) -> DataFrame:
                     yield table(out)
                     out, held = [], 0
         if new:
-            out.append((now[0], number, "".join(new), 0, None, None))
+            out.append((now, number, "".join(new), 0, None, None))
         yield table(out)
 
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
-    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return rows.drop("turn").mapInPandas(
-        examples, "conv_id long, example int, text string, shared_chars long, loss_start long, loss_end long")
+    # Ids travel as text: next to a null, pandas would turn numbers into floats.
+    alone = F.concat(F.lit("row "), F.monotonically_increasing_id())
+    rows = turns.select(F.coalesce(F.col("conv_id").cast("long").cast("string"), alone).alias("conversation"), "turn", "role", "text")
+    rows = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text")
+    made = rows.drop("turn").mapInPandas(
+        examples, "conversation string, example int, text string, shared_chars long, loss_start long, loss_end long")
+    return made.select(_conversation_id(), "*")
 
 
 def write_examples(examples: DataFrame) -> DataFrame:
@@ -108,19 +115,18 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` of all trainable text, ``n_examples`` and
     ``formatted_chars`` (of all rows, with every example's context). Only the
     turns that an example adds are brought together by conversation."""
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "n_examples", "formatted_chars"]
+    names = ["conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "n_examples", "formatted_chars"]
 
     def digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now = None
-        end = lambda: (now[0], turns, said.hexdigest(), chars, loss.hexdigest(), replies, size)
+        end = lambda: (now, turns, said.hexdigest(), chars, loss.hexdigest(), replies, size)
         for frame in frames:
             out = []
-            for conv, text, a, b, whole in zip(*(frame[c] for c in ("conv_id", "text", "loss_start", "loss_end", "chars"))):
-                conv = None if pd.isna(conv) else int(conv)
-                if (conv,) != now:
+            for conv, text, a, b, whole in zip(*(frame[c] for c in ("conversation", "text", "loss_start", "loss_end", "chars"))):
+                if conv != now:
                     if now:
                         out.append(end())
-                    now, turns, chars, replies, size = (conv,), 0, 0, 0, 0
+                    now, turns, chars, replies, size = conv, 0, 0, 0, 0
                     said, loss = hashlib.sha256(), hashlib.sha256()
                 for role, content in read_turns(text):
                     said.update(f"{role}\n{content}\n".encode())
@@ -130,14 +136,15 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
                     loss.update(learned.encode())
                     chars, replies = chars + len(learned), replies + 1
                 size += int(whole)
-            yield pd.DataFrame(out, columns=names).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(out, columns=names)
         if now:
-            yield pd.DataFrame([end()], columns=names).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([end()], columns=names)
 
     added = examples.select(
-        "conv_id", "example", F.expr("substring(text, int(shared_chars + 1))").alias("text"),
+        "conversation", "example", F.expr("substring(text, int(shared_chars + 1))").alias("text"),
         *[(F.col(c) - F.col("shared_chars")).alias(c) for c in ("loss_start", "loss_end")], F.length("text").alias("chars"))
-    ordered = added.repartition("conv_id").sortWithinPartitions("conv_id", "example")
-    return ordered.drop("example").mapInPandas(
-        digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    ordered = added.repartition("conversation").sortWithinPartitions("conversation", "example")
+    found = ordered.drop("example").mapInPandas(
+        digests, "conversation string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                  "n_examples long, formatted_chars long")
+    return found.select(_conversation_id(), *found.columns[1:])

@@ -1,6 +1,6 @@
 """Removing benchmark passages from training text.
 
-The benchmark's word windows are a small hash table that every task gets. Each
+The benchmark's word windows are sorted arrays of hashes that every task gets. Each
 training text is reduced to the numbers of the benchmark's own words, stretches
 of known words are hashed window by window, and every hash hit is verified word
 by word. A benchmark beyond ``MAX_SLICE_BYTES`` is scanned for slice by slice."""
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +23,34 @@ from leavewise.llm.words import PUNCTUATION, split_words
 
 WINDOW = 13
 MAX_SLICE_BYTES = 16 << 20
+#: Occurrences of equal hashes that are compared word by word at once.
+PAIRS_AT_ONCE = 1 << 18
 _HITS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
 class Windows:
-    """All windows of some benchmark items: their words, hashes and item ids."""
+    """All windows of some benchmark items as arrays: the items' words as numbers,
+    and for each window length the windows' hashes in order, with places and items."""
 
     def __init__(self, ids: list, texts: list, size: int):
         split = split_words(pa.array(texts, pa.string()), PUNCTUATION)
         encoded = split.words.dictionary_encode()
-        self.vocabulary = encoded.dictionary
-        numbers = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        self.ids, self.vocabulary = np.array(ids, object), encoded.dictionary
+        self.numbers = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int32) + 1
         self.factors = np.random.default_rng(7).integers(1, 1 << 62, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.items: dict[tuple, set] = defaultdict(set)
-        for item, a, b in zip(ids, split.limits[:-1].tolist(), split.limits[1:].tolist()):
-            words = numbers[a:b].tolist()
-            for i in range(max(1, len(words) - size + 1)) if words else ():
-                self.items[tuple(words[i:i + size])].add(item)
-        by_length = defaultdict(list)
-        for window in self.items:
-            by_length[len(window)].append(window)
-        self.hashes = {n: np.unique(self.hash(np.array(w, np.int64).ravel(), np.arange(len(w)) * n, n))
-                       for n, w in by_length.items()}
+        self.windows = {}
+        lengths = np.minimum(split.counts, size)
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == n)
+            each = split.counts[own] - n + 1
+            at = np.repeat(split.limits[own] - np.cumsum(each) + each, each) + np.arange(each.sum())
+            item, hashes = np.repeat(own, each).astype(np.int32), self.hash(self.numbers, at, n)
+            order = np.lexsort((item, hashes))
+            at, item, hashes = at[order], item[order], hashes[order]
+            # A window that an item repeats is held once.
+            new = np.ones(len(at), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1]) | ~self.equal(self.numbers, at[1:], at[:-1], n)
+            self.windows[n] = hashes[new], at[new].astype(np.int32), item[new]
 
     def hash(self, numbers: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
         total = np.zeros(len(at), np.uint64)
@@ -51,19 +58,34 @@ class Windows:
             total += numbers[at + k].astype(np.uint64) * self.factors[k]
         return total
 
-    def find(self, numbers: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, set]]:
-        """(first word, length, items) of each occurrence. ``ends`` has, for each
-        word, the end of its text."""
+    def equal(self, numbers: np.ndarray, at: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+        """Whether the words from ``at`` are the benchmark's from ``other``."""
+        same = np.ones(len(at), bool)
+        for k in range(length):
+            same &= numbers[at + k] == self.numbers[other + k]
+        return same
+
+    def find(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """First words, length and items of the occurrences of windows, some at a
+        time. ``ends`` has, for each word, the end of its text."""
         at = np.arange(len(numbers))
         unknown = np.where(numbers == 0, at, len(numbers))
         run = np.minimum(np.minimum.accumulate(unknown[::-1])[::-1], ends) - at
-        found = []
-        for length, hashes in self.hashes.items():
+        for length, (hashes, places, items) in self.windows.items():
             starts = np.flatnonzero(run >= length)
-            for i in starts[np.isin(self.hash(numbers, starts, length), hashes)].tolist():
-                if items := self.items.get(tuple(numbers[i:i + length].tolist())):
-                    found.append((i, length, items))
-        return found
+            own = self.hash(numbers, starts, length)
+            first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+            starts, first, each = starts[last > first], first[last > first], (last - first)[last > first]
+            limits = np.cumsum(each)
+            k = 0
+            while k < len(starts):
+                to = max(k + 1, int(np.searchsorted(limits, limits[k] - each[k] + PAIRS_AT_ONCE, "right")))
+                n = each[k:to]
+                window = np.repeat(first[k:to] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                start = np.repeat(starts[k:to], n)
+                same = self.equal(numbers, start, places[window], length)
+                yield start[same], length, items[window[same]]
+                k = to
 
 
 def _scan(docs: DataFrame, text: str, index: Windows) -> DataFrame:
@@ -77,31 +99,31 @@ def _scan(docs: DataFrame, text: str, index: Windows) -> DataFrame:
         split = split_words(rows.column(text), PUNCTUATION)
         numbers = pc.fill_null(pc.index_in(split.words, windows.vocabulary), -1).to_numpy(zero_copy_only=False) + 1
         limits, owners = split.limits, split.owners
-        words, items = defaultdict(set), defaultdict(set)
-        for i, length, found in windows.find(numbers.astype(np.int64), limits[1:][owners]):
-            words[owners[i]].update(range(i, i + length))
-            items[owners[i]].update(item for item in found if item is not None)
-        all_words, all_items, all_spans = [], [], []
-        for d in range(rows.num_rows):
-            hit = words.get(d, set())
-            names = items.get(d, set())
-            if earlier:
-                hit = hit | {int(limits[d]) + w for w in rows.column("hit_words")[d].as_py()}
-                names = names | set(rows.column("items")[d].as_py())
-            hit, spans = sorted(hit), []
-            for w in hit:
-                a, b = int(split.starts[w] - split.text_offsets[d]), int(split.ends[w] - split.text_offsets[d])
-                if spans and w - 1 == last:
-                    spans[-1]["end"] = b
-                else:
-                    spans.append({"start": a, "end": b})
-                last = w
-            all_words.append([w - int(limits[d]) for w in hit])
-            all_items.append(sorted(names))
-            all_spans.append(spans)
-        return [pa.array(split.counts, pa.int64()), pa.array(all_words, pa.list_(pa.int64())),
-                pa.array(all_items, pa.list_(pa.string())),
-                pa.array(all_spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
+        covered, named = np.zeros(len(numbers) + 1, np.int64), [np.zeros(0, np.int64)]
+        for starts, length, items in windows.find(numbers, limits[1:][owners]):
+            np.add.at(covered, starts, 1)
+            np.add.at(covered, starts + length, -1)
+            named.append(np.unique(owners[starts] * len(windows.ids) + items))
+        hit = np.cumsum(covered[:-1]) > 0
+        names: dict[int, set] = defaultdict(set)
+        for key in np.unique(np.concatenate(named)).tolist():
+            names[key // len(windows.ids)].add(windows.ids[key % len(windows.ids)])
+        if earlier:
+            before = rows.column("hit_words")
+            each = pc.list_value_length(before).to_numpy(zero_copy_only=False)
+            hit[np.repeat(limits[:-1], each) + before.flatten().to_numpy(zero_copy_only=False)] = True
+            for d, found in enumerate(rows.column("items").to_pylist()):
+                names[d].update(found)
+        at = np.flatnonzero(hit)
+        counts = np.searchsorted(at, limits).astype(np.int32)
+        joined = (np.diff(at) == 1) & (owners[at][1:] == owners[at][:-1])
+        opens = at[np.append(True, ~joined)[:len(at)]]
+        closes = at[np.append(~joined, True)[-len(at):]] if len(at) else at
+        begin, end = (x - split.text_offsets[owners[w]] for x, w in ((split.starts[opens], opens), (split.ends[closes], closes)))
+        spans = pa.StructArray.from_arrays([pa.array(begin.astype(np.int64)), pa.array(end.astype(np.int64))], ["start", "end"])
+        return [pa.array(split.counts, pa.int64()), pa.ListArray.from_arrays(pa.array(counts), pa.array(at - limits[owners[at]])),
+                pa.array([sorted(names[d] - {None}) if d in names else [] for d in range(rows.num_rows)], pa.list_(pa.string())),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(opens, limits).astype(np.int32)), spans)]
 
     if not earlier:
         return with_arrow_columns(docs, text, fields, scan)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.llm import (alignment, collocations, decontamination, exact_dedup, html_extraction, language_model, licenses,
-                           packing, simhash, token_records, toxicity)
+                           packing, simhash, token_records, toxicity, web_archives)
 from leavewise.llm.tables import read_documents
 from leavewise.llm.tokens import model_bytes, vocabulary
+from leavewise.sources.storage import new_work_dir
 
 
 def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +87,11 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document."""
     return alignment.align_tokenizers(read_documents(spark, tables_dir, "doc_id", "text"), vocabulary("byte_bpe_50k.json"),
                                       model_bytes("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all web pages into archives, and list the records read back from them."""
+    packages = web_archives.write_packages(spark.read.parquet(f"{tables_dir}/pages.parquet"), new_work_dir(spark, "page-archives"))
+    records = web_archives.read_records(web_archives.record_locations(packages))
+    return records.select(web_archives.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          web_archives.page_number("refers_to").alias("refers_to"))

@@ -1,4 +1,4 @@
-"""Reading WARC records straight out of ZIP packages.
+"""WARC records in ZIP packages: writing web pages, and reading records in place.
 
 A package holds archive members (``archive/*.warc.gz``) and indexes
 (``indexes/*.cdxj``), all stored without ZIP compression. The reader finds the
@@ -6,6 +6,9 @@ central directory from the package's end, with ZIP64 fields where sizes need
 them, reads the indexes, and then fetches each record with a range read. No
 member is ever extracted.
 
+Of pages with equal content one is written as a response and the others as
+revisits of it.
+
 An index line is a key, a timestamp and a JSON object with ``filename``,
 ``offset`` and ``length`` of a gzip-compressed record in its archive."""
 
@@ -15,15 +18,19 @@ import base64
 import hashlib
 import json
 import struct
+import uuid
+import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leavewise.llm.tables import stored
+from leavewise.llm.tables import stored, text_slices
 from leavewise.sources.storage import list_dir
 
 READ_BYTES = 8 << 20
@@ -95,11 +102,14 @@ def _index_lines(source, member: Member) -> Iterator[dict]:
         yield json.loads(rest.split(b" ", 2)[2])
 
 
-def record_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """``package``, ``offset`` and ``length`` of every record that the packages
-    (``*.wacz`` or ``*.zip``) in a folder index. An empty folder gives no rows."""
+def packages_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Column ``package``: all packages (``*.wacz`` or ``*.zip``) in a folder."""
     names = [n for n, is_dir in list_dir(spark, folder) if not is_dir and n.endswith((".wacz", ".zip"))]
-    paths = spark.createDataFrame([(f"{folder}/{n}",) for n in names], "package string").repartition(max(1, len(names)))
+    return spark.createDataFrame([(f"{folder}/{n}",) for n in names], "package string")
+
+
+def record_locations(packages: DataFrame) -> DataFrame:
+    """``package``, ``offset`` and ``length`` of every record that the given packages index."""
 
     def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for frame in frames for p in frame["package"]):
@@ -116,7 +126,8 @@ def record_locations(spark: SparkSession, folder: str) -> DataFrame:
                             rows = []
                 yield pd.DataFrame(rows, columns=["package", "offset", "length"])
 
-    return paths.mapInPandas(locate, "package string, offset long, length long")
+    spread = packages.select("package").repartition(int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInPandas(locate, "package string, offset long, length long")
 
 
 def _headers(block: bytes) -> tuple[dict[str, str], bytes]:
@@ -173,3 +184,60 @@ def read_records(locations: DataFrame) -> DataFrame:
     parts = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = locations.repartitionByRange(parts, "package", "offset").sortWithinPartitions("package", "offset")
     return ordered.mapInPandas(read, RECORD)
+
+
+def page_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+    """A compressed response, or a revisit of the page ``original`` with an equal payload."""
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = http + (payload if original is None else b"")
+    name = uuid.uuid4().urn if page_id is None else f"urn:page:{page_id}"
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
+             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", f"Content-Length: {len(block)}",
+             "Content-Type: application/http; msgtype=response"]
+    lines += [f"WARC-Target-URI: {' '.join(url.split())}"] if url else []
+    lines += [f"WARC-Refers-To: <urn:page:{original}>"] if original is not None else []
+    packer = zlib.compressobj(1, wbits=31)
+    return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
+
+
+def with_originals(pages: DataFrame) -> DataFrame:
+    """Append ``original``: the largest ``page_id`` among pages with equal ``html``
+    (null counts as empty), null for that page itself and for pages without an id."""
+    digest = F.sha1(F.coalesce("html", F.lit("")))
+    copies = pages.groupBy(digest.alias("digest")).agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(copies.drop("n"), "equal-pages")
+    rows = pages.withColumn("digest", digest).join(copies, "digest", "left")
+    return rows.withColumn("original", F.when(F.col("last") != F.col("page_id"), F.col("last"))).drop("digest", "last")
+
+
+def write_packages(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Write ``pages`` (``page_id``, ``url``, ``html``), one package for each task.
+    Returns the stored names of the finished packages, column ``package``; a
+    task that was repeated leaves a package that is not among them."""
+    stamp = "".join(c for c in date if c.isdigit())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, inner = fs.FileSystem.from_uri(folder)
+        store.create_dir(inner, recursive=True)
+        name, index, at = f"{uuid.uuid4().hex}.wacz", [], 0
+        with store.open_output_stream(f"{inner}/{name}") as out:
+            with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
+                with package.open("archive/data.warc.gz", "w", force_zip64=True) as archive:
+                    for rows in (part for batch in batches for part in text_slices(batch, "html")):
+                        for page_id, url, html, original in zip(*(rows[c].to_pylist() for c in ("page_id", "url", "html", "original"))):
+                            data = page_record(page_id, url, (html or "").encode(), original, date)
+                            archive.write(data)
+                            place = {"filename": "data.warc.gz", "offset": at, "length": len(data)}
+                            index.append(f"page:{page_id} {stamp} {json.dumps(place)}\n")
+                            at += len(data)
+                package.writestr("indexes/index.cdxj", "".join(index))
+        yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], ["package"])
+
+    rows = with_originals(pages.select("page_id", "url", "html"))
+    return stored(rows.select("page_id", "url", "html", "original").mapInArrow(write, "package string"), "packages")
+
+
+def page_number(name: str) -> Column:
+    """The page id in a record's name, null if it has none."""
+    return F.nullif(F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1), F.lit("")).cast("long")

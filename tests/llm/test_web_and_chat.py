@@ -1,5 +1,6 @@
 """Page texts, archive packages and chat examples on small made-up input."""
 
+import base64
 import hashlib
 import io
 import random
@@ -171,6 +172,37 @@ def test_chat_examples_read_back(spark):
     assert chat_examples.training_examples(turns.limit(0)).count() == 0
 
 
+def test_large_and_missing_ids_stay_apart(spark):
+    # Made-up chat turns.
+    turns = [(2 ** 60, 0, "user", "a"), (2 ** 60, 1, "assistant", "b</s>"), (2 ** 60 + 1, 0, "assistant", "é"), (2 ** 60 + 1, 1, "assistant", "d"),
+             (None, 0, "user", "e"), (None, 1, "assistant", "f")]
+    written = chat_examples.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1))
+    found = sorted(((r.conv_id or 0, r.n_turns, r.loss_chars, r.loss_sha256) for r in chat_examples.conversation_digests(written).collect()))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found == sorted([(0, 1, 0, digest("")), (0, 1, 1, digest("f")), (2 ** 60, 2, 5, digest("b</s>")), (2 ** 60 + 1, 2, 2, digest("éd"))])
+
+
+def test_archived_pages_read_back(spark, tmp_path):
+    # Made-up pages with equal content, large and missing ids.
+    pages = [(2 ** 60 + i, f"https://a.example/{i}", t) for i, t in enumerate(["x", "x", None, "", "é" * 9000, "x", "once"])] + [
+        (None, None, "x"), (None, "u", "alone"), (-7, "odd\r\nuri", "once")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    packages = web_archives.write_packages(rows.withColumn("original", rows["url"]), f"file://{tmp_path}/pages")
+    found = web_archives.read_records(web_archives.record_locations(packages)).withColumns(
+        {c: web_archives.page_number(c) for c in ("record_id", "refers_to")}).collect()
+    expected = []
+    for page_id, _, text in pages:
+        data = (text or "").encode()
+        last = max((i for i, _, t in pages if (t or "") == (text or "") and i is not None), default=None)
+        other = last if page_id is not None and last != page_id else None
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        expected.append((page_id, "response" if other is None else "revisit", other, len(data), digest))
+    key = lambda r: (r[0] is None, r[0] or 0, r[4])
+    assert sorted([(r.record_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in found], key=key) == sorted(expected, key=key)
+    assert web_archives.packages_in(spark, f"file://{tmp_path}/pages").count() == packages.count()
+    assert web_archives.read_records(web_archives.record_locations(web_archives.write_packages(rows.limit(0), f"file://{tmp_path}/none"))).count() == 0
+
+
 def test_each_reply_is_written_with_its_whole_context(spark, monkeypatch):
     monkeypatch.setattr(chat_examples, "HELD_CHARS", 50)
     # Made-up chat turns.
