@@ -6,6 +6,8 @@ repeats an earlier stage's work within one."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leavewise.llm import decontamination, exact_dedup, packing, simhash, toxicity
@@ -13,10 +15,17 @@ from leavewise.llm.tables import stored
 from leavewise.llm.tokens import vocabulary
 
 
+def judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """Rows of ``docs`` for which the column ``verdict`` that ``judge`` appends is
+    false. Columns other than id and text are renamed meanwhile, so that none clashes."""
+    apart = [c if c in ("doc_id", "text") else f"_column{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*apart)).where(f"NOT {verdict}").select(*apart).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_severity(docs, model).where("NOT toxic").select(docs.columns)
+    return judged(docs, lambda rows: toxicity.with_severity(rows, model), "toxic")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a substantial share of benchmark text."""
-    marked = decontamination.mark_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return marked.where("NOT contaminated").select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return judged(docs, lambda rows: decontamination.mark_contamination(rows, benchmark), "contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,36 +107,72 @@ def ancestor_closure(links: DataFrame) -> DataFrame:
     return closure
 
 
+def _jumps(links: DataFrame) -> DataFrame:
+    return links.select(F.col("node").alias("_j"), F.col("up").alias("_up"))
+
+
+def tree_totals(links: DataFrame, values: list[str]) -> DataFrame:
+    """Per ``node``, each of the columns ``values`` added up over the node and
+    everything below it. ``links`` has ``node``, ``parent`` (null at the top) and
+    the values, and no cycles.
+
+    Each node holds the total of its next 2^k levels. A round adds to it the
+    totals of the nodes 2^k levels below, combined before they are shuffled, and
+    doubles k, so there is one row per node and a chain of length d takes about
+    log2(d) rounds."""
+    state = _cut(links.select("node", F.col("parent").alias("up"), *values))
+    while state.where("up IS NOT NULL").head(1):
+        below = state.where("up IS NOT NULL").groupBy(F.col("up").alias("_n")).agg(*[F.sum(v).alias(f"_{v}") for v in values])
+        state = _cut(state.join(below, F.col("node") == F.col("_n"), "left").join(_jumps(state), F.col("up") == F.col("_j"), "left").select(
+            "node", F.col("_up").alias("up"), *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values]))
+    return state.drop("up")
+
+
+def cycle_members(links: DataFrame) -> DataFrame:
+    """``node`` and ``cycle`` (its smallest member) for each node that is above itself."""
+    tops = chain_tops(links)
+    state = links.join(tops.where("in_cycle").select(F.col("node").alias("_t")), F.col("node") == F.col("_t")).select(
+        "node", F.col("parent").alias("up"), F.least("node", "parent").alias("cycle"))
+    state, reach = _cut(state), 1
+    size = state.count()
+    # After at least as many steps as there are nodes, every chain has entered its cycle and been round it.
+    while reach < size:
+        further = state.select(F.col("node").alias("_j"), F.col("up").alias("_up"), F.col("cycle").alias("_c"))
+        state = _cut(state.join(further, F.col("up") == F.col("_j")).select(
+            "node", F.col("_up").alias("up"), F.least("cycle", "_c").alias("cycle")))
+        reach *= 2
+    inside = state.select(F.col("up").alias("_m")).distinct()
+    return _cut(state.join(inside, F.col("node") == F.col("_m")).select("node", "cycle"))
+
+
 def manager_team_hours(current: DataFrame, silver: DataFrame) -> DataFrame:
     """Per current employee with direct reports: direct and all reports and
     the silver periods and hours of its whole reporting tree.
 
-    Silver is aggregated per employee id before it meets the closure, so the
-    join carries one row per employee, not per period.
+    Members of a reporting cycle are above each other and above all trees that
+    hang from it: each has the total of the whole cycle without its own share.
     """
-    links = parent_links(current)
-    closure = ancestor_closure(links)
+    values = ["_reports", "_periods", "_hours"]
+    per_emp = silver.groupBy(F.col("employee_id").cast("long").alias("_r")).agg(
+        F.count(F.lit(1)).alias("_periods"), F.sum("hours").alias("_hours")
+    )
+    links = _cut(parent_links(current).join(per_emp, F.col("node") == F.col("_r"), "left").select(
+        "node", "parent", F.lit(1).cast("long").alias("_reports"), F.coalesce("_periods", F.lit(0)).alias("_periods"),
+        F.coalesce("_hours", F.lit(0.0)).alias("_hours")))
+    cycles = cycle_members(links.select("node", "parent")).select(F.col("node").alias("_m"), "cycle")
+    cut = links.join(cycles, F.col("node") == F.col("_m"), "left")
+    own = cut.select("node", "cycle", *[F.col(v).alias(f"{v}_own") for v in values])
+    totals = tree_totals(cut.withColumn("parent", F.when(F.col("cycle").isNull(), F.col("parent"))), values)
+    totals = _cut(totals.join(own, "node"))
+    whole = totals.where("cycle IS NOT NULL").groupBy("cycle").agg(*[F.sum(v).alias(f"{v}_all") for v in values])
+    team = totals.join(whole, "cycle", "left").select(
+        F.col("node").alias("_a"), *[(F.coalesce(f"{v}_all", v) - F.col(f"{v}_own")).alias(v) for v in values])
     direct = current.where(F.col("manager_id").isNotNull()).groupBy(
         F.col("manager_id").alias("_m")
     ).agg(F.count(F.lit(1)).alias("direct_reports"))
-    managers = current.select(F.col("employee_id").alias("manager_id")).join(
-        direct, F.col("manager_id") == F.col("_m")
-    ).drop("_m")
-    per_emp = silver.groupBy(F.col("employee_id").cast("long").alias("_r")).agg(
-        F.count(F.lit(1)).alias("_p"), F.sum("hours").alias("_h")
-    )
-    team = closure.join(per_emp, F.col("node") == F.col("_r"), "left").groupBy(
-        F.col("ancestor").alias("_a")
-    ).agg(
-        F.count("node").alias("all_reports"),
-        F.coalesce(F.sum("_p"), F.lit(0)).cast("long").alias("team_periods"),
-        F.coalesce(F.sum("_h"), F.lit(0.0)).alias("team_hours"),
-    )
-    return managers.join(team, F.col("manager_id") == F.col("_a"), "left").select(
-        "manager_id", "direct_reports",
-        F.coalesce(F.col("all_reports"), F.lit(0)).cast("long").alias("all_reports"),
-        F.coalesce(F.col("team_periods"), F.lit(0)).cast("long").alias("team_periods"),
-        F.coalesce(F.col("team_hours"), F.lit(0.0)).alias("team_hours"),
+    return direct.join(team, F.col("_m") == F.col("_a")).select(
+        F.col("_m").alias("manager_id"), "direct_reports", F.col("_reports").cast("long").alias("all_reports"),
+        F.col("_periods").cast("long").alias("team_periods"), F.col("_hours").alias("team_hours"),
     )
 
 

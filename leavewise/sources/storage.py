@@ -81,6 +81,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def join_files(spark: SparkSession, head: str, parts: list[str], path: str) -> None:
+    """Write ``head`` and then the bytes of all files ``parts``, in order, to a
+    new file. The bytes are streamed through a small buffer."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(head.encode("utf-8")))
+        for part in parts:
+            source = fs.open(jvm.org.apache.hadoop.fs.Path(part))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+
+
 def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, replacing ``dst`` if it exists."""
     jvm = spark.sparkContext._jvm
