@@ -2,8 +2,8 @@
 
 One weighted sum of word features is compared with an increasing threshold for
 each grade: P(grade > k) = sigmoid(w . x - t_k). The thresholds share the
-weights. Features are the words and word beginnings whose presence differs most
-between labelled toxic and clean texts; the expected severity is the sum of those probabilities."""
+weights. Features are all words and word beginnings whose presence differs
+between labelled toxic and clean texts by more than chance; the expected severity is the sum of those probabilities."""
 
 from __future__ import annotations
 
@@ -22,7 +22,6 @@ from leavewise.llm.words import PUNCTUATION, split_words
 
 #: Labelled texts used for fitting, about as many; a hash of their id decides.
 SAMPLE_TEXTS = 20_000
-MAX_FEATURES = 200
 #: Letters in the word beginnings that serve as features.
 BEGINNINGS = (5, 7)
 #: Least G statistic of a feature (chance alone exceeds it about once in 10^7 words).
@@ -64,7 +63,8 @@ def _present(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
 
 
 def _associated_words(sample: DataFrame, text: str) -> list[tuple[str, bool]]:
-    """The words with the strongest association, and whether it is with toxic texts."""
+    """All words with an association beyond chance, and whether it is with toxic
+    texts. The sample's size bounds how many there can be."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,12 +88,12 @@ def _associated_words(sample: DataFrame, text: str) -> list[tuple[str, bool]]:
     has, lacks = a + b, all_a + all_b - a - b
     g = 2 * (part(a, has, all_a) + part(b, has, all_b) + part(all_a - a, lacks, all_a) + part(all_b - b, lacks, all_b))
     counts = sample.mapInArrow(count, "word string, a long, b long").groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    best = counts.withColumn("g", g).where(F.col("g") >= MIN_ASSOCIATION).orderBy(F.desc("g"), "word").limit(MAX_FEATURES)
+    best = counts.withColumn("g", g).where(F.col("g") >= MIN_ASSOCIATION).orderBy(F.desc("g"), "word")
     return [(r.word, r.a / all_a > r.b / all_b) for r in best.collect()]
 
 
 def _fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 1500,
-         penalty: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
+         penalty: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by full-batch gradient steps with adapted rates."""
     n, cuts = len(grades), GRADES - 1
     over = grades[:, None] > np.arange(cuts)
