@@ -10,8 +10,6 @@ one cleaning pass per cut-off.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,6 +94,11 @@ MERGED_SCHEMA = T.StructType(
 )
 
 
+def _arrival_day() -> Column:
+    """Day of arrival as text; rows without one come last, as 'none'."""
+    return F.coalesce(F.date_format(F.to_date("received_at"), "yyyy-MM-dd"), F.lit("none"))
+
+
 class BronzeMerger:
     """Bronze kept as one table that grows by merging each day's arrivals.
 
@@ -124,7 +127,7 @@ class BronzeMerger:
     def pending_days(self, raw: DataFrame) -> list[str]:
         """Arrival days present in ``raw`` and not yet merged, in date order.
         One row per day reaches the driver."""
-        days = raw.select(F.date_format(F.to_date("received_at"), "yyyy-MM-dd").alias("d")).distinct()
+        days = raw.select(_arrival_day().alias("d")).distinct()
         done = self.merged_days()
         return sorted(r.d for r in days.collect() if r.d not in done)
 
@@ -141,9 +144,10 @@ class BronzeMerger:
     def merge(self, raw: DataFrame, days: list[str]) -> None:
         """Merge the batches of ``days`` (yyyy-MM-dd) in one job, then log
         them. Days must come in date order after those already merged."""
-        if not days:
-            return
-        batch = raw.where(F.date_format(F.to_date("received_at"), "yyyy-MM-dd").isin(days))
+        if days:
+            self._merge_batch(raw.where(_arrival_day().isin(days)), days)
+
+    def _merge_batch(self, batch: DataFrame, days: list[str]) -> None:
         month = F.coalesce(F.date_format("vacation_start", "yyyy-MM"), F.lit("none"))
         new = first_arrivals(batch).withColumn("start_month", month)
         if storage.exists(self.spark, self.records_path):
@@ -158,10 +162,21 @@ class BronzeMerger:
         log = self.spark.createDataFrame([(d,) for d in days], "day string")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def _by_arrival_day(self, raw: DataFrame, days: list[str]) -> DataFrame:
+        """The raw rows of ``days``, stored once in order of arrival: the files'
+        statistics then let a merge read only its own days. A large day spans
+        several files."""
+        rows = raw.withColumn("arrival_day", _arrival_day()).where(F.col("arrival_day").isin(days))
+        ordered = rows.repartitionByRange("arrival_day", "received_at", "employee_id").sortWithinPartitions("arrival_day")
+        return storage.write_and_read(ordered, "arrivals")
+
     def run(self, raw: DataFrame, days_per_job: int = 60) -> DataFrame:
         """Merge every pending day in date order, ``days_per_job`` days per
         job and return the table."""
         pending = self.pending_days(raw)
-        for i in range(0, len(pending), days_per_job):
-            self.merge(raw, pending[i:i + days_per_job])
+        if pending:
+            arrived = self._by_arrival_day(raw, pending)
+            for i in range(0, len(pending), days_per_job):
+                days = pending[i:i + days_per_job]
+                self._merge_batch(arrived.where(F.col("arrival_day").between(days[0], days[-1])), days)
         return self.table()

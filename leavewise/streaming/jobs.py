@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leavewise.operators.cleaning import all_null, cast_integers, derive_period_hours, fill_defaults
 from leavewise.schemas import GOLD_COLUMNS, GOLD_KEYS, RECORD_COLUMNS
 from leavewise.sources import csv_upload
-from leavewise.streaming.sinks import EpochTable, VersionedTable
+from leavewise.streaming.sinks import EpochTable, newest_rows
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ def start_gold_stream(raw_stream: DataFrame, paths: StreamPaths, available_now:
                       processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the gold totals current as records arrive: silver rows are
     deduplicated in the state store, aggregated per gold key in update mode,
-    and the updated keys replace their rows in the ``gold`` table."""
+    and each batch appends the new rows of the keys that it changes to ``gold``."""
     silver = derive_period_hours(clean_record_stream(raw_stream)).where(
         F.col("employee_id").isNotNull() & (F.col("hours") >= 0)
     )
@@ -147,16 +147,16 @@ def start_gold_stream(raw_stream: DataFrame, paths: StreamPaths, available_now:
         F.max("hours").alias("max_hours_in_period"),
         F.min("hours").alias("min_hours_in_period"),
     )
-    table = VersionedTable(raw_stream.sparkSession, paths.table("gold"), GOLD_KEYS, GOLD_SCHEMA)
+    table = EpochTable(raw_stream.sparkSession, paths.table("gold"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.select(*GOLD_COLUMNS), epoch_id)
+        table.write(batch.select(*GOLD_COLUMNS), epoch_id)
 
     return _start(totals, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
 def read_gold_stream_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return VersionedTable(spark, paths.table("gold"), GOLD_KEYS, GOLD_SCHEMA).read()
+    return EpochTable(spark, paths.table("gold")).newest(GOLD_SCHEMA, GOLD_KEYS)
 
 
 def _arrival_date() -> Column:
@@ -173,73 +173,56 @@ VOLUME_SCHEMA = T.StructType(
 )
 
 
-def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths,
-                        available_now: bool = False, processing_time: str | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Running row and distinct-employee counts per arrival day and
-    department. The state has one row for each employee of a day and department,
-    and no arrival is ever too late. ``volume`` keeps the counts by employee;
-    the days that a batch completes or corrects go to ``volume_closed``."""
-    g = raw_stream.groupBy(_arrival_date(), "department", "employee_id").agg(F.count(F.lit(1)).alias("row_count"))
-    table = _volume_by_employee(raw_stream.sparkSession, paths)
-    closed = _closed(raw_stream.sparkSession, paths, "volume", VOLUME_SCHEMA)
+def _start_day_totals(totals: DataFrame, schema: T.StructType, name: str, paths: StreamPaths, available_now: bool,
+                      processing_time: str | None, state_partitions: int | None) -> StreamingQuery:
+    """Append the totals that each batch changes to the table ``name``, and those
+    of days that it completes or, with late arrivals, corrects to ``<name>_closed``.
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_and_close(table, closed, batch, epoch_id, _volume)
-
-    return _start(g, "update", paths, handle, available_now, processing_time, state_partitions)
+    A day is complete once a later one was seen. The totals are whole, as the
+    state store keeps them, so a batch needs no earlier output except the newest
+    day's rows, which the batch before hands over in ``<name>_open``. A replayed
+    batch finds the same handover and writes the same rows."""
+    spark, keys = totals.sparkSession, _day_keys(schema)
+    table, still_open, closed = (EpochTable(spark, paths.table(name + end)) for end in ("", "_open", "_closed"))
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        changed = batch.select(*schema.fieldNames()).persist()
+        try:
+            table.write(changed, epoch_id)
+            handed = still_open.last(schema, epoch_id).withColumn("_new", F.lit(0))
+            known = newest_rows(handed.unionByName(changed.withColumn("_new", F.lit(1))), schema, keys, "_new")
+            latest = F.lit(known.agg(F.max("received_date")).first()[0]).cast("date")
+            closed.write(known.where(F.col("received_date") < latest), epoch_id)
+            still_open.write(known.where(F.col("received_date") == latest), epoch_id)
+        finally:
+            changed.unpersist()
 
-_VOLUME_BY_EMPLOYEE = T.StructType([VOLUME_SCHEMA["received_date"], VOLUME_SCHEMA["department"],
-                                    T.StructField("employee_id", T.LongType()), VOLUME_SCHEMA["row_count"]])
+    return _start(totals, "update", paths, handle, available_now, processing_time, state_partitions)
 
 
-def _volume_by_employee(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(spark, paths.table("volume"), ["received_date", "department", "employee_id"], _VOLUME_BY_EMPLOYEE)
+def _day_keys(schema: T.StructType) -> list[str]:
+    return [c for c in ("received_date", "department") if c in schema.fieldNames()]
 
 
-def _volume(by_employee: DataFrame) -> DataFrame:
-    return by_employee.groupBy("received_date", "department").agg(
-        F.sum("row_count").alias("row_count"), F.count("employee_id").alias("employees"))
+def start_volume_stream(raw_stream: DataFrame, paths: StreamPaths,
+                        available_now: bool = False, processing_time: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Running row and distinct-employee counts per arrival day and department,
+    in ``volume``; completed days also in ``volume_closed``. No arrival is ever
+    too late. The state holds the ids met for each day and department, so one
+    entry is at most as large as the department's staff."""
+    totals = raw_stream.groupBy(_arrival_date(), "department").agg(
+        F.count(F.lit(1)).alias("row_count"), F.size(F.collect_set("employee_id")).cast("long").alias("employees"))
+    return _start_day_totals(totals, VOLUME_SCHEMA, "volume", paths, available_now, processing_time, state_partitions)
 
 
 def read_volume_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _volume(_volume_by_employee(spark, paths).read())
+    return EpochTable(spark, paths.table("volume")).newest(VOLUME_SCHEMA, _day_keys(VOLUME_SCHEMA))
 
 
-def completed_days(table: DataFrame) -> DataFrame:
-    """Rows of a per-arrival-day table for days before the latest day seen:
-    with arrivals in time order, those days can no longer change."""
-    latest = table.agg(F.max("received_date")).scalar()
-    return table.where(F.col("received_date") < latest)
-
-
-def _closed(spark: SparkSession, paths: StreamPaths, name: str, schema) -> VersionedTable:
-    keys = [c for c in ("received_date", "department") if c in schema.fieldNames()]
-    return VersionedTable(spark, paths.table(f"{name}_closed"), keys, schema)
-
-
-def _upsert_and_close(table: VersionedTable, closed: VersionedTable, batch: DataFrame, epoch_id: int,
-                      summary=lambda rows: rows) -> None:
-    """Upsert the batch's running counts, then emit the days that it completed
-    (days before the newest arrival day seen) or, with late arrivals, corrected.
-    A replayed batch rewrites the same rows."""
-    batch.persist()
-    try:
-        before = table.version_before(epoch_id).agg(F.max("received_date").alias("received_date"))
-        table.upsert(batch, epoch_id)
-        now = table.version(epoch_id)
-        latest = now.agg(F.max("received_date")).first()[0]
-        touched = batch.select("received_date").union(before).distinct()
-        done = summary(now.where(F.col("received_date") < F.lit(latest)).join(touched, "received_date", "left_semi"))
-        closed.upsert(done, epoch_id)
-    finally:
-        batch.unpersist()
-
-
-def read_closed_days(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
-    """The per-day rows a monitor emitted once each day was complete."""
-    return _closed(spark, paths, name, schema).read()
+def read_closed_days(spark: SparkSession, paths: StreamPaths, name: str, schema: T.StructType) -> DataFrame:
+    """The per-day rows that a monitor emitted once each day was complete."""
+    return EpochTable(spark, paths.table(f"{name}_closed")).newest(schema, _day_keys(schema))
 
 
 QUALITY_SCHEMA = T.StructType(
@@ -269,9 +252,8 @@ def raw_rule_failed() -> Column:
 def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths,
                          available_now: bool = False, processing_time: str | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
-    """Per arrival day: rows and how many fail each cleaning rule first,
-    upserted into ``quality``; completed days are appended once each to
-    ``quality_closed``."""
+    """Per arrival day: rows and how many fail each cleaning rule first, in
+    ``quality``; completed days also in ``quality_closed``."""
     rows = raw_stream.withColumn("_rule", raw_rule_failed())
 
     def n(rule: str) -> Column:
@@ -280,18 +262,12 @@ def start_quality_stream(raw_stream: DataFrame, paths: StreamPaths,
     g = rows.groupBy(_arrival_date()).agg(
         F.count(F.lit(1)).alias("row_count"), n("empty").alias("empty_rows"), n("missing_id").alias("missing_id"),
         n("missing_dates").alias("missing_dates"), n("negative_hours").alias("negative_hours"),
-    ).select(*QUALITY_SCHEMA.fieldNames())
-    table = VersionedTable(raw_stream.sparkSession, paths.table("quality"), ["received_date"], QUALITY_SCHEMA)
-    closed = _closed(raw_stream.sparkSession, paths, "quality", QUALITY_SCHEMA)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_and_close(table, closed, batch, epoch_id)
-
-    return _start(g, "update", paths, handle, available_now, processing_time, state_partitions)
+    )
+    return _start_day_totals(g, QUALITY_SCHEMA, "quality", paths, available_now, processing_time, state_partitions)
 
 
 def read_quality_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return VersionedTable(spark, paths.table("quality"), ["received_date"], QUALITY_SCHEMA).read()
+    return EpochTable(spark, paths.table("quality")).newest(QUALITY_SCHEMA, _day_keys(QUALITY_SCHEMA))
 
 
 ALERT_SCHEMA = T.StructType(
@@ -349,13 +325,13 @@ def start_overdraft_alert_stream(raw_stream: DataFrame, entitlements: DataFrame,
                                  state_partitions: int | None = None) -> StreamingQuery:
     """Alert once per employee and year, when the days taken by the records
     received so far first exceed the days granted. Records are expected in
-    order of arrival. ``taken`` keeps each running total; since totals never
-    fall, only the record that carries one over the limit makes an alert, also
+    order of arrival. Each batch stores all running totals in ``taken`` for the
+    next one, a row for each employee and year; since totals never fall, only the record that carries one over the limit makes an alert, also
     when a batch is replayed."""
     spark, keys = raw_stream.sparkSession, ["employee_id", "year"]
     silver = derive_period_hours(clean_record_stream(raw_stream)).where("employee_id IS NOT NULL AND hours >= 0")
     firsts = first_arrivals_stream(silver, RECORD_COLUMNS)
-    taken = VersionedTable(spark, paths.table("taken"), keys, _TAKEN_SCHEMA)
+    taken = EpochTable(spark, paths.table("taken"))
     alerts = EpochTable(spark, paths.table("overdrafts"))
     granted = entitlements.select(*keys, "granted_days")
 
@@ -363,12 +339,14 @@ def start_overdraft_alert_stream(raw_stream: DataFrame, entitlements: DataFrame,
         new = derive_period_hours(batch.where("is_new")).groupBy(
             F.col("employee_id").cast("long").alias("employee_id"), F.year("vacation_start").alias("year"), "first_received"
         ).agg(F.sum(F.col("vacation_days") - F.col("absences")).alias("_days"))
-        before = taken.version_before(epoch_id).withColumnRenamed("taken_days", "_before")
+        held = taken.last(_TAKEN_SCHEMA, epoch_id)
+        before = held.withColumnRenamed("taken_days", "_before")
         so_far = F.sum("_days").over(Window.partitionBy(*keys).orderBy("first_received"))
         rows = new.join(granted, keys).join(before, keys, "left").withColumn(
             "taken_days", F.coalesce("_before", F.lit(0)) + so_far).persist()
         try:
-            taken.upsert(rows.groupBy(*keys).agg(F.max("taken_days").alias("taken_days")), epoch_id)
+            taken.write(held.unionByName(rows.select(*_TAKEN_SCHEMA.fieldNames())).groupBy(*keys).agg(
+                F.max("taken_days").alias("taken_days")), epoch_id)
             crossed = (F.col("taken_days") > F.col("granted_days")) & (
                 F.col("taken_days") - F.col("_days") <= F.col("granted_days"))
             alerts.write(rows.where(crossed).withColumnRenamed("first_received", "overdrawn_at").select(

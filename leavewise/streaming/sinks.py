@@ -1,8 +1,5 @@
-"""Idempotent tables written from micro-batches.
-
-``EpochTable`` appends one folder per batch id; a replayed batch overwrites
-its own folder. ``VersionedTable`` keeps the newest row of each key.
-"""
+"""Tables written from micro-batches: one folder of plain Parquet for each batch
+id, so that a replayed batch overwrites its own rows."""
 
 from __future__ import annotations
 
@@ -14,8 +11,6 @@ from pyspark.sql import types as T
 
 from leavewise.sources import storage
 
-COMPACT_EVERY = 50
-
 _EPOCH_DIR = re.compile(r"^epoch=(\d+)$")
 
 
@@ -35,6 +30,23 @@ class EpochTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*[f"{self.path}/epoch={e}" for e in epochs])
 
+    def last(self, schema: T.StructType, before: int) -> DataFrame:
+        """The rows of the newest batch before batch ``before``; empty if there is none."""
+        epochs = [e for e in _complete_epochs(self.spark, self.path) if e < before]
+        if not epochs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/epoch={epochs[-1]}")
+
+    def newest(self, schema: T.StructType, keys: list[str]) -> DataFrame:
+        """The newest row of each key over all committed batches."""
+        epochs = _complete_epochs(self.spark, self.path)
+        if not epochs:
+            return self.spark.createDataFrame([], schema)
+        numbered = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(
+            *[f"{self.path}/epoch={e}" for e in epochs])
+        return newest_rows(rows, schema, keys, "epoch")
+
 
 def _complete_epochs(spark: SparkSession, path: str) -> list[int]:
     out = []
@@ -45,44 +57,8 @@ def _complete_epochs(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-class VersionedTable:
-    """Every batch writes only the rows that it changes; reading takes the
-    newest row of each key. Every ``COMPACT_EVERY`` batches the whole table is
-    written as well, so reading never goes further back than that."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-
-    def _version(self, until: int | None = None) -> DataFrame:
-        """The table after batch ``until``, or after the last one."""
-        within = lambda name: [e for e in _complete_epochs(self.spark, f"{self.path}/{name}") if until is None or e <= until]
-        full, changes = within("full")[-1:], within("changes")
-        parts = [f"full/epoch={e}" for e in full] + [f"changes/epoch={e}" for e in changes if not full or e > full[0]]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("_epoch", T.LongType())])).parquet(
-            *[f"{self.path}/{p}" for p in parts])
-        columns = self.schema.fieldNames()
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_epoch").alias("_row"))
-        return newest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
-
-    def upsert(self, updates: DataFrame, epoch_id: int) -> None:
-        """Store the new rows of the keys in ``updates``; a replay rewrites them."""
-        rows = updates.select(*self.schema.fieldNames()).withColumn("_epoch", F.lit(epoch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(f"{self.path}/changes/epoch={epoch_id}")
-        if epoch_id and epoch_id % COMPACT_EVERY == 0:
-            whole = self._version(epoch_id).withColumn("_epoch", F.lit(epoch_id).cast("long"))
-            storage.materialize(whole).write.mode("overwrite").parquet(f"{self.path}/full/epoch={epoch_id}")
-
-    def read(self) -> DataFrame:
-        return self._version()
-
-    def version_before(self, epoch_id: int) -> DataFrame:
-        """The table as it was before batch ``epoch_id``."""
-        return self._version(epoch_id - 1)
-
-    def version(self, epoch_id: int) -> DataFrame:
-        return self._version(epoch_id)
+def newest_rows(rows: DataFrame, schema: T.StructType, keys: list[str], order: str) -> DataFrame:
+    """Of the rows with equal ``keys``, the one with the largest ``order``."""
+    columns = schema.fieldNames()
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_row"))
+    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])

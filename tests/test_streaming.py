@@ -76,15 +76,34 @@ def test_volume_and_quality_monitors_equal_batch_counts(spark, arrivals):
     expected = raw.groupBy(F.to_date("received_at").alias("received_date"), "department").agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("employee_id").alias("employees"))
     assert _rows(vol) == _rows(expected)
-    qual = jobs.read_quality_table(spark, _run_in_two_legs(spark, jobs.start_quality_stream, folder))
+    paths_qual = _run_in_two_legs(spark, jobs.start_quality_stream, folder)
+    qual = jobs.read_quality_table(spark, paths_qual)
     assert qual.agg(F.sum("row_count")).first()[0] == raw.count()
-    assert jobs.completed_days(vol).agg(F.max("received_date")).first()[0] < vol.agg(
-        F.max("received_date")).first()[0]
     # Every day but the newest was emitted once it was complete, with its final counts.
     closed = jobs.read_closed_days(spark, paths_vol, "volume", jobs.VOLUME_SCHEMA)
     assert closed.count() == closed.select("received_date", "department").distinct().count()
     last = expected.agg(F.max("received_date")).first()[0]
     assert _rows(closed) == _rows(expected.where(F.col("received_date") < last))
+    complete = jobs.read_closed_days(spark, paths_qual, "quality", jobs.QUALITY_SCHEMA)
+    assert _rows(complete) == _rows(qual.where(F.col("received_date") < last))
+
+
+def test_late_rows_correct_a_day_that_was_complete(spark):
+    # Made-up arrivals: the third batch brings a row of the first day again.
+    root = storage.new_work_dir(spark, "late-input")
+    days = [["2024-01-01", "2024-01-01"], ["2024-01-02"], ["2024-01-01"], ["2024-01-03"]]
+    for i, batch in enumerate(days):
+        rows = [(i * 10 + k, "TI" if k else None, f"{d} 10:00:00") for k, d in enumerate(batch)]
+        spark.createDataFrame(rows, "employee_id long, department string, at string").selectExpr(
+            "employee_id", "'A' AS employee_name", "department", "DATE'2024-01-01' AS vacation_start",
+            "DATE'2024-01-05' AS vacation_end", "0L AS absences", "'ativo' AS status",
+            "CAST(at AS timestamp_ntz) AS received_at", "'f' AS source_file").coalesce(1).write.parquet(f"{root}/in/b={i}")
+    paths = jobs.StreamPaths(f"{root}/job")
+    stream = sources.leave_record_stream(spark, f"{root}/in", file_glob="part-*", max_files_per_trigger=1)
+    jobs.start_volume_stream(stream, paths, available_now=True).awaitTermination()
+    closed = {(str(r.received_date), r.department): (r.row_count, r.employees)
+              for r in jobs.read_closed_days(spark, paths, "volume", jobs.VOLUME_SCHEMA).collect()}
+    assert closed == {("2024-01-01", None): (2, 2), ("2024-01-01", "TI"): (1, 1), ("2024-01-02", None): (1, 1)}
 
 
 def test_late_alerts_fire_once(spark, arrivals):
