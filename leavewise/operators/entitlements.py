@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.periods import inclusive_days, weekend_days_between
@@ -25,6 +25,43 @@ def employee_leave_balance(silver: DataFrame, entitlements: DataFrame) -> DataFr
     )
 
 
+def leave_days_by_grant(silver: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Per employee, first day of leave and grant: the days that the leave takes
+    from the grant and what then remains of it. Days that no grant covers have a
+    null ``grant_year``.
+
+    Leave uses up the grants of its year and of earlier years, oldest first, so
+    an employee's covered days and granted days run along one common count. With
+    T days taken and G days granted so far, the days covered so far are T plus
+    the least G - T met up to then (0 at most). Windows hold one row for each
+    start day and grant of an employee.
+    """
+    grants = entitlements.where("granted_days > 0").groupBy("employee_id", "year").agg(
+        F.sum("granted_days").cast("long").alias("granted"))
+    taken = silver.groupBy(F.col("employee_id").cast("long").alias("employee_id"), "vacation_start").agg(
+        F.sum(F.col("vacation_days") - F.col("absences")).cast("long").alias("taken")).where("taken > 0")
+    # A year's grant comes before the leave of that year (null start first).
+    events = taken.withColumn("year", F.year("vacation_start")).unionByName(grants, allowMissingColumns=True)
+    so_far = Window.partitionBy("employee_id").orderBy("year", F.col("vacation_start").asc_nulls_first())
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    events = events.withColumn("_t", total("taken")).withColumn("_g", total("granted"))
+    events = events.withColumn("_to", F.col("_t") + F.least(F.lit(0), F.min(
+        F.when(F.col("taken").isNotNull(), F.col("_g") - F.col("_t"))).over(so_far)))
+    events = events.withColumn("_from", F.coalesce(F.lag("_to").over(so_far), F.lit(0)))
+    uses = events.where("taken IS NOT NULL").select("employee_id", "vacation_start", "taken", "_from", "_to")
+    given = events.where("granted IS NOT NULL").select(
+        "employee_id", F.col("year").alias("grant_year"), (F.col("_g") - F.col("granted")).alias("_begin"), F.col("_g").alias("_end"))
+    last = F.least("_to", "_end")
+    covered = uses.join(given, "employee_id").where("_from < _end AND _to > _begin").select(
+        "employee_id", "vacation_start", "grant_year", (last - F.greatest("_from", "_begin")).alias("days"),
+        (F.col("_end") - last).alias("days_left"))
+    open_days = F.col("taken") - (F.col("_to") - F.col("_from"))
+    uncovered = uses.where(open_days > 0).select(
+        "employee_id", "vacation_start", F.lit(None).cast("int").alias("grant_year"), open_days.alias("days"),
+        F.lit(None).cast("long").alias("days_left"))
+    return covered.unionByName(uncovered)
+
+
 def department_budget_hours(silver: DataFrame, current: DataFrame, departments: DataFrame,
                             budget_lines: DataFrame) -> DataFrame:
     """Per department and year: leave hours of the department and all below it

@@ -18,6 +18,7 @@ from leavewise.operators import (
     audit,
     calendar,
     cleaning,
+    cover,
     entitlements,
     hierarchy,
     intervals,
@@ -27,8 +28,10 @@ from leavewise.operators import (
     spelling,
 )
 from leavewise.plans import incremental
+from leavewise.plans.erasure import erase_former_employees
+from leavewise.plans.payroll import settle_payroll
 from leavewise.plans.pipeline import LayerPaths, employee_hours_pipeline, run_bronze, run_gold, run_silver
-from leavewise.schemas import SILVER_COLUMNS
+from leavewise.schemas import RECORD_COLUMNS, SILVER_COLUMNS
 from leavewise.sources import csv_upload, storage, tables
 from leavewise.sources.snapshots import read_snapshot
 from leavewise.streaming import jobs as stream_jobs
@@ -354,6 +357,21 @@ def employee_leave_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entitlements.employee_leave_balance(silver_of(spark, tables_dir), tables.leave_entitlements(spark, tables_dir))
 
 
+def leave_days_by_grant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which year's granted days each leave uses up, and the days that no grant covers."""
+    return entitlements.leave_days_by_grant(silver_of(spark, tables_dir), tables.leave_entitlements(spark, tables_dir))
+
+
+def manager_leave_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest superior present on each manager's leave days."""
+    return cover.manager_leave_cover(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir))
+
+
+def payroll_leave_settlement(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Leave days to settle per employee and payroll month, stored as one extract for each month."""
+    return settle_payroll(tables.leave_records(spark, tables_dir), root or storage.new_work_dir(spark, "payroll"))
+
+
 def team_absence_days(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
     """Days on which at least ``share`` of a manager's direct reports are away together."""
     return hierarchy.team_absence_days(current_registry_of(spark, tables_dir), silver_of(spark, tables_dir), share)
@@ -408,6 +426,16 @@ def incremental_bronze_merge(spark: SparkSession, tables_dir: str, root: str | N
     return merger.run(tables.leave_records(spark, tables_dir), days_per_job)
 
 
+def former_employee_erasure(spark: SparkSession, tables_dir: str, cutoff: str = "2024-12-31",
+                            root: str | None = None) -> DataFrame:
+    """Run the stored layers, erase everyone who left on or before ``cutoff``
+    from them, and return the bronze records that remain."""
+    paths = LayerPaths(root or storage.new_work_dir(spark, "erasure"))
+    employee_hours_pipeline(tables.leave_records(spark, tables_dir), DEFAULT_RUN_DATE, paths.root)
+    erase_former_employees(current_registry_of(spark, tables_dir), paths, cutoff)
+    return read_snapshot(spark, paths.bronze, DEFAULT_RUN_DATE).select(*RECORD_COLUMNS)
+
+
 def department_hours_asof_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department hour totals as they stood at the end of each arrival month."""
     return incremental.department_hours_asof_month(tables.leave_records(spark, tables_dir))
