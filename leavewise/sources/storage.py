@@ -65,22 +65,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        data = bytearray()
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 65536)
-        while True:
-            n = stream.read(buf)
-            if n <= 0:
-                break
-            data.extend(bytes(buf[:n]))
-        return data.decode("utf-8")
-    finally:
-        stream.close()
-
-
 def join_files(spark: SparkSession, head: str, parts: list[str], path: str) -> None:
     """Write ``head`` and then the bytes of all files ``parts``, in order, to a
     new file. The bytes are streamed through a small buffer."""
