@@ -3,8 +3,9 @@
 A word's class is decided by its spelling, so words never seen have one too. The
 next word is predicted in two steps. A softmax over the classes sums the weights
 of features of the context: the classes of the last two words, each alone (the
-first is a skip feature) and both as a hashed pair, and the last word itself.
-Within the class, the word's relative frequency is multiplied by the weight of
+first is a skip feature) and both as a hashed pair. It is mixed with how often
+each class came after the last word itself: the better a word is known, the less
+its class says. Within the class, the word's relative frequency is multiplied by the weight of
 the hashed pair of the last word and this one.
 
 The class weights are trained by gradient updates that the tasks compute on the
@@ -37,8 +38,6 @@ UPDATES = 25
 FREQUENT_WORDS = 150_000
 #: Word weights that every task holds while scoring.
 FREQUENT_WEIGHTS = 1_000_000
-#: Last words with class weights of their own; others count through their class.
-CONTEXT_WORDS = 20_000
 #: Least occurrences of a pair of words (or of a word and a class) with a weight.
 LEAST_PAIRS = 4
 #: Taken off each pair's count, and how many occurrences the class frequencies count for.
@@ -46,8 +45,6 @@ DISCOUNT, PRIOR = 0.6, 4.0
 BITMAP_BITS = 1 << 26
 #: Bytes of text within which equal pairs are counted together.
 PAIR_SLICE_BYTES = 2 << 20
-#: Contexts whose class probabilities are added up at once.
-AT_ONCE = 1 << 14
 
 
 def word_classes(split: Words) -> np.ndarray:
@@ -189,10 +186,26 @@ def pair_counts(docs: DataFrame, text: str) -> DataFrame:
     return stored(rows.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS), "word-pairs")
 
 
-def word_weights(pairs: DataFrame, words: DataFrame, class_sizes: np.ndarray) -> DataFrame:
-    """Stored ``key``, ``weight`` and ``n``. A word's probability in its class is
-    multiplied by ten to the weight of the last word with its class, and to that of the
-    last word with itself if there is one. So the words of a class keep adding up to one."""
+def last_words(pairs: DataFrame, words: DataFrame, ends: int) -> DataFrame:
+    """Stored: for each ``last`` word (or end) that some class follows often enough,
+    how many of its occurrences are left to the context (``open``) and the log10 of
+    their share (``passed``). Any other word leaves all to the context."""
+    seen = words.groupBy(F.col("code").alias("last")).agg(F.sum("n").alias("seen"))
+    seen = seen.unionByName(words.sparkSession.range(1).select(F.lit(END).cast("long").alias("last"), F.lit(ends).cast("long").alias("seen")))
+    kept = pairs.where(F.col("key").bitwiseAND((1 << 32) - 1) < CLASSES).groupBy(
+        F.shiftrightunsigned("key", 32).alias("last")).agg(F.sum(F.col("n") - DISCOUNT).alias("kept"))
+    left = F.col("seen") - F.col("kept") + PRIOR
+    return stored(kept.join(seen, "last").select("last", left.alias("open"), F.log10(left / (F.col("seen") + PRIOR)).alias("passed")), "last-words")
+
+
+def word_weights(pairs: DataFrame, words: DataFrame, class_sizes: np.ndarray, lasts: DataFrame | None = None) -> DataFrame:
+    """Stored ``key``, ``weight``, ``boost`` and ``n``. A word's probability in its class
+    is multiplied by ten to the weight of the last word with its class, and to that of the
+    last word with itself if there is one. So the words of a class keep adding up to one.
+
+    A class of probability p in its context has ``p + boost`` times the share that the
+    last word leaves to the context. ``lasts`` are the ``last_words``."""
+    lasts = last_words(pairs, words, int(class_sizes[END, 0])) if lasts is None else lasts
     low = F.col("key").bitwiseAND((1 << 32) - 1)
     pairs = pairs.select("key", "n", F.shiftrightunsigned("key", 32).alias("last"), low.alias("code"), (low % CLASSES).alias("class"))
     norms = F.array(*[F.lit(float(x)) for x in class_sizes.sum(axis=1) + 1])
@@ -203,48 +216,13 @@ def word_weights(pairs: DataFrame, words: DataFrame, class_sizes: np.ndarray) ->
     left = seen.groupBy("last", "class").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("p").alias("p_taken"))
     free = 1 - F.coalesce("p_taken", F.lit(0.0))
     rest = (F.col("all") - F.coalesce("taken", F.lit(0.0)) + PRIOR * free) / ((F.col("all") + PRIOR) * free)
-    kinds = stored(kinds.join(left, ["last", "class"], "left").withColumn(
-        "weight", F.when(free > 1e-6, F.log10(rest)).otherwise(0.0)).drop("taken", "p_taken"), "class-weights")
+    kinds = stored(kinds.join(left, ["last", "class"], "left").join(lasts.select("last", "open"), "last").withColumn(
+        "weight", F.when(free > 1e-6, F.log10(rest)).otherwise(0.0)).withColumn(
+        "boost", (F.col("all") - DISCOUNT) / F.col("open")).drop("taken", "p_taken", "open"), "class-weights")
     likely = (F.col("n") - DISCOUNT + PRIOR * F.col("p")) / ((F.col("all") + PRIOR) * F.col("p"))
-    found = seen.join(kinds, ["last", "class"]).select("key", (F.log10(likely) - F.col("weight")).alias("weight"), "n")
-    return stored(found.unionByName(kinds.select(F.col("kind").alias("key"), "weight", F.col("all").alias("n"))), "word-weights")
-
-
-def context_weights(pairs: DataFrame, counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the most frequent last words, and for each the weights of all classes:
-    how much likelier a class is after this word than after its class."""
-    after = np.full((CLASSES, CLASSES), 0.5)
-    for r in counts.where("word IS NULL").groupBy((F.col("context") % CLASSES).alias("one"), "code").agg(F.sum("n").alias("n")).collect():
-        after[r.one, r.code] += r.n
-    after /= after.sum(axis=1, keepdims=True)
-    kinds = pairs.where(F.col("key").bitwiseAND((1 << 32) - 1) < CLASSES).select(
-        F.shiftrightunsigned("key", 32).alias("last"), (F.col("key") % CLASSES).alias("class"), "n")
-    last = stored(kinds.groupBy("last").agg(F.sum("n").alias("n")), "last-words")
-    last = last.where(F.col("n") >= least_count(last, CONTEXT_WORDS)).select("last")
-    found = kinds.join(last, "last").toArrow()
-    codes, row = np.unique(found["last"].to_numpy(), return_inverse=True)
-    met = np.zeros((len(codes) + 1, CLASSES))
-    met[row, found["class"].to_numpy() % CLASSES] = found["n"].to_numpy()
-    usual = after[np.append(codes, 0) % CLASSES]
-    # Classes counted too rarely to be in the table occurred about as often as usual, but few times.
-    met = np.where(met == 0, np.minimum(usual * met.sum(axis=1, keepdims=True), LEAST_PAIRS / 2), met)
-    weights = np.log((met + PRIOR * usual) / (met.sum(axis=1, keepdims=True) + PRIOR) / usual)
-    return codes, weights.astype(np.float32)
-
-
-def class_log_probabilities(scores: np.ndarray, context: np.ndarray, classes: np.ndarray, last: np.ndarray,
-                            known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Natural logarithm of each token's class probability. ``scores`` has the
-    log-probabilities of all classes by context, ``known`` the last words' weights."""
-    codes, weights = known
-    at = np.searchsorted(codes, last)
-    at[(at == len(codes)) | (np.append(codes, -1)[at] != last)] = len(codes)
-    both, which = np.unique(context * (len(codes) + 1) + at, return_inverse=True)
-    norms = np.empty(len(both))
-    for k in range(0, len(both), AT_ONCE):
-        used, word = np.divmod(both[k:k + AT_ONCE], len(codes) + 1)
-        norms[k:k + AT_ONCE] = np.log(np.exp(scores[used] + weights[word]).sum(axis=1))
-    return scores[context, classes] + weights[at, classes] - norms[which]
+    found = seen.join(kinds.drop("boost"), ["last", "class"]).select(
+        "key", (F.log10(likely) - F.col("weight")).alias("weight"), F.lit(0.0).alias("boost"), "n")
+    return stored(found.unionByName(kinds.select(F.col("kind").alias("key"), "weight", "boost", F.col("all").alias("n"))), "word-weights")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text",
@@ -269,19 +247,25 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         class_sizes[r[0]] = r[1], r[2]
     total, distinct = class_sizes.sum(axis=0)
     pairs = pair_counts(learned, "text")
-    weights = word_weights(pairs, words, class_sizes)
-    top = words.where(F.col("n") >= least_count(words, frequent_words)).select("word", "n").toArrow()
-    often = weights.where(F.col("n") >= least_count(weights, frequent_weights)).select("key", "weight").toArrow().sort_by("key")
+    lasts = last_words(pairs, words, ends)
+    weights = word_weights(pairs, words, class_sizes, lasts)
+    # Each word of a text is the last word of one more token.
+    words = stored(words.join(lasts.select(F.col("last").alias("code"), "passed"), "code", "left").select(
+        "word", "n", (F.log10(F.col("n") + 1)).alias("log"), F.coalesce("passed", F.lit(0.0)).alias("passed")), "scored-words")
+    first = lasts.where(F.col("last") == END).first()
+    first = first.passed if first else 0.0
+    top = words.where(F.col("n") >= least_count(words, frequent_words)).select("word", "log", "passed").toArrow()
+    often = weights.where(F.col("n") >= least_count(weights, frequent_weights)).select("key", "weight", "boost").toArrow().sort_by("key")
     place = F.shiftrightunsigned("key", 6).bitwiseXOR(F.shiftrightunsigned("key", 38)).bitwiseAND(BITMAP_BITS - 1)
     every = np.arange(CLASSES ** 2)
     shared = spark.sparkContext.broadcast((
-        top["word"].cast(pa.large_string()).combine_chunks(), top["n"].to_numpy(),
-        np.append(often["key"].to_numpy(), 0), np.append(often["weight"].to_numpy(), 0).astype(np.float32),
+        top["word"].cast(pa.large_string()).combine_chunks(), top["log"].to_numpy(), top["passed"].to_numpy(),
+        np.append(often["key"].to_numpy(), 0), *[np.append(often[c].to_numpy(), 0).astype(np.float32) for c in ("weight", "boost")],
         hash_bitmap(weights.select(place.alias("place")), BITMAP_BITS),
-        log_probabilities(train(counts), every).astype(np.float32), context_weights(pairs, counts)))
+        log_probabilities(train(counts), every).astype(np.float32)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, seen, keys, held, bitmap, scores, known_words = shared.value
+        vocabulary, word_logs, passed, keys, held, boosts, bitmap, scores = shared.value
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 n = rows.num_rows
@@ -291,42 +275,48 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 which = coded.indices.to_numpy(zero_copy_only=False)
                 own = np.zeros(len(coded.dictionary), np.int64)
                 own[which] = word_classes(split)
-                *both, last = pair_keys(split, word_codes(coded.dictionary, own)[which])
-                model = class_log_probabilities(scores, context, classes, last, known_words) / np.log(10)
-                model -= np.log10(class_sizes.sum(axis=1) + 1)[classes]
-                missing, missing_of = [], []
+                both = pair_keys(split, word_codes(coded.dictionary, own)[which])
+                likely = scores[context, classes]
+                model = likely / np.log(10) - np.log10(class_sizes.sum(axis=1) + 1)[classes]
+                likely = np.exp(likely)
+                missing, missing_of, missing_p = [], [], []
                 for key in (both[0], np.where(both[0] == both[1], -1, both[1])):
-                    at = np.searchsorted(keys[:-1], key)
+                    order = np.argsort(key)
+                    at = np.empty(len(key), np.int64)
+                    at[order] = np.searchsorted(keys[:-1], key[order])
                     found = (keys[at] == key) & (at < len(keys) - 1)
-                    model += held[at] * found
+                    model += (held[at] + np.log10(1 + boosts[at] / likely)) * found
                     rest = ~found & in_bitmap(bitmap, (key >> 6 ^ key >> 38 & (1 << 26) - 1) & BITMAP_BITS - 1) & (key != -1)
                     missing.append(key[rest])
                     missing_of.append(owner[rest])
+                    missing_p.append(likely[rest])
                 order = np.argsort(np.concatenate(missing_of), kind="stable")
                 pair_limits = np.concatenate(([0], np.cumsum(np.bincount(np.concatenate(missing_of), minlength=n)))).astype(np.int32)
                 place = pc.fill_null(pc.index_in(coded.dictionary, vocabulary), -1).to_numpy(zero_copy_only=False)[which]
                 owners, known = split.owners, place >= 0
-                logs = np.bincount(owners[known], np.log10(seen[place[known]] + 1), n) + np.log10(ends + 1)
+                logs = np.bincount(owners[known], word_logs[place[known]], n) + np.log10(ends + 1)
+                model = np.bincount(owner, model, n) + np.bincount(owners[known], passed[place[known]], n) + first
                 rare = split.words.filter(pa.array(~known)).cast(pa.string())
                 limits = np.concatenate(([0], np.cumsum(np.bincount(owners[~known], minlength=n)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("_row"), rows.column("doc_id"), rows.column("held_out"), pa.array(split.counts + 1),
                      pa.array(np.bincount(owners[known], minlength=n) + int(ends > 0)), pa.array(logs),
-                     pa.array(np.bincount(owner, model, n)), pa.ListArray.from_arrays(pa.array(limits), rare),
-                     pa.ListArray.from_arrays(pa.array(pair_limits), pa.array(np.concatenate(missing)[order]))],
+                     pa.array(model), pa.ListArray.from_arrays(pa.array(limits), rare),
+                     pa.ListArray.from_arrays(pa.array(pair_limits), pa.StructArray.from_arrays(
+                         [pa.array(np.concatenate(missing)[order]), pa.array(np.concatenate(missing_p)[order])], ["key", "p"]))],
                     ["_row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "model", "rare", "pairs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(with_row_key(docs).mapInArrow(
         score, f"_row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, logs double, model double, "
-               "rare array<string>, pairs array<long>"), "text-scores")
-    looked_up = scored.select("_row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word")
-    looked_up = looked_up.groupBy("_row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    weighed = scored.select("_row", F.explode("pairs").alias("key")).join(weights.select("key", "weight"), "key")
-    weighed = weighed.groupBy("_row").agg(F.sum("weight").alias("more_weight"))
+               "rare array<string>, pairs array<struct<key: long, p: float>>"), "text-scores")
+    looked_up = scored.select("_row", F.explode("rare").alias("word")).join(words.drop("n"), "word")
+    looked_up = looked_up.groupBy("_row").agg(F.count("*").alias("more"), F.sum("log").alias("more_logs"), F.sum("passed").alias("more_passed"))
+    weighed = scored.select("_row", F.inline("pairs")).join(weights.select("key", "weight", "boost"), "key")
+    weighed = weighed.groupBy("_row").agg(F.sum(F.col("weight") + F.log10(1 + F.col("boost") / F.col("p"))).alias("more_weight"))
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
     return scored.drop("rare", "pairs").join(looked_up, "_row", "left").join(weighed, "_row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (logs + F.col("model") + F.coalesce("more_weight", F.lit(0.0))).alias("score"))
+        (logs + F.col("model") + F.coalesce("more_passed", F.lit(0.0)) + F.coalesce("more_weight", F.lit(0.0))).alias("score"))

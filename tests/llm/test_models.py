@@ -112,6 +112,36 @@ def test_words_of_a_class_add_up_to_one_after_any_word(spark):
         assert math.isclose(total, 1, rel_tol=1e-6)
 
 
+def test_every_last_word_tells_the_next_class(spark):
+    """30,000 made-up words of one class and of equal frequency; each is always followed by "aum" or always by "bix"."""
+    def text(i, swap):
+        return " ".join(f"w{k}xing {'aum' if (k + swap) % 2 else 'bix'}" for k in range(30 * i, 30 * i + 30))
+    rows = [(i + 1000 * copy, text(i, 0)) for copy in range(6) for i in range(1000)]
+    rows += [(10_000 + i, text(i % 20, i // 20)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {frequent: {r.doc_id: r.score for r in language_model.score_texts(
+        docs, F.col("doc_id") < 10_000, frequent_words=frequent, frequent_weights=frequent).where("held_out").collect()} for frequent in (0, 1000)}
+    assert all(math.isclose(x, found[0][i], rel_tol=1e-5) for i, x in found[1000].items())
+    assert all(found[0][10_000 + i] > found[0][10_020 + i] + 10 for i in range(20))
+
+
+def test_classes_add_up_to_one_after_any_word(spark):
+    chance = random.Random(9)
+    docs = spark.createDataFrame([(" ".join(chance.choices(["a", "b", "ab", "xing", "zum"], [9, 5, 3, 8, 1], k=20)),) for _ in range(60)], "text string")
+    words = language_model.corpus_counts(docs, "text").where("word IS NOT NULL")
+    sizes = np.zeros((language_model.CLASSES, 2))
+    sizes[language_model.END] = 60, 1
+    for r in words.collect():
+        sizes[r.code % language_model.CLASSES] += r.n, 1
+    pairs = language_model.pair_counts(docs, "text")
+    lasts = language_model.last_words(pairs, words, 60)
+    weights = language_model.word_weights(pairs, words, sizes, lasts).collect()
+    passed = {r["last"]: r.passed for r in lasts.collect()}
+    assert len(passed) == 6
+    for last, share in passed.items():
+        assert math.isclose(10 ** share * (1 + sum(r.boost for r in weights if (r.key >> 32) % (1 << 32) == last)), 1)
+
+
 def test_class_probabilities_add_up_to_one():
     weights = np.random.default_rng(0).normal(size=(1 + 2 * language_model.CLASSES + language_model.HASHED_PAIRS, language_model.CLASSES))
     p = np.exp(language_model.log_probabilities(weights, np.arange(50)))
