@@ -24,13 +24,17 @@ from leavewise.schemas import RECORD_COLUMNS
 from leavewise.sources import storage
 
 
+def bronze_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows cleaned as bronze does, with repeats and their arrivals."""
+    rows = raw.where(~all_null(RECORD_COLUMNS))
+    return fill_defaults(cast_integers(rows), {"absences": 0})
+
+
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """One row per bronze record (seven columns, cleaned as bronze does) with
     ``first_received`` and ``first_file``: the earliest raw row's arrival and
     the least file name among rows arriving at that instant."""
-    rows = raw.where(~all_null(RECORD_COLUMNS))
-    rows = fill_defaults(cast_integers(rows), {"absences": 0})
-    g = rows.groupBy(*RECORD_COLUMNS).agg(F.min(F.struct("received_at", "source_file")).alias("_first"))
+    g = bronze_rows(raw).groupBy(*RECORD_COLUMNS).agg(F.min(F.struct("received_at", "source_file")).alias("_first"))
     return g.select(
         *RECORD_COLUMNS,
         F.col("_first.received_at").alias("first_received"),
@@ -45,7 +49,10 @@ def _ts(t) -> Column:
 def bronze_snapshot_diff(raw: DataFrame, cutoff_a, cutoff_b) -> DataFrame:
     """Records in exactly one of the bronze snapshots taken at two arrival
     cut-offs: 'added' when only in the later (b), 'removed' when only in a."""
-    firsts = first_arrivals(raw)
+    # What arrived after both cut-offs is in neither snapshot. Without the file's name
+    # the least arrival is kept in a hash table, with it the rows would be sorted.
+    rows = bronze_rows(raw.where(F.col("received_at") <= F.greatest(_ts(cutoff_a), _ts(cutoff_b))))
+    firsts = rows.groupBy(*RECORD_COLUMNS).agg(F.min("received_at").alias("first_received"))
     in_a = F.col("first_received") <= _ts(cutoff_a)
     in_b = F.col("first_received") <= _ts(cutoff_b)
     change = F.when(in_b & ~in_a, F.lit("added")).when(in_a & ~in_b, F.lit("removed"))
