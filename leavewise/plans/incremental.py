@@ -155,6 +155,10 @@ class BronzeMerger:
             self._merge_batch(raw.where(_arrival_day().isin(days)), days)
 
     def _merge_batch(self, batch: DataFrame, days: list[str]) -> None:
+        self._append(self._unmerged(batch), days)
+
+    def _unmerged(self, batch: DataFrame) -> DataFrame:
+        """The batch's records that the table doesn't hold yet, with their first arrival."""
         month = F.coalesce(F.date_format("vacation_start", "yyyy-MM"), F.lit("none"))
         new = first_arrivals(batch).withColumn("start_month", month)
         if storage.exists(self.spark, self.records_path):
@@ -165,25 +169,32 @@ class BronzeMerger:
                 e = F.col(c).eqNullSafe(F.col(f"_x_{c}"))
                 cond = e if cond is None else cond & e
             new = new.join(existing, cond, "left_anti")
+        return new
+
+    def _append(self, new: DataFrame, days: list[str]) -> None:
         new.write.mode("append").partitionBy("start_month").parquet(self.records_path)
         log = self.spark.createDataFrame([(d,) for d in days], "day string")
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def _by_arrival_day(self, raw: DataFrame, days: list[str]) -> DataFrame:
-        """The raw rows of ``days``, stored once in order of arrival: the files'
-        statistics then let a merge read only its own days. A large day spans
-        several files."""
-        rows = raw.withColumn("arrival_day", _arrival_day()).where(F.col("arrival_day").isin(days))
-        ordered = rows.repartitionByRange("arrival_day", "received_at", "employee_id").sortWithinPartitions("arrival_day")
+        """The new records of ``days``, each on the day of its first arrival, stored
+        in that order: the files' statistics then let a merge read only its own
+        days. A large day spans several files. The table is compared once with all
+        days together, not again for each merge."""
+        new = self._unmerged(raw.where(_arrival_day().isin(days)))
+        ordered = new.withColumn("arrival_day", F.date_format("first_received", "yyyy-MM-dd")).repartitionByRange(
+            "arrival_day", "first_received", "employee_id").sortWithinPartitions("arrival_day", "start_month")
         return storage.write_and_read(ordered, "arrivals")
 
     def run(self, raw: DataFrame, days_per_job: int = 60) -> DataFrame:
         """Merge every pending day in date order, ``days_per_job`` days per
-        job and return the table."""
+        job and return the table. Rows without a day of arrival come last."""
         pending = self.pending_days(raw)
-        if pending:
-            arrived = self._by_arrival_day(raw, pending)
-            for i in range(0, len(pending), days_per_job):
-                days = pending[i:i + days_per_job]
-                self._merge_batch(arrived.where(F.col("arrival_day").between(days[0], days[-1])), days)
+        dated = [d for d in pending if d != "none"]
+        if dated:
+            arrived = self._by_arrival_day(raw, dated)
+            for i in range(0, len(dated), days_per_job):
+                days = dated[i:i + days_per_job]
+                self._append(arrived.where(F.col("arrival_day").between(days[0], days[-1])).drop("arrival_day"), days)
+        self.merge(raw, [d for d in pending if d == "none"])
         return self.table()

@@ -33,6 +33,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_merge_does_not_read_the_table_again_for_each_day(spark, monkeypatch):
+    found, calls = incremental.first_arrivals, []
+    monkeypatch.setattr(incremental, "first_arrivals", lambda rows: calls.append(1) or found(rows))
+    merger = incremental.BronzeMerger(spark, storage.new_work_dir(spark, "growth"))
+    assert merger.run(_raw(spark), days_per_job=1).count() == 8
+    assert len(calls) == 1 and len(merger.merged_days()) == 4
+
+
 def test_snapshot_diff_sorts_no_rows(spark):
     diff = incremental.bronze_snapshot_diff(_raw(spark), "2024-04-01 12:00:00", "2024-04-02 12:00:00")
     assert "Sort" not in _plan(diff)
