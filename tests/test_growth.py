@@ -41,6 +41,10 @@ def test_a_merge_does_not_read_the_table_again_for_each_day(spark, monkeypatch):
     assert len(calls) == 1 and len(merger.merged_days()) == 4
 
 
+def test_behaviour_features_are_computed_once(spark):
+    assert "Exchange" not in _plan(models.leave_behaviour(silver_records(_raw(spark))))
+
+
 def test_snapshot_diff_sorts_no_rows(spark):
     diff = incremental.bronze_snapshot_diff(_raw(spark), "2024-04-01 12:00:00", "2024-04-02 12:00:00")
     assert "Sort" not in _plan(diff)
