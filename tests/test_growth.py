@@ -45,6 +45,14 @@ def test_behaviour_features_are_computed_once(spark):
     assert "Exchange" not in _plan(models.leave_behaviour(silver_records(_raw(spark))))
 
 
+def test_attrition_model_trains_on_stored_rows(spark, monkeypatch):
+    stored, purposes = models.write_and_read, []
+    monkeypatch.setattr(models, "write_and_read", lambda df, purpose: purposes.append(purpose) or stored(df, purpose))
+    registry_rows = _registry(spark)
+    assert models.attrition_risk_scores(silver_records(_raw(spark)), registry_rows).count() == 1
+    assert len(purposes) == 2
+
+
 def test_snapshot_diff_sorts_no_rows(spark):
     diff = incremental.bronze_snapshot_diff(_raw(spark), "2024-04-01 12:00:00", "2024-04-02 12:00:00")
     assert "Sort" not in _plan(diff)
