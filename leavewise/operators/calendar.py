@@ -77,42 +77,49 @@ def employee_spans(periods: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     w = Window.partitionBy(*keys, "employee_id").orderBy("vacation_start", "vacation_end")
-    reach = F.max("vacation_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(reach.isNull() | (F.datediff("vacation_start", reach) > 1), 1).otherwise(0)
-    p = p.withColumn("_new", new).withColumn(
-        "_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before, all_rows = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The rows that begin a span say where the one before it ended, so one sort does
+    # and the merged rows need no table of their own.
+    p = p.select(
+        *keys, "employee_id", "vacation_start", "vacation_end",
+        F.max("vacation_end").over(before).alias("_reach"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.max("vacation_end").over(all_rows).alias("_last"), F.sum("_n").over(all_rows).alias("_all"),
+    ).where(F.col("_reach").isNull() | (F.datediff("vacation_start", "_reach") > 1))
+    return p.select(
+        *keys, "employee_id", F.col("vacation_start").alias("span_start"),
+        F.coalesce(F.lead("_reach").over(w), "_last").alias("span_end"),
+        (F.coalesce(F.lead("_before").over(w), "_all") - F.col("_before")).alias("periods"),
     )
-    return p.groupBy(*keys, "employee_id", "_span").agg(
-        F.min("vacation_start").alias("span_start"),
-        F.max("vacation_end").alias("span_end"),
-        F.sum("_n").alias("periods"),
-    ).drop("_span")
 
 
-def daily_distinct_employees(periods: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., leave_date, employees): distinct employees covered per key
-    and day, by a sweep line instead of exploding every period into days.
-
-    Each employee's periods merge into non-overlapping spans, so a span adds
-    one employee from its first day and removes it the day after its last.
-    The +1/-1 events are summed per key and day, a running sum per key over
-    event days gives the headcount, and only runs with a positive headcount
-    are expanded into days. The running window holds one row per event day
-    of a key, bounded by the calendar; the data never grows by period length.
+def headcount_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., from_day, to_day, employees): runs of days with the same number
+    of employees covered, by a sweep line. ``spans`` of one employee must not overlap.
+
+    A span adds one employee from its first day and removes it the day after its
+    last. The +1/-1 events are summed per key and day, and a running sum per key
+    over event days gives the headcount. The running window holds one row per
+    event day of a key, bounded by the calendar.
     """
-    spans = employee_spans(periods, keys)
-    events = spans.select(*keys, F.col("span_start").alias("_d"), F.lit(1).alias("_delta")).unionByName(
-        spans.select(*keys, F.date_add("span_end", 1).alias("_d"), F.lit(-1).alias("_delta"))
-    ).groupBy(*keys, "_d").agg(F.sum("_delta").alias("_delta"))
+    events = spans.select(*keys, F.inline(F.array(
+        F.struct(F.col("span_start").alias("_d"), F.lit(1).alias("_delta")),
+        F.struct(F.date_add("span_end", 1).alias("_d"), F.lit(-1).alias("_delta")),
+    ))).groupBy(*keys, "_d").agg(F.sum("_delta").alias("_delta"))
     w = Window.partitionBy(*keys).orderBy("_d")
-    runs = events.select(
-        *keys, "_d",
+    return events.select(
+        *keys, F.col("_d").alias("from_day"), F.date_sub(F.lead("_d").over(w), 1).alias("to_day"),
         F.sum("_delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("employees"),
-        F.lead("_d").over(w).alias("_next"),
     ).where(F.col("employees") > 0)
-    return runs.select(
+
+
+def daily_distinct_employees(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., leave_date, employees): distinct employees covered per key and
+    day. Each employee's periods merge into non-overlapping spans, and only runs
+    of days with a positive headcount are expanded into days, so the data never
+    grows by period length."""
+    return headcount_runs(employee_spans(periods, keys), keys).select(
         *keys,
-        F.explode(F.sequence("_d", F.date_sub("_next", 1))).alias("leave_date"),
+        F.explode(F.sequence("from_day", "to_day")).alias("leave_date"),
         F.col("employees").cast("long").alias("employees"),
     )
 

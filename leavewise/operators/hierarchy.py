@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.operators.calendar import daily_distinct_employees
+from leavewise.operators.calendar import employee_spans, headcount_runs
 from leavewise.sources.storage import materialize as _cut
 
 
@@ -221,9 +221,9 @@ def team_absence_days(current: DataFrame, silver: DataFrame, share: float = 0.5)
     """Days on which at least ``share`` of a manager's direct reports (team of
     two or more) are on leave at once.
 
-    Periods are pre-aggregated to distinct (employee, start, end) before they
-    meet the registry; daily counts of distinct reports per manager come from
-    the sweep line of ``daily_distinct_employees``.
+    Periods merge into spans per employee before they meet the registry. The
+    counts of reports away come as runs of days from ``headcount_runs``; only
+    runs that reach the share are expanded into days, after all joins and sorts.
     """
     team = current.where(F.col("manager_id").isNotNull()).select(
         F.col("employee_id").alias("_eid"), F.col("manager_id").alias("_mgr")
@@ -231,15 +231,12 @@ def team_absence_days(current: DataFrame, silver: DataFrame, share: float = 0.5)
     size = team.groupBy(F.col("_mgr").alias("manager_id")).agg(F.count(F.lit(1)).alias("team_size")).where(
         F.col("team_size") >= 2
     )
-    periods = silver.where(F.col("vacation_end") >= F.col("vacation_start")).select(
-        F.col("employee_id").cast("long").alias("_pid"), "vacation_start", "vacation_end"
-    ).distinct()
-    reports = periods.join(team, F.col("_pid") == F.col("_eid")).select(
-        "_mgr", F.col("_pid").alias("employee_id"), "vacation_start", "vacation_end"
-    )
-    per_day = daily_distinct_employees(reports, ["_mgr"]).withColumnRenamed("employees", "on_leave")
-    j = per_day.join(size, F.col("_mgr") == F.col("manager_id"))
+    spans = employee_spans(silver.select(
+        F.col("employee_id").cast("long").alias("employee_id"), "vacation_start", "vacation_end"), [])
+    reports = spans.join(team, F.col("employee_id") == F.col("_eid")).select("_mgr", "span_start", "span_end")
+    runs = headcount_runs(reports, ["_mgr"]).withColumnRenamed("employees", "on_leave")
+    j = runs.join(size, F.col("_mgr") == F.col("manager_id"))
     return j.where(F.col("on_leave") >= F.lit(share) * F.col("team_size")).select(
-        "manager_id", "leave_date", "team_size", "on_leave",
+        "manager_id", F.explode(F.sequence("from_day", "to_day")).alias("leave_date"), "team_size", "on_leave",
         (F.col("on_leave") / F.col("team_size")).alias("away_share"),
     )

@@ -41,6 +41,11 @@ def test_a_merge_does_not_read_the_table_again_for_each_day(spark, monkeypatch):
     assert len(calls) == 1 and len(merger.merged_days()) == 4
 
 
+def test_team_days_are_expanded_after_the_last_join(spark):
+    plan = _plan(hierarchy.team_absence_days(_registry(spark), silver_records(_raw(spark))))
+    assert plan.index("Generate explode") < plan.index("Join")
+
+
 def test_behaviour_features_are_computed_once(spark):
     assert "Exchange" not in _plan(models.leave_behaviour(silver_records(_raw(spark))))
 
