@@ -230,22 +230,20 @@ def department_understaffed_days(current: DataFrame, silver: DataFrame, share: f
     department and day, bounded by the calendar.
     Columns: dept_id, leave_date, headcount, on_leave, away_share.
     """
-    from leavewise.operators.calendar import daily_distinct_employees
+    from leavewise.operators.calendar import employee_spans, headcount_runs
 
     staff = current.select(
         F.col("employee_id").alias("_sid"), "dept_id", "hire_date", "termination_date"
     ).where(F.col("hire_date").isNotNull() & (
         F.col("termination_date").isNull() | (F.col("termination_date") > F.col("hire_date"))))
-    periods = silver.where(F.col("vacation_end") >= F.col("vacation_start")).select(
-        F.col("employee_id").cast("long").alias("_pid"), "vacation_start", "vacation_end"
-    ).distinct()
-    clipped = periods.join(staff, F.col("_pid") == F.col("_sid")).select(
-        "dept_id", F.col("_pid").alias("employee_id"),
-        F.greatest("vacation_start", "hire_date").alias("vacation_start"),
-        F.when(F.col("termination_date").isNull(), F.col("vacation_end"))
-        .otherwise(F.least(F.col("vacation_end"), F.date_sub("termination_date", 1))).alias("vacation_end"),
-    )
-    on_leave = daily_distinct_employees(clipped, ["dept_id"])
+    spans = employee_spans(silver.select(
+        F.col("employee_id").cast("long").alias("employee_id"), "vacation_start", "vacation_end"), [])
+    clipped = spans.join(staff, F.col("employee_id") == F.col("_sid")).select(
+        "dept_id", F.greatest("span_start", "hire_date").alias("span_start"),
+        F.least("span_end", F.date_sub("termination_date", 1)).alias("span_end"),
+    ).where("span_end >= span_start")
+    on_leave = headcount_runs(clipped, ["dept_id"]).select(
+        "dept_id", F.explode(F.sequence("from_day", "to_day")).alias("leave_date"), "employees")
     events = staff.select("dept_id", F.col("hire_date").alias("_day"), F.lit(1).alias("_delta")).unionByName(
         staff.where(F.col("termination_date").isNotNull()).select(
             "dept_id", F.col("termination_date").alias("_day"), F.lit(-1).alias("_delta"))

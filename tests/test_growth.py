@@ -50,6 +50,13 @@ def test_behaviour_features_are_computed_once(spark):
     assert "Exchange" not in _plan(models.leave_behaviour(silver_records(_raw(spark))))
 
 
+def test_staffing_merges_leave_before_it_meets_the_staff(spark):
+    spans = _plan(employee_spans(silver_records(_raw(spark)), []))
+    assert "Aggregate" not in spans[:spans.rindex("Window")]
+    plan = _plan(registry.department_understaffed_days(_registry(spark), silver_records(_raw(spark))))
+    assert plan.index("Join") < plan.index("lead(_reach")
+
+
 def test_attrition_model_trains_on_stored_rows(spark, monkeypatch):
     stored, purposes = models.write_and_read, []
     monkeypatch.setattr(models, "write_and_read", lambda df, purpose: purposes.append(purpose) or stored(df, purpose))
