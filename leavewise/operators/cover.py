@@ -41,12 +41,14 @@ def manager_leave_cover(current: DataFrame, silver: DataFrame) -> DataFrame:
     remembers one employee of its chain, chosen anew after 1, 2, 4, ... steps,
     and stops when it meets that one again.
     """
-    spans = materialize(employee_spans(silver.select(
-        F.col("employee_id").cast("long").alias("employee_id"), "vacation_start", "vacation_end"), []))
-    lines = materialize(presence(current, spans).join(current.select("employee_id", "manager_id"), "employee_id").select(
-        F.col("employee_id").alias("_e"), "from_day", "to_day", "present", F.col("manager_id").alias("_above")))
+    # Chains lead through managers only, so nobody else's leave or time line is needed.
     leads = current.where("manager_id <> employee_id").select(F.col("manager_id").alias("employee_id")).distinct()
-    climbing = spans.join(current.join(leads, "employee_id", "left_semi"), "employee_id").select(
+    leads = materialize(current.select("employee_id", "manager_id", "hire_date", "termination_date").join(leads, "employee_id", "left_semi"))
+    away = silver.select(F.col("employee_id").cast("long").alias("employee_id"), "vacation_start", "vacation_end")
+    spans = materialize(employee_spans(away.join(leads, "employee_id", "left_semi"), []))
+    lines = materialize(presence(leads, spans).join(leads.select("employee_id", "manager_id"), "employee_id").select(
+        F.col("employee_id").alias("_e"), "from_day", "to_day", "present", F.col("manager_id").alias("_above")))
+    climbing = spans.join(leads, "employee_id").select(
         F.col("employee_id").alias("lead"), F.col("span_start").alias("first_day"), F.col("span_end").alias("last_day"),
         F.col("manager_id").alias("node"), F.col("employee_id").alias("mark"))
     settled, steps, renew = [], 0, 1

@@ -65,6 +65,15 @@ def test_attrition_model_trains_on_stored_rows(spark, monkeypatch):
     assert len(purposes) == 2
 
 
+def test_only_managers_time_lines_are_built(spark, monkeypatch):
+    built, seen = cover.presence, []
+    monkeypatch.setattr(cover, "presence", lambda current, spans: seen.append(current.count()) or built(current, spans))
+    rows = cover.manager_leave_cover(_registry(spark), silver_records(_raw(spark))).collect()
+    assert seen == [2]
+    assert {(r.manager_id, r.first_day, r.last_day, r.stand_in_id) for r in rows} == {
+        (1, DAY, DAY + dt.timedelta(1), None), (2, DAY, DAY + dt.timedelta(1), None), (2, DAY + dt.timedelta(2), DAY + dt.timedelta(2), 1)}
+
+
 def test_snapshot_diff_sorts_no_rows(spark):
     diff = incremental.bronze_snapshot_diff(_raw(spark), "2024-04-01 12:00:00", "2024-04-02 12:00:00")
     assert "Sort" not in _plan(diff)
