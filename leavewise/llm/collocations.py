@@ -6,7 +6,8 @@ by the words that they begin with, so that no group has more places than a task
 can hold, and each group's tree is built on its own. A phrase is at most as
 frequent as its rarest word, so a prefix that ends with its first word within
 the budget fits one; prefixes of more frequent words are lengthened. A phrase's
-count is the total of the leaves below it.
+count is the total of the leaves below it. Phrases of such frequent words alone would
+have leaves in many groups, so their places are also listed on their own.
 
 A phrase can only be frequent if all its words are. Places therefore end before
 the first rare word, which a bitmap of word hashes tells (a wrong yes costs
@@ -106,9 +107,25 @@ def _combined(places: Places, length: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[first], n
 
 
+def _hot_phrases(places: Places, at: np.ndarray, n: np.ndarray, length: np.ndarray, is_hot: np.ndarray,
+                 size: int) -> tuple[np.ndarray, np.ndarray]:
+    """One place for each different phrase of ``size`` hot words at the places ``at``, and its number."""
+    held = length[at] >= size
+    for k in range(size):
+        held[held] = is_hot[at[held] + k]
+    at, key = at[held], places.langs[at[held]]
+    for k in range(size):
+        _, word = np.unique(places.codes[at + k], return_inverse=True)
+        _, key = np.unique(key * (len(at) + 1) + word, return_inverse=True)
+    _, first = np.unique(key, return_index=True)
+    return at[first], np.bincount(key, n[held], len(first)).astype(np.int64)
+
+
 def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: list[str], groups: int) -> DataFrame:
-    """``group``, ``lang``, ``words`` and ``n``: beginnings of two to four
-    frequent words, counted within each batch, in the group of their prefix."""
+    """``group``, ``lang``, ``words``, ``n`` and ``whole``: beginnings of two to four
+    frequent words, counted within each batch, in the group of their prefix. Rows
+    marked ``whole`` count for all their words together only: phrases of two or
+    three hot words."""
     shared = docs.sparkSession.sparkContext.broadcast((frequent, hot))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,28 +146,33 @@ def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: l
                     length += going
                 at, n = _combined(places, length)
                 is_hot = pc.is_in(places.names, over).to_numpy(zero_copy_only=False)[places.codes] if len(kept) else kept
+                hot_only = range(2, LONGEST)
+                rows = [(at, n), *[_hot_phrases(places, at, n, length, is_hot, k) for k in hot_only]]
+                whole = np.repeat([False, True], [len(at), sum(len(r[0]) for r in rows[1:])])
+                size = np.concatenate([length[at], *[np.full(len(r[0]), k) for k, r in zip(hot_only, rows[1:])]])
+                at, n = (np.concatenate([r[i] for r in rows]) for i in range(2))
                 lang_hash = np.array([xxhash.xxh64_intdigest(x, SEED) for x in langs.to_pylist()], np.uint64)
                 prefix, longer = lang_hash[places.langs[at]], np.ones(len(at), bool)
                 for k in range(LONGEST):
                     word = np.minimum(at + k, len(kept) - 1)
-                    longer &= k < length[at]
+                    longer &= k < size
                     prefix = np.where(longer, (prefix ^ hashes[places.codes[word]]) * np.uint64(0x9E3779B97F4A7C15), prefix)
                     longer &= is_hot[word]
                 group = (prefix >> np.uint64(20)) % np.uint64(groups)
-                last = at + length[at] - 1
+                last = at + size - 1
                 begin, end = places.starts[at], np.append(places.starts, len(places.data))[last + 1] - 1
                 words = cut_out(places.data, begin, end).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group.astype(np.int32)), langs.take(pa.array(places.langs[at])).cast(pa.string()), words, pa.array(n)],
-                    ["group", "lang", "words", "n"])
+                    [pa.array(group.astype(np.int32)), langs.take(pa.array(places.langs[at])).cast(pa.string()), words, pa.array(n),
+                     pa.array(whole)], ["group", "lang", "words", "n", "whole"])
 
-    return docs.select(text, lang).mapInArrow(read, "group int, lang string, words string, n long")
+    return docs.select(text, lang).mapInArrow(read, "group int, lang string, words string, n long, whole boolean")
 
 
 def _subtree(table: pa.Table, hot: pa.Array, least: int) -> pa.Table:
-    """Counts of all phrases in one group. A phrase of hot words only may have
-    further places in other groups, so its part is kept however small."""
-    texts, n = table["words"].combine_chunks(), table["n"].to_numpy()
+    """Counts of all frequent phrases in one group. The places of a phrase of hot words
+    only may be dealt over other groups too, so it is counted from its whole rows."""
+    texts, n, whole = table["words"].combine_chunks(), table["n"].to_numpy(), table["whole"].to_numpy()
     split = pc.split_pattern(texts, " ")
     first, length = split.offsets.to_numpy()[:-1], np.diff(split.offsets.to_numpy())
     coded = split.flatten().dictionary_encode()
@@ -165,9 +187,10 @@ def _subtree(table: pa.Table, hot: pa.Array, least: int) -> pa.Table:
         words = codes[first[alive] + depth - 1]
         _, leaf, node = np.unique(node * size + words, return_index=True, return_inverse=True)
         partial = partial & is_hot[words] & (depth < LONGEST)
-        totals = np.bincount(node, n[alive], len(leaf)).astype(np.int64)
+        counts = ~partial | whole[alive] & (length[alive] == depth)
+        totals = np.bincount(node, n[alive] * counts, len(leaf)).astype(np.int64)
         if depth > 1:
-            take = np.flatnonzero((totals >= least) | partial[leaf])
+            take = np.flatnonzero(totals >= least)
             phrases = [" ".join(s.split(" ", depth)[:depth]) for s in texts.take(pa.array(alive[leaf[take]])).to_pylist()]
             found.append(pa.table([table["lang"].take(pa.array(alive[leaf[take]])), pa.array(phrases, pa.string()), pa.array(totals[take])],
                                   ["lang", "phrase", "n"]))
@@ -187,8 +210,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     rows = suffixes(docs, text, lang, frequent_words(words, least), hot, groups)
     over = pa.array(hot, pa.string())
     counted = rows.groupBy("group").applyInArrow(lambda table: _subtree(table, over, least), "lang string, phrase string, n long")
-    phrases = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return words, stored(phrases, "phrase-counts")
+    return words, stored(counted, "phrase-counts")
 
 
 def _exact(n: Column) -> Column:

@@ -55,3 +55,20 @@ def test_phrases_match_plain_counting(spark, group_places):
     assert [tuple(r) for r in found] == expected(rows, 6, 60)
     assert len({r.lang for r in found}) == 3
     assert collocations.best_phrases(docs.limit(0)).count() == 0
+
+
+def test_phrases_of_frequent_words_come_from_one_group(spark):
+    """Made-up texts of few words, each over a group's budget: no part counts are handed over."""
+    chance = random.Random(6)
+    rows = [("x", " ".join(chance.choices("abcdef", k=50))) for _ in range(100)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    words = collocations.word_counts(docs, "text", "lang")
+    hot, found = list("abcdef"), Counter()
+    parts = collocations.suffixes(docs, "text", "lang", collocations.frequent_words(words, 5), hot, 40)
+    over = collocations.pa.array(hot, collocations.pa.string())
+    for r in parts.groupBy("group").applyInArrow(
+            lambda t: collocations._subtree(t, over, 5), "lang string, phrase string, n long").collect():
+        assert r.phrase not in found
+        found[r.phrase] = r.n
+    counts = Counter(t[i:i + 2 * k - 1] for _, t in rows for k in (2, 3, 4) for i in range(0, len(t) - 2 * k + 2, 2))
+    assert found == {p: n for p, n in counts.items() if n >= 5}
