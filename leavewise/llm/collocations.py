@@ -9,9 +9,10 @@ the budget fits one; prefixes of more frequent words are lengthened. A phrase's
 count is the total of the leaves below it. Phrases of such frequent words alone would
 have leaves in many groups, so their places are also listed on their own.
 
-A phrase can only be frequent if all its words are. Places therefore end before
-the first rare word, which a bitmap of word hashes tells (a wrong yes costs
-time, but changes no count)."""
+A phrase can only be frequent if all its words are, and all pairs and triples of
+words in it. Places therefore end before the first rare one. Bitmaps of hashes
+tell which are rare (a wrong yes costs time, but changes no count). To find the
+frequent pairs and triples, only four bytes of each one's hash are shuffled."""
 
 from __future__ import annotations
 
@@ -37,6 +38,8 @@ ABSORBED_PERCENT = 80
 GROUP_PLACES = 100_000
 #: Bytes of text within which equal places are counted together.
 SLICE_BYTES = 2 << 20
+#: Hashes of pairs and triples in a group, which one task holds at a time.
+GROUP_HASHES = 8_000_000
 BITMAP_BITS = 1 << 24
 SEED = 42
 
@@ -92,6 +95,81 @@ def frequent_words(words: DataFrame, least: int) -> np.ndarray:
     return hash_bitmap(held.select(F.pmod(F.xxhash64("phrase"), F.lit(BITMAP_BITS)).alias("place")), BITMAP_BITS)
 
 
+def _word_hashes(names: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in names.to_pylist()), np.uint64, len(names))
+
+
+def _run_lengths(places: Places, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """How many frequent words, four at most, stand together from each place on (one at least)."""
+    kept = in_bitmap(frequent, hashes.view(np.int64) % BITMAP_BITS)[places.codes]
+    after = np.zeros(len(kept) + LONGEST, bool)
+    after[:len(kept)] = places.joined & kept
+    after[:len(kept) - 1] &= kept[1:]
+    length, going = np.ones(len(kept), np.int64), np.ones(len(kept), bool)
+    for k in range(LONGEST - 1):
+        going &= after[k:len(kept) + k]
+        length += going
+    return length
+
+
+def _pairs_and_triples(places: Places, langs: pa.Array, hashes: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the language with the next two and the next three words from each place on."""
+    words, held, found = hashes[places.codes], _word_hashes(langs)[places.langs], []
+    for k in range(3):
+        held = (held ^ np.roll(words, -k)) * np.uint64(0x9E3779B97F4A7C15)
+        held ^= held >> np.uint64(32)
+        found.append(held)
+    return found[1:]
+
+
+def frequent_parts(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, least: int, total: int) -> np.ndarray:
+    """Bitmap of the hashes of all pairs and triples of words that some language
+    has ``least`` times; ``total`` is the number of words. Its size, a power of
+    two, grows with their number."""
+    spark = docs.sparkSession
+    groups = max(-(-2 * total // GROUP_HASHES), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shared = spark.sparkContext.broadcast(frequent)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, text, SLICE_BYTES):
+                places, langs = read_places(rows.column(text), rows.column(lang))
+                hashes = _word_hashes(places.names)
+                length = _run_lengths(places, hashes, shared.value)
+                two, three = _pairs_and_triples(places, langs, hashes)
+                found, n = np.unique(np.concatenate([two[length > 1], three[length > 2]]), return_counts=True)
+                # ``least`` copies of one hash settle that it is frequent.
+                found = np.repeat(found, np.minimum(n, least))
+                group = ((found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+                first = np.flatnonzero(np.diff(group, prepend=-1))
+                limits = pa.array(np.append(first, len(found)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group[first]), pa.ListArray.from_arrays(limits, pa.array(found.astype(np.uint32).view(np.int32)))], ["group", "hashes"])
+
+    def often(table: pa.Table) -> pa.Table:
+        found, n = np.unique(pc.list_flatten(table["hashes"]).to_numpy(), return_counts=True)
+        return pa.table({"hash": found[n >= least].view(np.uint32).astype(np.int64)})
+
+    rows = docs.select(text, lang).mapInArrow(read, "group int, hashes array<int>")
+    found = stored(rows.groupBy("group").applyInArrow(often, "hash long"), "frequent-parts")
+    bits = 1 << min(32, max(20, (16 * found.count()).bit_length()))
+    return hash_bitmap(found.select(F.col("hash").bitwiseAND(bits - 1).alias("place")), bits)
+
+
+def _without_rare_parts(length: np.ndarray, two: np.ndarray, three: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Run lengths that end before the first pair or triple that ``parts`` lacks."""
+    last = np.uint64(8 * len(parts) - 1)
+
+    def held(hashes: np.ndarray, of: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(of) + 1, bool)
+        out[:-1][of] = in_bitmap(parts, (hashes[of] & last).astype(np.int64))
+        return out
+
+    pairs = held(two, length > 1)
+    triples = held(three, (length > 2) & pairs[:-1] & pairs[1:])
+    return 1 + pairs[:-1].astype(np.int64) + triples[:-1] + ((length > 3) & triples[:-1] & triples[1:])
+
+
 def _combined(places: Places, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place for each different beginning of two or more words, and its number."""
     at = np.flatnonzero(length > 1)
@@ -121,40 +199,35 @@ def _hot_phrases(places: Places, at: np.ndarray, n: np.ndarray, length: np.ndarr
     return at[first], np.bincount(key, n[held], len(first)).astype(np.int64)
 
 
-def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: list[str], groups: int) -> DataFrame:
+def suffixes(docs: DataFrame, text: str, lang: str, frequent: np.ndarray, hot: list[str], groups: int,
+             parts: np.ndarray | None = None) -> DataFrame:
     """``group``, ``lang``, ``words``, ``n`` and ``whole``: beginnings of two to four
     frequent words, counted within each batch, in the group of their prefix. Rows
     marked ``whole`` count for all their words together only: phrases of two or
-    three hot words."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, hot))
+    three hot words. With ``parts``, the bitmap of ``frequent_parts``, beginnings end
+    before the first rare pair or triple."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, hot, parts))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, names = shared.value
+        bits, names, common = shared.value
         over = pa.array(names, pa.large_string())
         for batch in batches:
             for rows in text_slices(batch, text, SLICE_BYTES):
                 places, langs = read_places(rows.column(text), rows.column(lang))
-                hashes = np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in places.names.to_pylist()), np.uint64, len(places.names))
-                kept = in_bitmap(bits, hashes.view(np.int64) % BITMAP_BITS)[places.codes]
-                after = np.zeros(len(kept) + LONGEST, bool)
-                after[:len(kept)] = places.joined & kept
-                after[:len(kept) - 1] &= kept[1:]
-                length = np.ones(len(kept), np.int64)
-                going = np.ones(len(kept), bool)
-                for k in range(LONGEST - 1):
-                    going &= after[k:len(kept) + k]
-                    length += going
+                hashes = _word_hashes(places.names)
+                length = _run_lengths(places, hashes, bits)
+                if common is not None:
+                    length = _without_rare_parts(length, *_pairs_and_triples(places, langs, hashes), common)
                 at, n = _combined(places, length)
-                is_hot = pc.is_in(places.names, over).to_numpy(zero_copy_only=False)[places.codes] if len(kept) else kept
+                is_hot = pc.is_in(places.names, over).to_numpy(zero_copy_only=False)[places.codes]
                 hot_only = range(2, LONGEST)
                 rows = [(at, n), *[_hot_phrases(places, at, n, length, is_hot, k) for k in hot_only]]
                 whole = np.repeat([False, True], [len(at), sum(len(r[0]) for r in rows[1:])])
                 size = np.concatenate([length[at], *[np.full(len(r[0]), k) for k, r in zip(hot_only, rows[1:])]])
                 at, n = (np.concatenate([r[i] for r in rows]) for i in range(2))
-                lang_hash = np.array([xxhash.xxh64_intdigest(x, SEED) for x in langs.to_pylist()], np.uint64)
-                prefix, longer = lang_hash[places.langs[at]], np.ones(len(at), bool)
+                prefix, longer = _word_hashes(langs)[places.langs[at]], np.ones(len(at), bool)
                 for k in range(LONGEST):
-                    word = np.minimum(at + k, len(kept) - 1)
+                    word = np.minimum(at + k, len(length) - 1)
                     longer &= k < size
                     prefix = np.where(longer, (prefix ^ hashes[places.codes[word]]) * np.uint64(0x9E3779B97F4A7C15), prefix)
                     longer &= is_hot[word]
@@ -207,7 +280,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     groups = max(-(-total // group_places), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     # At most so many words can be over the budget as there are groups.
     hot = [r[0] for r in words.where(F.col("n") * groups > total).select("phrase").distinct().collect()]
-    rows = suffixes(docs, text, lang, frequent_words(words, least), hot, groups)
+    frequent = frequent_words(words, least)
+    rows = suffixes(docs, text, lang, frequent, hot, groups, frequent_parts(docs, text, lang, frequent, least, total))
     over = pa.array(hot, pa.string())
     counted = rows.groupBy("group").applyInArrow(lambda table: _subtree(table, over, least), "lang string, phrase string, n long")
     return words, stored(counted, "phrase-counts")

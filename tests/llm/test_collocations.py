@@ -72,3 +72,15 @@ def test_phrases_of_frequent_words_come_from_one_group(spark):
         found[r.phrase] = r.n
     counts = Counter(t[i:i + 2 * k - 1] for _, t in rows for k in (2, 3, 4) for i in range(0, len(t) - 2 * k + 2, 2))
     assert found == {p: n for p, n in counts.items() if n >= 5}
+
+
+def test_places_end_before_rare_pairs(spark):
+    """Made-up texts of frequent words in random order, so that nearly all pairs are rare."""
+    chance = random.Random(7)
+    names = [f"w{i}" for i in range(300)]
+    rows = [("x", " ".join(chance.choices(names, k=200)) + ". new york city") for _ in range(60)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    frequent = collocations.frequent_words(collocations.word_counts(docs, "text", "lang"), 20)
+    parts = collocations.frequent_parts(docs, "text", "lang", frequent, 20, 60 * 203)
+    found = collocations.suffixes(docs, "text", "lang", frequent, [], 4, parts).groupBy("words").sum("n").collect()
+    assert {r.words: r[1] for r in found} == {"new york city": 60, "york city": 60}
