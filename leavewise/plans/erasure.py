@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from leavewise.operators.erasure import record_digest, split_erasable
+from leavewise.operators.erasure import erasable_staff, record_digest, split_erasable
 from leavewise.plans.pipeline import LayerPaths, run_gold
 from leavewise.sources import storage
 from leavewise.sources.snapshots import complete_snapshot_dates, finish_replacements, snapshot_path, snapshot_write
@@ -26,13 +26,14 @@ def erase_former_employees(current: DataFrame, paths: LayerPaths, cutoff: str) -
     the deployment clears them.
     """
     spark = current.sparkSession
-    current = storage.materialize(current)
+    ids, names = erasable_staff(storage.materialize(current), cutoff)
+    ids, names = storage.write_and_read(ids, "erasable-ids"), storage.write_and_read(names, "erasable-names")
     layers = [paths.bronze, paths.silver, paths.quarantine]
     found = []
     for layer in layers:
         finish_replacements(spark, layer)
         for date in complete_snapshot_dates(spark, layer):
-            kept, erased = split_erasable(spark.read.parquet(snapshot_path(layer, date)), current, cutoff)
+            kept, erased = split_erasable(spark.read.parquet(snapshot_path(layer, date)), ids, names)
             if erased.head(1):
                 found.append((layer, date, kept))
                 if layer == paths.bronze:
