@@ -13,7 +13,7 @@ counts of all contexts. The word weights solve the same equation, expected equal
 to observed counts, for one feature at a time, so that joins of counts suffice;
 this table has a row for every pair of words that occurs often enough and grows
 with the corpus. Tasks hold its most frequent rows and a bitmap of all; what
-else a text needs is looked up by a join."""
+else a text needs is looked up in groups, to which tasks send packed keys."""
 
 from __future__ import annotations
 
@@ -43,8 +43,14 @@ LEAST_PAIRS = 4
 #: Taken off each pair's count, and how many occurrences the class frequencies count for.
 DISCOUNT, PRIOR = 0.6, 4.0
 BITMAP_BITS = 1 << 26
-#: Bytes of text within which equal pairs are counted together.
-PAIR_SLICE_BYTES = 2 << 20
+#: Tokens within which a task counts equal pairs together.
+PAIRS_AT_ONCE = 1 << 22
+#: Groups (a power of two, as its logarithm) in which the pairs of all tasks are added up.
+PAIR_GROUP_BITS = 10
+LOW = (1 << 32) - 1
+SPREAD = 2654435761
+#: Training tokens for each group of weights while scoring.
+TOKENS_OF_A_GROUP = 1 << 21
 
 
 def word_classes(split: Words) -> np.ndarray:
@@ -60,11 +66,35 @@ def word_classes(split: Words) -> np.ndarray:
     return 1 + (key * 2654435761 >> 12) % (CLASSES - 1)
 
 
-def word_codes(names: pa.Array, classes: np.ndarray) -> np.ndarray:
+def word_hashes(split: Words) -> np.ndarray:
+    """XXH32 of each word. Those under 16 bytes, nearly all, are hashed together."""
+    lengths, starts = np.diff(split.offsets), split.offsets[:-1]
+    one, two, three, four, five = (np.uint32(x) for x in (2654435761, 2246822519, 3266489917, 668265263, 374761393))
+    lanes = np.ndarray(len(split.data) + 1, "<u4", np.concatenate([split.data, np.zeros(4, np.uint8)]), strides=(1,))
+    hashes = lengths.astype(np.uint32) + five
+
+    def mix(which: np.ndarray, added: np.ndarray, turn: int, factor: np.uint32) -> None:
+        mixed = hashes[which] + added
+        hashes[which] = (mixed << np.uint32(turn) | mixed >> np.uint32(32 - turn)) * factor
+
+    for at in (0, 4, 8):
+        which = np.flatnonzero((lengths >= at + 4) & (lengths < 16))
+        mix(which, lanes[starts[which] + at] * three, 17, four)
+    for at in range(3):
+        which = np.flatnonzero((lengths % 4 > at) & (lengths < 16))
+        mix(which, split.data[starts[which] + lengths[which] // 4 * 4 + at] * five, 11, one)
+    hashes = (hashes ^ hashes >> np.uint32(15)) * two
+    hashes = (hashes ^ hashes >> np.uint32(13)) * three
+    hashes ^= hashes >> np.uint32(16)
+    for i in np.flatnonzero(lengths >= 16):
+        hashes[i] = xxhash.xxh32_intdigest(split.data[split.offsets[i]:split.offsets[i + 1]])
+    return hashes
+
+
+def word_codes(split: Words) -> np.ndarray:
     """A hash of each word in 32 bits, the lowest six of which are its class.
     Codes below ``CLASSES`` stand for the classes themselves."""
-    hashes = np.fromiter((xxhash.xxh32_intdigest(w) for w in names.to_pylist()), np.int64, len(names))
-    return np.maximum(hashes >> 6, 1) << 6 | classes
+    return np.maximum(word_hashes(split).astype(np.int64) >> 6, 1) << 6 | word_classes(split)
 
 
 def pair_keys(split: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,8 +147,7 @@ def corpus_counts(docs: DataFrame, text: str) -> DataFrame:
                 coded = split.words.dictionary_encode()
                 which = coded.indices.to_numpy(zero_copy_only=False)
                 own = np.zeros(len(coded.dictionary), np.int64)
-                own[which] = word_classes(split)
-                own = word_codes(coded.dictionary, own)
+                own[which] = word_codes(split)
                 yield pa.RecordBatch.from_arrays(
                     [coded.dictionary.cast(pa.string()), pa.nulls(len(own), pa.int32()), pa.array(own),
                      pa.array(np.bincount(which, minlength=len(own)))], names)
@@ -166,24 +195,90 @@ def train(counts: DataFrame) -> np.ndarray:
     return weights
 
 
+#: What a task sends while scoring, besides the ids: sums of a text, or packed lookups.
+SENT = [("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("model", pa.float64()),
+        ("size", pa.int32()), ("steps", pa.binary()), ("contexts", pa.binary()), ("rows", pa.binary()), ("words", pa.binary()),
+        ("length", pa.int64())]
+PACKED_PAIRS = pa.schema([("part", pa.int32()), ("size", pa.int32()), ("steps", pa.binary()), ("n", pa.binary())])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, compressed."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Other numbers for pair keys. Their first bits name a group, which has all pairs of
+    a last word with the next words of one class. So a group can count both kinds of key,
+    and the many next words of a frequent word are dealt over groups."""
+    keys = keys.view(np.uint64)
+    return (keys >> np.uint64(32)) + keys % np.uint64(CLASSES) * np.uint64(SPREAD) << np.uint64(32) | keys & np.uint64(LOW)
+
+
+def gathered(numbers: np.ndarray) -> np.ndarray:
+    """The pair keys that ``spread`` gave these numbers for."""
+    low = numbers & np.uint64(LOW)
+    return ((numbers >> np.uint64(32)) - low % np.uint64(CLASSES) * np.uint64(SPREAD) << np.uint64(32) | low).view(np.int64)
+
+
+def group_limits(numbers: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
+    """Each group among the ascending numbers, its start and its end."""
+    groups = (numbers >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return zip(groups[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(groups)])
+
+
+def added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(n[order], first)
+
+
 def pair_counts(docs: DataFrame, text: str) -> DataFrame:
     """Stored counts ``n`` by ``key`` of all pairs of neighbouring words, and of
-    words with the class of the next, that occur often enough."""
+    words with the class of the next, that occur often enough.
+
+    Tasks send their distinct pairs as sorted, packed numbers, which take far less
+    room than rows."""
+
+    def pack(keys: list[np.ndarray]) -> pa.RecordBatch:
+        numbers, n = np.unique(spread(np.concatenate(keys)), return_counts=True)
+        return pa.RecordBatch.from_pylist([
+            {"part": part, "size": b - a, "steps": packed(np.diff(numbers[a:b], prepend=np.uint64(0))), "n": packed(n[a:b].astype(np.int32))}
+            for part, a, b in group_limits(numbers, PAIR_GROUP_BITS)], PACKED_PAIRS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for rows in text_slices(batch, text, PAIR_SLICE_BYTES):
+            for rows in text_slices(batch, text):
                 split = split_words(rows.column(text), WHITE_SPACE)
-                coded = split.words.dictionary_encode()
-                which = coded.indices.to_numpy(zero_copy_only=False)
-                classes = np.zeros(len(coded.dictionary), np.int64)
-                classes[which] = word_classes(split)
-                words, kinds, _ = pair_keys(split, word_codes(coded.dictionary, classes)[which])
-                keys, n = np.unique(np.concatenate([words[words != kinds], kinds]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int32))], ["key", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "key long, n int")
-    return stored(rows.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS), "word-pairs")
+                held.append(pair_keys(split, word_codes(split))[0])
+                size += len(held[-1])
+                if size >= PAIRS_AT_ONCE:
+                    yield pack(held)
+                    held, size = [], 0
+        if size:
+            yield pack(held)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        numbers, n = added_up(np.concatenate([np.cumsum(unpacked(r["steps"], r["size"], np.uint64)) for r in rows]),
+                              np.concatenate([unpacked(r["n"], r["size"], np.int32) for r in rows]).astype(np.int64))
+        keys = gathered(numbers)
+        kinds, all_n = added_up(keys & ~LOW | keys % CLASSES, n)
+        often, all_often = (n >= LEAST_PAIRS) & (keys & LOW != END), all_n >= LEAST_PAIRS
+        return pa.table({"key": np.concatenate([keys[often], kinds[all_often]]), "n": np.concatenate([n[often], all_n[all_often]])})
+
+    rows = docs.select(text).mapInArrow(count, "part int, size int, steps binary, n binary")
+    return stored(rows.groupBy("part").applyInArrow(add_up, "key long, n long"), "word-pairs")
 
 
 def last_words(pairs: DataFrame, words: DataFrame, ends: int) -> DataFrame:
@@ -251,7 +346,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     weights = word_weights(pairs, words, class_sizes, lasts)
     # Each word of a text is the last word of one more token.
     words = stored(words.join(lasts.select(F.col("last").alias("code"), "passed"), "code", "left").select(
-        "word", "n", (F.log10(F.col("n") + 1)).alias("log"), F.coalesce("passed", F.lit(0.0)).alias("passed")), "scored-words")
+        "word", "code", "n", (F.log10(F.col("n") + 1)).alias("log"), F.coalesce("passed", F.lit(0.0)).alias("passed")), "scored-words")
     first = lasts.where(F.col("last") == END).first()
     first = first.passed if first else 0.0
     top = words.where(F.col("n") >= least_count(words, frequent_words)).select("word", "log", "passed").toArrow()
@@ -264,22 +359,44 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         hash_bitmap(weights.select(place.alias("place")), BITMAP_BITS),
         log_probabilities(train(counts), every).astype(np.float32)))
 
+    # The more text, the more groups, so that the size of each stays the same.
+    bits = min(max(int(total) // TOKENS_OF_A_GROUP, 64).bit_length(), 20)
+    names = ["_row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "model"]
+
+    def pack(row: int, lookups: list[tuple], words: list[tuple]) -> Iterator[dict]:
+        """What a task has to look up, by group: weights by their keys and words by their
+        names, each with the place of its text after ``row``."""
+        keys, contexts_of, rows = (np.concatenate(x) for x in zip(*lookups))
+        numbers = spread(keys)
+        order = np.argsort(numbers, kind="stable")
+        numbers, contexts_of, rows = numbers[order], contexts_of[order].astype(np.int16), (rows[order] - row).astype(np.int32)
+        for part, a, b in group_limits(numbers, bits):
+            yield {"part": part, "_row": row, "size": b - a, "steps": packed(np.diff(numbers[a:b], prepend=np.uint64(0))),
+                   "contexts": packed(contexts_of[a:b]), "rows": packed(rows[a:b])}
+        codes, rows = (np.concatenate(x) for x in list(zip(*words))[:2])
+        order = np.argsort(codes, kind="stable")
+        rows, held = (rows[order] - row).astype(np.int32), pa.chunked_array([w for _, _, w in words]).take(pa.array(order))
+        for part, a, b in group_limits(codes[order].view(np.uint64) << np.uint64(32), bits):
+            yield {"part": part, "_row": row, "size": b - a, "rows": packed(rows[a:b]),
+                   "words": pa.compress("\n".join(held.slice(a, b - a).to_pylist()).encode(), "zstd", asbytes=True),
+                   "length": int(pc.sum(pc.binary_length(held.slice(a, b - a))).as_py()) + b - a - 1}
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, word_logs, passed, keys, held, boosts, bitmap, scores = shared.value
+        first_row, size, lookups, rare = None, 0, [], []
         for batch in batches:
+            schema = pa.schema([("part", pa.int32()), ("_row", pa.int64()), ("doc_id", batch.schema.field("doc_id").type), *SENT])
             for rows in text_slices(batch, "text"):
-                n = rows.num_rows
+                n, row = rows.num_rows, rows.column("_row").to_numpy()
                 split = split_words(rows.column("text"), WHITE_SPACE)
                 classes, context, owner = contexts(split)
                 coded = split.words.dictionary_encode()
                 which = coded.indices.to_numpy(zero_copy_only=False)
-                own = np.zeros(len(coded.dictionary), np.int64)
-                own[which] = word_classes(split)
-                both = pair_keys(split, word_codes(coded.dictionary, own)[which])
+                codes = word_codes(split)
+                both = pair_keys(split, codes)
                 likely = scores[context, classes]
                 model = likely / np.log(10) - np.log10(class_sizes.sum(axis=1) + 1)[classes]
                 likely = np.exp(likely)
-                missing, missing_of, missing_p = [], [], []
                 for key in (both[0], np.where(both[0] == both[1], -1, both[1])):
                     order = np.argsort(key)
                     at = np.empty(len(key), np.int64)
@@ -287,36 +404,67 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                     found = (keys[at] == key) & (at < len(keys) - 1)
                     model += (held[at] + np.log10(1 + boosts[at] / likely)) * found
                     rest = ~found & in_bitmap(bitmap, (key >> 6 ^ key >> 38 & (1 << 26) - 1) & BITMAP_BITS - 1) & (key != -1)
-                    missing.append(key[rest])
-                    missing_of.append(owner[rest])
-                    missing_p.append(likely[rest])
-                order = np.argsort(np.concatenate(missing_of), kind="stable")
-                pair_limits = np.concatenate(([0], np.cumsum(np.bincount(np.concatenate(missing_of), minlength=n)))).astype(np.int32)
+                    # Only weights of classes depend on the context.
+                    lookups.append((key[rest], np.where((key[rest] & LOW) < CLASSES, context[rest], 0), row[owner[rest]]))
                 place = pc.fill_null(pc.index_in(coded.dictionary, vocabulary), -1).to_numpy(zero_copy_only=False)[which]
                 owners, known = split.owners, place >= 0
                 logs = np.bincount(owners[known], word_logs[place[known]], n) + np.log10(ends + 1)
                 model = np.bincount(owner, model, n) + np.bincount(owners[known], passed[place[known]], n) + first
-                rare = split.words.filter(pa.array(~known)).cast(pa.string())
-                limits = np.concatenate(([0], np.cumsum(np.bincount(owners[~known], minlength=n)))).astype(np.int32)
+                rare.append((codes[~known], row[owners[~known]], split.words.filter(pa.array(~known))))
+                made = {"part": row % (1 << bits), "_row": row, "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
+                        "n_tokens": split.counts + 1, "n_known": np.bincount(owners[known], minlength=n) + int(ends > 0),
+                        "logs": logs, "model": model}
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("_row"), rows.column("doc_id"), rows.column("held_out"), pa.array(split.counts + 1),
-                     pa.array(np.bincount(owners[known], minlength=n) + int(ends > 0)), pa.array(logs),
-                     pa.array(model), pa.ListArray.from_arrays(pa.array(limits), rare),
-                     pa.ListArray.from_arrays(pa.array(pair_limits), pa.StructArray.from_arrays(
-                         [pa.array(np.concatenate(missing)[order]), pa.array(np.concatenate(missing_p)[order])], ["key", "p"]))],
-                    ["_row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "model", "rare", "pairs"])
+                    [pa.array(made[f.name]).cast(f.type) if f.name in made else pa.nulls(n, f.type) for f in schema], schema=schema)
+                first_row, size = row[0] if first_row is None else first_row, size + len(owner)
+                if size >= PAIRS_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist([*pack(int(first_row), lookups, rare)], schema)
+                    first_row, size, lookups, rare = None, 0, [], []
+        if size:
+            yield pa.RecordBatch.from_pylist([*pack(int(first_row), lookups, rare)], schema)
+
+    def look_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        """The texts' own rows, and one for each text with the sums of what it looks up here."""
+        scores = shared.value[-1]
+        own = texts.filter(pc.is_null(texts["size"])).select(names)
+        sent = texts.filter(pc.is_valid(texts["size"])).drop_columns(["doc_id"]).to_pylist()
+        weighed, named = table.filter(pc.is_null(table["word"])).sort_by("key"), table.filter(pc.is_valid(table["word"]))
+        keys, weight, boost = (np.append(weighed[c].to_numpy(), 0) for c in ("key", "weight", "boost"))
+        logs, passed = named["log"].to_numpy(), named["weight"].to_numpy()
+        found_rows, sums = [np.zeros(0, np.int64)], [np.zeros((0, 3))]
+        for r in sent:
+            rows = unpacked(r["rows"], r["size"], np.int32)
+            if r["words"] is None:
+                key = gathered(np.cumsum(unpacked(r["steps"], r["size"], np.uint64)))
+                at = np.searchsorted(keys[:-1], key)
+                found = (keys[at] == key) & (at < len(keys) - 1)
+                key, at, rows = key[found], at[found], rows[found]
+                likely = np.exp(scores[unpacked(r["contexts"], r["size"], np.int16)[found], key % CLASSES])
+                parts = (None, None, weight[at] + np.log10(1 + boost[at] / likely))
+            else:
+                words = pa.array(pa.decompress(r["words"], r["length"], "zstd", asbytes=True).decode().split("\n"))
+                at = pc.fill_null(pc.index_in(words, named["word"].combine_chunks()), -1).to_numpy(zero_copy_only=False)
+                rows, at = rows[at >= 0], at[at >= 0]
+                parts = (np.ones(len(at)), logs[at], passed[at])
+            met = np.flatnonzero(np.bincount(rows))
+            found_rows.append(r["_row"] + met)
+            sums.append(np.stack([np.zeros(len(met)) if p is None else np.bincount(rows, p)[met] for p in parts], axis=1))
+        known, more_logs, more = np.concatenate(sums).T
+        made = {"_row": np.concatenate(found_rows), "n_known": known.astype(np.int64), "logs": more_logs, "model": more}
+        return pa.concat_tables([own, pa.table(
+            [pa.array(made[f.name]) if f.name in made else pa.nulls(len(known), f.type) for f in own.schema], schema=own.schema)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(with_row_key(docs).mapInArrow(
-        score, f"_row long, doc_id {kind}, held_out boolean, n_tokens long, n_known long, logs double, model double, "
-               "rare array<string>, pairs array<struct<key: long, p: float>>"), "text-scores")
-    looked_up = scored.select("_row", F.explode("rare").alias("word")).join(words.drop("n"), "word")
-    looked_up = looked_up.groupBy("_row").agg(F.count("*").alias("more"), F.sum("log").alias("more_logs"), F.sum("passed").alias("more_passed"))
-    weighed = scored.select("_row", F.inline("pairs")).join(weights.select("key", "weight", "boost"), "key")
-    weighed = weighed.groupBy("_row").agg(F.sum(F.col("weight") + F.log10(1 + F.col("boost") / F.col("p"))).alias("more_weight"))
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-    return scored.drop("rare", "pairs").join(looked_up, "_row", "left").join(weighed, "_row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (logs + F.col("model") + F.coalesce("more_passed", F.lit(0.0)) + F.coalesce("more_weight", F.lit(0.0))).alias("score"))
+    sums = "held_out boolean, n_tokens long, n_known long, logs double, model double"
+    sent = with_row_key(docs).mapInArrow(
+        score, f"part int, _row long, doc_id {kind}, {sums}, size int, steps binary, contexts binary, rows binary, words binary, length long")
+    table = weights.select("key", F.lit(None).cast("string").alias("word"), "weight", "boost", F.lit(0.0).alias("log")).unionByName(
+        words.select(F.shiftleft("code", 32).alias("key"), "word", F.col("passed").alias("weight"), F.lit(0.0).alias("boost"), "log"))
+    place = (F.shiftrightunsigned("key", 32) + F.col("key").bitwiseAND(CLASSES - 1) * SPREAD).bitwiseAND(LOW)
+    table = table.withColumn("part", F.shiftright(place, 32 - bits).cast("int"))
+    found = sent.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(look_up, f"_row long, doc_id {kind}, {sums}")
+    return stored(found.groupBy("_row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in names[3:]]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("logs") + F.col("model")).alias("score")), "text-scores")

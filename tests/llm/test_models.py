@@ -6,10 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from leavewise.llm import language_model, toxicity
+from leavewise.llm.words import WHITE_SPACE, split_words
 
 CLEAN = [f"word{i}" for i in range(200)]
 # Made-up marker words that stand for abuse.
@@ -142,6 +145,35 @@ def test_classes_add_up_to_one_after_any_word(spark):
         assert math.isclose(10 ** share * (1 + sum(r.boost for r in weights if (r.key >> 32) % (1 << 32) == last)), 1)
 
 
+def test_pairs_are_counted_in_full(spark):
+    """Made-up words, some of 16 bytes and more or of several scripts."""
+    chance = random.Random(3)
+    names = ["a", "the", "wörter", "漢字", "a-word-of-16-byte", "x" * 70, "abcdefgh"]
+    texts = [" ".join(chance.choices(names, [9, 9, 3, 2, 2, 1, 1], k=chance.randrange(12))) for _ in range(80)] + [None]
+    code = lambda w: max(xxhash.xxh32_intdigest(w) >> 6, 1) << 6 | kinds[w]
+    split = split_words(pa.array([" ".join(names)]), WHITE_SPACE)
+    kinds = dict(zip(names, language_model.word_classes(split).tolist()))
+    expected = Counter()
+    for text in texts:
+        last = language_model.END
+        for this in [code(w) for w in (text or "").split()] + [language_model.END]:
+            expected.update({last << 32 | this, last << 32 | this % language_model.CLASSES})
+            last = this
+    signed = lambda key: key - (1 << 64) if key >> 63 else key
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert {r.key: r.n for r in language_model.pair_counts(docs, "text").collect()} == {
+        signed(k): n for k, n in expected.items() if n >= language_model.LEAST_PAIRS}
+
+
+def test_packed_pairs_take_little_room():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 1 << 20)
+    numbers = np.sort(language_model.spread(keys))
+    assert np.array_equal(np.sort(language_model.gathered(numbers)), np.sort(keys))
+    steps = np.diff(numbers, prepend=np.uint64(0))
+    data = language_model.packed(steps)
+    assert len(data) < 6.5 * len(keys) and np.array_equal(language_model.unpacked(data, len(keys), np.uint64), steps)
+
+
 def test_class_probabilities_add_up_to_one():
     weights = np.random.default_rng(0).normal(size=(1 + 2 * language_model.CLASSES + language_model.HASHED_PAIRS, language_model.CLASSES))
     p = np.exp(language_model.log_probabilities(weights, np.arange(50)))
